@@ -13,8 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import base as B
 from blotter.operators import cleaning as C
+from blotter.operators import approx as X
 from blotter.operators import counts as K
-from blotter.sources.tables import incident_reports
+from blotter.operators import outcomes as O
+from blotter.operators import quality as Q
+from blotter.operators import ranking as R
+from blotter.operators import severity as S
+from blotter.operators import slices as L
+from blotter.operators import spatial as G
+from blotter.operators import trends as Y
+from blotter.sources.tables import crime_codes, incident_reports, incident_updates
 
 
 def master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +168,159 @@ def communityarea_arrest_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve monthly totals of major incidents per year, 2010-2018."""
     return K.monthly_totals(K.count_by_month_major(base(spark, data_dir)))
+
+
+# Outcomes -------------------------------------------------------------------
+
+
+def ward_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrests and total incidents per ward."""
+    return O.ward_totals(K.ward_arrest_counts(base(spark, data_dir)))
+
+
+def district_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrests and total incidents per district."""
+    return O.district_totals(K.district_arrest_counts(base(spark, data_dir)))
+
+
+def communityarea_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrests and total incidents per community area up to 40."""
+    return O.communityarea_totals(K.communityarea_arrest_counts(base(spark, data_dir)))
+
+
+def area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrests and totals for all three area levels in one pass, uncapped."""
+    return O.area_totals(base(spark, data_dir))
+
+
+def area_arrest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrests and totals per ward, district and community area up to 40."""
+    return O.area_arrest_report(base(spark, data_dir))
+
+
+def arrest_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall share of incidents with and without an arrest."""
+    return O.arrest_share(master(spark, data_dir))
+
+
+def arrest_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of incidents with and without an arrest per year."""
+    return O.arrest_share_by_year(master(spark, data_dir))
+
+
+def arrest_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentage of incidents ending in an arrest per year."""
+    return O.arrest_rate_by_year(master(spark, data_dir))
+
+
+# Severity -------------------------------------------------------------------
+
+
+def classify_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Major incidents labelled severe or moderate."""
+    return S.classify_severity(B.severity_input(base(spark, data_dir)))
+
+
+def severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per severity label for the five reported types."""
+    return S.severity_counts(classify_severity(spark, data_dir))
+
+
+def severity_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severe and moderate counts side by side per reported type."""
+    return S.severity_pivot(severity_counts(spark, data_dir))
+
+
+def description_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 most frequent assault descriptions."""
+    return S.description_breakdown(B.severity_input(base(spark, data_dir)))
+
+
+# Rankings -------------------------------------------------------------------
+
+
+def top_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most frequent crime types over the master."""
+    return R.top_types(master(spark, data_dir))
+
+
+def top_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen most frequent kinds of place over the master."""
+    return R.top_locations(master(spark, data_dir))
+
+
+def type_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-cloud weights of crime types."""
+    return R.type_term_weights(K.count_by_type(base(spark, data_dir)))
+
+
+def location_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-cloud weights of frequent kinds of place."""
+    return R.location_term_weights(K.count_by_location(base(spark, data_dir)))
+
+
+def wordcloud_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both word clouds' term weights."""
+    b = base(spark, data_dir)
+    return R.wordcloud_report(K.count_by_type(b), K.count_by_location(b))
+
+
+# Slices ---------------------------------------------------------------------
+
+
+def geo_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Theft positions in the latest map year."""
+    return L.geo_slice(B.geo_points(base(spark, data_dir)))
+
+
+def hourly_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Morning robbery counts by clock hour."""
+    return L.hourly_slice(K.count_by_hour_major(base(spark, data_dir)))
+
+
+def monthly_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly theft counts in 2018."""
+    return L.monthly_slice(K.count_by_month_major(base(spark, data_dir)))
+
+
+def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Picker values: half-days, major types and map years."""
+    return L.dimension_values(base(spark, data_dir))
+
+
+def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest year of the map extract."""
+    return L.year_bounds(B.geo_points(base(spark, data_dir)))
+
+
+# Quality, trends, density, approximations -----------------------------------
+
+
+def validate_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality counts of the raw export."""
+    return Q.validate_raw_export(incident_reports(spark, data_dir))
+
+
+def unknown_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported offence codes and whether the dictionary knows them."""
+    return Q.unknown_code_audit(incident_reports(spark, data_dir), crime_codes(spark, data_dir))
+
+
+def year_over_year_type_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each type's yearly count from the year before."""
+    return Y.year_over_year_type_change(K.count_by_year_type(base(spark, data_dir)))
+
+
+def hotspot_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Major incidents per 0.01-degree cell, year and type."""
+    return G.hotspot_grid_counts(B.geo_points(base(spark, data_dir)))
+
+
+def approx_distinct_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct blocks per district and year."""
+    return X.approx_distinct_blocks(base(spark, data_dir))
+
+
+def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate arrival-delay quantiles of the feed per crime type."""
+    return X.approx_arrival_delay_quantiles(incident_updates(spark, data_dir))

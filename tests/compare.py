@@ -42,7 +42,7 @@ def rows_of_spark(df, columns, digits=6):
 
 
 def rows_of_duck(con, sql, columns, digits=6):
-    res = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) AS q")
+    res = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in columns)} FROM ({sql}) AS q")
     return sorted(
         (tuple(_norm(x, digits) for x in row) for row in res.fetchall()),
         key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t),
