@@ -1,5 +1,9 @@
 """Runnable jobs: each reads a folder of input tables and returns one result.
 
+Jobs that store tables keep them in a catalog database of their own under
+the session's warehouse folder, so jobs can run in any order without one
+emptying or merging tables another job's result still reads.
+
 Every function here takes ``(spark, data_dir)``, where ``data_dir`` holds
 ``incident_reports.parquet`` (and, where named, ``incident_updates.parquet``
 and ``crime_codes.parquet``), and returns a lazy DataFrame.  They are thin:
@@ -22,6 +26,11 @@ from blotter.operators import severity as S
 from blotter.operators import slices as L
 from blotter.operators import spatial as G
 from blotter.operators import trends as Y
+from blotter.plans import master as PM
+from blotter.plans import summaries as PS
+from blotter.schema import MASTER_COLUMNS
+from blotter.sources import csv as CSV
+from blotter.sources.store import MASTER_TABLE, IncidentStore
 from blotter.sources.tables import crime_codes, incident_reports, incident_updates
 
 
@@ -324,3 +333,65 @@ def approx_distinct_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate arrival-delay quantiles of the feed per crime type."""
     return X.approx_arrival_delay_quantiles(incident_updates(spark, data_dir))
+
+
+# Storage --------------------------------------------------------------------
+
+
+def _store(spark: SparkSession, database: str) -> IncidentStore:
+    return IncidentStore.default(spark, database)
+
+
+def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned master, partitioned by year, and read it back."""
+    return PM.build_master(_store(spark, "incidents"), incident_reports(spark, data_dir), keep_rejects=True)
+
+
+def build_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the master and all derived tables; (table_name, rows) per table."""
+    store = _store(spark, "incidents")
+    PM.build_master(store, incident_reports(spark, data_dir))
+    return PS.build_summaries(store)
+
+
+def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored master, read by name after building it."""
+    store = _store(spark, "incidents")
+    PM.build_master(store, incident_reports(spark, data_dir))
+    return store.read(MASTER_TABLE, MASTER_COLUMNS)
+
+
+def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store yearly type counts under a checked key and read them back."""
+    store = _store(spark, "incidents")
+    store.write("crimetype_yearly", K.count_by_year_type(base(spark, data_dir)), key=["year", "crimetype"])
+    return store.read("crimetype_yearly", ["year", "crimetype", "count"])
+
+
+def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export type counts as headered CSV and read the folder back typed."""
+    result = K.count_by_type(base(spark, data_dir))
+    folder = _store(spark, "incidents").path("exports") + "/crimetype_csv"
+    CSV.write_csv(result, folder)
+    return CSV.read_exported_csv(spark, folder, result.schema)
+
+
+def _built(spark: SparkSession, data_dir: str, database: str) -> IncidentStore:
+    store = _store(spark, database)
+    PM.build_master(store, incident_reports(spark, data_dir))
+    PS.build_summaries(store)
+    return store
+
+
+def truncate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every table, empty all but the master; (table_name, rows) after."""
+    store = _built(spark, data_dir, "incidents_truncated")
+    store.truncate("all")
+    return store.row_counts()
+
+
+def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every table, drop all but the master; (table_name, rows) of what remains."""
+    store = _built(spark, data_dir, "incidents_dropped")
+    store.drop("all")
+    return store.row_counts()
