@@ -181,3 +181,59 @@ SELECT id, trim(casenumber, ' ') AS casenumber, CAST(ts AS TIMESTAMP) AS occurre
   CAST(trunc(communityarea) AS INTEGER) AS communityarea
 FROM timed
 """
+
+_TS = """CASE WHEN regexp_full_match(date1,
+      '[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-9]{2}:[0-9]{2} (AM|PM)')
+    THEN CAST(try_strptime(date1, '%m/%d/%Y %I:%M:%S %p') AS TIMESTAMP) END"""
+_REQUIRED = "id IS NOT NULL AND casenumber IS NOT NULL AND location_description IS NOT NULL"
+_TIMED = f"SELECT *, {_TS} AS occurrence_date FROM incident_reports"
+
+# DuckDB statements of the single cleaning steps.
+PARSE_TIMESTAMP_SQL = f"SELECT id, date1, occurrence_date FROM ({_TIMED})"
+CLOCK_HOUR_SQL = f"""
+SELECT id, occurrence_date, CAST((hour(occurrence_date) + 11) % 12 + 1 AS INTEGER) AS hour FROM ({_TIMED})
+"""
+HALF_DAY_SQL = f"""
+SELECT id, occurrence_date,
+  CASE WHEN hour(occurrence_date) < 12 THEN 'AM' WHEN hour(occurrence_date) >= 12 THEN 'PM' END AS am_pm
+FROM ({_TIMED})
+"""
+MONTH_OF_YEAR_SQL = f"SELECT id, occurrence_date, CAST(month(occurrence_date) AS INTEGER) AS month FROM ({_TIMED})"
+REQUIRE_COLUMNS_SQL = f"SELECT * FROM incident_reports WHERE {_REQUIRED}"
+DROP_UNUSED_COLUMNS_SQL = f"""
+SELECT id, casenumber, block, crimetype, description, location_description, arrest, district, ward,
+  communityarea, year, latitude, longitude, location, occurrence_date,
+  CAST((hour(occurrence_date) + 11) % 12 + 1 AS INTEGER) AS hour,
+  CAST(month(occurrence_date) AS INTEGER) AS month,
+  CASE WHEN hour(occurrence_date) < 12 THEN 'AM' WHEN hour(occurrence_date) >= 12 THEN 'PM' END AS am_pm
+FROM ({_TIMED})
+"""
+TRIM_LOWER_SQL = f"""
+SELECT * REPLACE (trim(casenumber, ' ') AS casenumber, lower(trim(block, ' ')) AS block,
+  lower(trim(crimetype, ' ')) AS crimetype, lower(trim(description, ' ')) AS description,
+  lower(trim(location_description, ' ')) AS location_description, trim(location, ' ') AS location,
+  trim(am_pm, ' ') AS am_pm)
+FROM ({DROP_UNUSED_COLUMNS_SQL})
+"""
+UNDERSCORE_SPACES_SQL = f"""
+SELECT * REPLACE (replace(block, ' ', '_') AS block, replace(crimetype, ' ', '_') AS crimetype,
+  replace(description, ' ', '_') AS description,
+  replace(location_description, ' ', '_') AS location_description)
+FROM ({TRIM_LOWER_SQL})
+"""
+DEDUPLICATE_SQL = f"""
+WITH valid AS ({REQUIRE_COLUMNS_SQL}),
+by_id AS ({_lowest_sql("valid", "id", ["casenumber", "date1"] + _OTHERS)})
+{_lowest_sql("by_id", "casenumber", ["id", "date1"] + _OTHERS)}
+"""
+QUARANTINE_REJECTED_ROWS_SQL = f"""
+WITH tagged AS (SELECT *, row_number() OVER () AS tag FROM incident_reports),
+valid AS (SELECT * FROM tagged WHERE {_REQUIRED}),
+by_id AS ({_lowest_sql("valid", "id", ["casenumber", "date1"] + _OTHERS + ["tag"])}),
+by_case AS ({_lowest_sql("by_id", "casenumber", ["id", "date1"] + _OTHERS + ["tag"])})
+SELECT * EXCLUDE (tag), CASE WHEN id IS NULL THEN 'null_id' WHEN casenumber IS NULL THEN 'null_casenumber'
+  ELSE 'null_location_description' END AS reason
+FROM tagged WHERE NOT ({_REQUIRED})
+UNION ALL SELECT * EXCLUDE (tag), 'duplicate_id' FROM valid WHERE tag NOT IN (SELECT tag FROM by_id)
+UNION ALL SELECT * EXCLUDE (tag), 'duplicate_casenumber' FROM by_id WHERE tag NOT IN (SELECT tag FROM by_case)
+"""

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from blotter.operators.base import BASE_SQL
 
-ROWS = F.count(F.lit(1))
 
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per distinct combination of ``keys`` (nulls form their own group)."""
-    return df.groupBy(*keys).agg(ROWS.alias(name))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def count_by_type(base: DataFrame) -> DataFrame:
