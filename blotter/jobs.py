@@ -19,6 +19,7 @@ from blotter.operators import base as B
 from blotter.operators import cleaning as C
 from blotter.operators import approx as X
 from blotter.operators import counts as K
+from blotter.operators import forecast as FC
 from blotter.operators import outcomes as O
 from blotter.operators import quality as Q
 from blotter.operators import ranking as R
@@ -395,3 +396,48 @@ def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _built(spark, data_dir, "incidents_dropped")
     store.drop("all")
     return store.row_counts()
+
+
+# Forecasts ------------------------------------------------------------------
+
+
+def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly incident counts over the whole master, gaps filled."""
+    return FC.monthly_series(master(spark, data_dir))
+
+
+def monthly_series_by_type_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts for every crime type and district pair, gaps filled."""
+    return FC.monthly_series(master(spark, data_dir), ["crimetype", "district"])
+
+
+def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-plus-season coefficients of the whole-master series."""
+    return FC.forecast_fit(monthly_series(spark, data_dir))
+
+
+def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History dates plus 365 daily dates ahead."""
+    return FC.forecast_horizon(monthly_series(spark, data_dir))
+
+
+def forecast_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-year daily forecast with an 80% band."""
+    series = monthly_series(spark, data_dir)
+    return FC.forecast_predict(FC.forecast_fit(series), FC.forecast_horizon(series))
+
+
+def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend and seasonal parts of the one-year forecast."""
+    series = monthly_series(spark, data_dir)
+    return FC.forecast_components(FC.forecast_fit(series), FC.forecast_horizon(series))
+
+
+def forecast_fit_changepoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hinge-trend and Fourier-season coefficients of the whole-master series."""
+    return FC.forecast_fit_changepoint(monthly_series(spark, data_dir))
+
+
+def forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crime type's series fitted and forecast twelve month ends ahead."""
+    return FC.forecast_by_type(master(spark, data_dir))
