@@ -20,6 +20,7 @@ from blotter.operators import cleaning as C
 from blotter.operators import approx as X
 from blotter.operators import counts as K
 from blotter.operators import forecast as FC
+from blotter.operators import merge as MG
 from blotter.operators import outcomes as O
 from blotter.operators import quality as Q
 from blotter.operators import ranking as R
@@ -441,3 +442,28 @@ def forecast_fit_changepoint(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crime type's series fitted and forecast twelve month ends ahead."""
     return FC.forecast_by_type(master(spark, data_dir))
+
+
+# Update feed ----------------------------------------------------------------
+
+
+def upsert_incident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master after merging the update feed, latest version per id."""
+    store = _store(spark, "incidents_merged")
+    PM.build_master(store, incident_reports(spark, data_dir))
+    return PM.merge_updates(store, incident_updates(spark, data_dir))
+
+
+def restated_arrest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents whose arrest outcome the update feed changed."""
+    raw = incident_reports(spark, data_dir)
+    before = C.clean_incidents(raw)
+    after = MG.upsert_incident_updates(C.clean_versions(raw), incident_updates(spark, data_dir))
+    return MG.restated_arrest_changes(before, after)
+
+
+def refresh_summaries_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables, merge the feed, refresh only the touched years; row counts."""
+    store = _built(spark, data_dir, "incidents_refreshed")
+    PM.merge_updates(store, incident_updates(spark, data_dir), refresh=True)
+    return store.row_counts(list(PS.SUMMARIES))

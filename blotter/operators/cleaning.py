@@ -9,11 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions import clock_hour, half_day, label_form, month_of, parse_report_time, trim_spaces
-from blotter.schema import LABEL_COLUMNS, MASTER_COLUMNS, RAW_COLUMNS, RAW_ONLY_COLUMNS, REQUIRED_COLUMNS
+from blotter.schema import (
+    LABEL_COLUMNS,
+    MASTER_COLUMNS,
+    RAW_COLUMNS,
+    RAW_ONLY_COLUMNS,
+    REQUIRED_COLUMNS,
+    VERSIONED_COLUMNS,
+)
 
 
 def require_columns(df: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -21,21 +28,36 @@ def require_columns(df: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) ->
     return df.dropna(how="any", subset=list(columns))
 
 
+def keep_first(df: DataFrame, key: str, sort_key: Sequence[Column]) -> DataFrame:
+    """One row per ``key`` value: the row whose ``sort_key`` is smallest.
+
+    The choice is a ``min`` over a struct of the sort key followed by the
+    row, which Spark combines map-side before the shuffle: a key repeated on
+    a third of all rows costs one row per map task, not one huge group.
+    Exact copies tie and are interchangeable.  The result does not depend on
+    input order or partitioning.
+    """
+    rest = [c for c in df.columns if c != key]
+    ordered = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(sort_key)])
+    best = df.groupBy(key).agg(F.min(F.struct(ordered.alias("sort_key"), *rest)).alias("best"))
+    return best.select(key, *[F.col(f"best.{c}").alias(c) for c in rest]).select(*df.columns)
+
+
+def ascending_nulls_last(columns: Sequence[str]) -> list[Column]:
+    """Sort-key parts ordering ``columns`` ascending with nulls last."""
+    return [e for c in columns for e in (F.col(c).isNull(), F.col(c))]
+
+
 def keep_lowest(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per ``key`` value: the row lowest by ``order``, ascending, nulls last.
 
     ``order`` must name every column other than ``key``, so the winner is a
-    whole row and ties are exact copies.  The choice is a ``min`` over a
-    struct, which Spark combines map-side before the shuffle: a key repeated
-    on a third of all rows costs one row per map task, not one huge group.
-    The result does not depend on input order or partitioning.
+    whole row and ties are exact copies.
     """
     rest = [c for c in df.columns if c != key]
     if sorted(rest) != sorted(order):
         raise ValueError(f"order must list every column but {key!r}")
-    ranked = [e for c in order for e in (F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(c))]
-    best = df.groupBy(key).agg(F.min(F.struct(*ranked)).alias("best"))
-    return best.select(key, *[F.col(f"best.{c}").alias(c) for c in rest]).select(*df.columns)
+    return keep_first(df, key, ascending_nulls_last(order))
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
@@ -104,8 +126,26 @@ def normalise(df: DataFrame) -> DataFrame:
 
 def clean_incidents(raw: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """The master table: checked, deduplicated, typed and normalised incidents."""
+    return clean_versions(raw, required).select(*MASTER_COLUMNS)
+
+
+def with_update_time(df: DataFrame) -> DataFrame:
+    """Normalise rows as the master does, keeping each row's parsed update time.
+
+    Extra columns, such as a feed's delivery time, pass through.
+    """
+    stamped = df.withColumn("updated_at", parse_report_time("updatedon"))
+    return normalise(stamped).withColumnRenamed("updated_at", "updatedon")
+
+
+def clean_versions(raw: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """The master with each row's last update time (``updatedon``, parsed).
+
+    Stored so that later merges can tell which version of an incident is
+    newer.
+    """
     deduped = deduplicate(require_columns(raw.select(*RAW_COLUMNS), required))
-    return normalise(deduped).select(*MASTER_COLUMNS)
+    return with_update_time(deduped).select(*VERSIONED_COLUMNS)
 
 
 def quarantine_rejected_rows(raw: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:

@@ -1,14 +1,19 @@
-"""Building the stored master table from a raw export."""
+"""Building the stored master table and merging the update feed into it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from blotter.operators.cleaning import clean_incidents, quarantine_rejected_rows
-from blotter.schema import MASTER_COLUMNS
+from blotter.operators.cleaning import clean_versions, quarantine_rejected_rows
+from blotter.operators.merge import rejected_feed, upsert_incident_updates
+from blotter.plans.summaries import changed_years, empty_partition, refresh_summaries
+from blotter.schema import MASTER_COLUMNS, VERSIONED_COLUMNS
+from blotter.session import cut_lineage
 from blotter.sources.store import MASTER_TABLE, IncidentStore
 
 QUARANTINE_TABLE = "master_rejects"
+FEED_REJECTS_TABLE = "feed_rejects"
 
 
 def build_master(
@@ -20,18 +25,56 @@ def build_master(
 ) -> DataFrame:
     """Clean ``raw`` and store it as the master, partitioned by year.
 
-    The whole table is replaced in one overwrite, so reruns and restarts
-    leave exactly one copy.  ``drop_first`` or ``truncate_first`` empty the
-    table before the write.  ``keep_rejects`` also stores every dropped raw
-    row with its reason beside the master.  Returns the stored table read
-    back by column name.
+    The stored table also keeps each row's parsed update time, which later
+    merges compare.  The whole table is replaced in one overwrite, so reruns
+    and restarts leave exactly one copy.  ``drop_first`` or
+    ``truncate_first`` empty the table before the write.  ``keep_rejects``
+    also stores every dropped raw row with its reason beside the master.
+    Returns the stored table read back by column name.
     """
     store.create_namespace()
     if drop_first:
         store.drop(MASTER_TABLE)
     elif truncate_first and store.exists(MASTER_TABLE):
         store.truncate(MASTER_TABLE)
-    store.write(MASTER_TABLE, clean_incidents(raw), partition_by=["year"])
+    store.write(MASTER_TABLE, clean_versions(raw), partition_by=["year"])
     if keep_rejects:
         store.write(QUARANTINE_TABLE, quarantine_rejected_rows(raw))
     return store.read(MASTER_TABLE, MASTER_COLUMNS)
+
+
+def write_years(store: IncidentStore, name: str, rows: DataFrame, years: list) -> None:
+    """Replace the given year partitions of a table with ``rows`` of those years.
+
+    Years left without rows are emptied; other years are not touched.
+    """
+    known = [y for y in years if y is not None]
+    touched = F.col("year").isin(known)
+    if any(y is None for y in years):
+        touched = touched | F.col("year").isNull()
+    part = rows.where(touched)
+    store.write(name, part, partition_by=["year"], only_partitions_written=True)
+    present = {r["year"] for r in part.select("year").distinct().collect()}
+    for y in sorted(set(known) - present):
+        empty_partition(store, name, "year", y)
+
+
+def merge_updates(store: IncidentStore, feed: DataFrame, refresh: bool = False) -> DataFrame:
+    """Merge an update feed into the stored master by id.
+
+    Feed rows failing the null checks go to a quarantine table.  The merged
+    master is checkpointed (so the write does not read the table it
+    replaces), compared with the stored one, and only the year partitions
+    holding a changed row are rewritten.  Applying the same feed again
+    changes nothing.  With ``refresh``, the summary tables are brought up to
+    date for the same years.  Returns the master with ``updatedon``.
+    """
+    current = store.read(MASTER_TABLE, VERSIONED_COLUMNS)
+    merged = cut_lineage(upsert_incident_updates(current, feed))
+    years = changed_years(current, merged)
+    store.write(FEED_REJECTS_TABLE, rejected_feed(feed))
+    if years:
+        write_years(store, MASTER_TABLE, merged, years)
+    if refresh:
+        refresh_summaries(store, years)
+    return store.read(MASTER_TABLE, VERSIONED_COLUMNS)

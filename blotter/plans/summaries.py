@@ -74,12 +74,16 @@ def changed_years(before: DataFrame, after: DataFrame) -> list[int]:
     a replaced row left and the year its new version entered count.  The
     result is bounded by the calendar, so it is collected.
     """
-    cols = [c for c in MASTER_COLUMNS]
+    cols = list(MASTER_COLUMNS)
     old = before.select("id", F.struct(*cols).alias("old"))
     new = after.select("id", F.struct(*cols).alias("new"))
     diff = old.join(new, "id", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
-    years = diff.select(F.explode(F.array(F.col("old.year"), F.col("new.year"))).alias("year")).distinct()
-    return sorted(r["year"] for r in years.collect())
+    sides = F.array(
+        F.struct(F.col("old").isNotNull().alias("present"), F.col("old.year").alias("year")),
+        F.struct(F.col("new").isNotNull().alias("present"), F.col("new.year").alias("year")),
+    )
+    years = diff.select(F.explode(sides).alias("s")).where(F.col("s.present")).select("s.year").distinct()
+    return sorted((r["year"] for r in years.collect()), key=lambda y: (y is None, y or 0))
 
 
 def refresh_summaries(store: IncidentStore, years: Iterable[int | None]) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,22 @@ class DuplicateKey(ValueError):
     """Rows to be written repeat a primary key."""
 
 
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Run a block with ``spark.sql.sources.partitionOverwriteMode`` set to ``mode``.
+
+    'static' replaces every partition of the table; 'dynamic' only those the
+    written rows fall in.  ``insertInto`` reads the mode from the session.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def check_name(name: str) -> str:
     """Accept only plain identifiers, so names never inject into statements."""
     if not isinstance(name, str) or not _NAME.match(name):
@@ -127,12 +144,8 @@ class IncidentStore:
             check_unique_key(df, key)
         self.create_table(name, df.schema, partition_by)
         order = [f.name for f in self.spark.table(self.qualified(name)).schema.fields]
-        writer = df.select(*order).write
-        if only_partitions_written:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = writer.option("partitionOverwriteMode", "static")
-        writer.insertInto(self.qualified(name), overwrite=(mode == "overwrite"))
+        with overwrite_mode(self.spark, "dynamic" if only_partitions_written else "static"):
+            df.select(*order).write.insertInto(self.qualified(name), overwrite=(mode == "overwrite"))
         self.spark.catalog.refreshTable(self.qualified(name))
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -160,7 +173,8 @@ class IncidentStore:
                 raise UnknownTable(f"no table {name!r} in {self.database}")
             table = self.spark.table(self.qualified(name))
             empty = self.spark.createDataFrame([], table.schema)
-            empty.write.option("partitionOverwriteMode", "static").insertInto(self.qualified(name), overwrite=True)
+            with overwrite_mode(self.spark, "static"):
+                empty.write.insertInto(self.qualified(name), overwrite=True)
             self.spark.catalog.refreshTable(self.qualified(name))
         return names
 
