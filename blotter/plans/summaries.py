@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -67,14 +67,14 @@ def build_summaries(store: IncidentStore, names: Iterable[str] | None = None, on
     return store.row_counts(chosen)
 
 
-def changed_years(before: DataFrame, after: DataFrame) -> list[int]:
+def changed_years(before: DataFrame, after: DataFrame, columns: Sequence[str] = MASTER_COLUMNS) -> list[int]:
     """Years holding a row that differs between two versions of the master.
 
     Rows are matched on id and compared whole (null-safe), so both the year
     a replaced row left and the year its new version entered count.  The
     result is bounded by the calendar, so it is collected.
     """
-    cols = list(MASTER_COLUMNS)
+    cols = list(columns)
     old = before.select("id", F.struct(*cols).alias("old"))
     new = after.select("id", F.struct(*cols).alias("new"))
     diff = old.join(new, "id", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))

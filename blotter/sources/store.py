@@ -41,7 +41,9 @@ def overwrite_mode(spark: SparkSession, mode: str):
     """Run a block with ``spark.sql.sources.partitionOverwriteMode`` set to ``mode``.
 
     'static' replaces every partition of the table; 'dynamic' only those the
-    written rows fall in.  ``insertInto`` reads the mode from the session.
+    written rows fall in.  ``insertInto`` reads the mode from the session of
+    the DataFrame it writes, which inside ``foreachBatch`` is the stream's
+    own session.
     """
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
@@ -144,7 +146,7 @@ class IncidentStore:
             check_unique_key(df, key)
         self.create_table(name, df.schema, partition_by)
         order = [f.name for f in self.spark.table(self.qualified(name)).schema.fields]
-        with overwrite_mode(self.spark, "dynamic" if only_partitions_written else "static"):
+        with overwrite_mode(df.sparkSession, "dynamic" if only_partitions_written else "static"):
             df.select(*order).write.insertInto(self.qualified(name), overwrite=(mode == "overwrite"))
         self.spark.catalog.refreshTable(self.qualified(name))
 
