@@ -21,6 +21,7 @@ from blotter.operators import approx as X
 from blotter.operators import counts as K
 from blotter.operators import forecast as FC
 from blotter.operators import merge as MG
+from blotter.operators import model as ML
 from blotter.operators import outcomes as O
 from blotter.operators import quality as Q
 from blotter.operators import ranking as R
@@ -29,6 +30,7 @@ from blotter.operators import slices as L
 from blotter.operators import spatial as G
 from blotter.operators import trends as Y
 from blotter.plans import master as PM
+from blotter.plans import reports as RP
 from blotter.plans import summaries as PS
 from blotter.schema import MASTER_COLUMNS
 from blotter.sources import csv as CSV
@@ -467,3 +469,40 @@ def refresh_summaries_after_merge(spark: SparkSession, data_dir: str) -> DataFra
     store = _built(spark, data_dir, "incidents_refreshed")
     PM.merge_updates(store, incident_updates(spark, data_dir), refresh=True)
     return store.row_counts(list(PS.SUMMARIES))
+
+
+# Reports --------------------------------------------------------------------
+
+
+def severity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity counts side by side; breakdown and counts stored beside it."""
+    report = RP.severity_report(base(spark, data_dir))
+    RP.save_report(_store(spark, "incidents_reports"), "severity", report)
+    return report.table
+
+
+def arrest_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrest shares per year; overall share and yearly rate stored beside it."""
+    report = RP.arrest_history_report(master(spark, data_dir))
+    RP.save_report(_store(spark, "incidents_reports"), "arrest_history", report)
+    return report.table
+
+
+def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-year forecast with band, trend, season and actuals; top lists stored beside it."""
+    report = RP.forecast_report(master(spark, data_dir))
+    RP.save_report(_store(spark, "incidents_reports"), "forecast", report)
+    return report.table
+
+
+# Models ---------------------------------------------------------------------
+
+
+def arrest_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrest probability of each 2017-2018 incident from a model trained on earlier years."""
+    return ML.arrest_likelihood_model(master(spark, data_dir))
+
+
+def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight k-means hotspots of each map year's major incidents."""
+    return G.hotspot_clusters(B.geo_points(base(spark, data_dir)))

@@ -173,6 +173,20 @@ def forecast_components(fit: DataFrame, horizon: DataFrame) -> DataFrame:
     return scored.select(*keys, "ds", "trend", "seasonal")
 
 
+def forecast_table(fit: DataFrame, horizon: DataFrame, series: DataFrame | None = None) -> DataFrame:
+    """Forecast, band and components per horizon date, with the actual y where known."""
+    scored, keys = _scored(fit, horizon)
+    yhat = F.col("trend") + F.col("seasonal")
+    band = F.lit(BAND_Z) * F.col("sigma")
+    out = scored.select(
+        *keys, "ds", yhat.alias("yhat"), (yhat - band).alias("yhat_lower"), (yhat + band).alias("yhat_upper"),
+        "trend", "seasonal",
+    )
+    if series is not None:
+        out = out.join(series.select(*keys, "ds", "y"), on=keys + ["ds"], how="left")
+    return out
+
+
 def forecast_by_key(master: DataFrame, keys: Sequence[str], periods: int = 12) -> DataFrame:
     """Fit and forecast one monthly series per key value, ``periods`` month ends ahead."""
     series = monthly_series(master, keys)
