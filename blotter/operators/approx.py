@@ -8,17 +8,33 @@ from pyspark.sql import functions as F
 from blotter.functions import label_form, parse_report_time
 
 
-def approx_distinct_blocks(base: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(district, year, blocks_estimate): HyperLogLog++ estimate of distinct blocks.
-
-    ``rsd`` is the sketch's relative standard deviation; 0.01 keeps each
-    estimate well inside 5% of the exact count.  Sketches merge map-side, so
-    memory per group is fixed however many rows a group holds.
+def approx_distinct_blocks(base: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """(district, year, blocks_estimate): distinct blocks per district and year.
+
+    Every group is sketched with HyperLogLog++ (``rsd`` is its relative
+    standard deviation); sketches merge map-side, so memory per group is
+    fixed however many rows it holds.  In a group of a handful of blocks a
+    single hash collision is already several percent, so groups whose
+    estimate is below ``exact_below`` are counted exactly instead: only their
+    rows take part, and each holds fewer than ``exact_below`` distinct blocks.
+    Large groups keep the estimate, whose error at ``rsd`` 0.01 stays well
+    inside 5%.
     """
-    return (
-        base.where(F.col("district").isNotNull())
+    rows = base.where(F.col("district").isNotNull()).select("district", "year", "block")
+    sketched = rows.groupBy("district", "year").agg(
+        F.approx_count_distinct("block", rsd).alias("estimate")
+    )
+    small = sketched.where(F.col("estimate") < exact_below).select("district", "year")
+    exact = (
+        rows.join(small, ["district", "year"], "left_semi")
+        .groupBy("district", "year", "block")
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("district", "year")
-        .agg(F.approx_count_distinct("block", rsd).cast("double").alias("blocks_estimate"))
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return (
+        sketched.join(exact, ["district", "year"], "left")
+        .select("district", "year", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("blocks_estimate"))
         .orderBy("district", "year")
     )
 
