@@ -28,19 +28,21 @@ def require_columns(df: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) ->
     return df.dropna(how="any", subset=list(columns))
 
 
-def keep_first(df: DataFrame, key: str, sort_key: Sequence[Column]) -> DataFrame:
+def keep_first(df: DataFrame, key: str, sort_key: Sequence[Column], carried: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key`` value: the row whose ``sort_key`` is smallest.
 
     The choice is a ``min`` over a struct of the sort key followed by the
-    row, which Spark combines map-side before the shuffle: a key repeated on
-    a third of all rows costs one row per map task, not one huge group.
-    Exact copies tie and are interchangeable.  The result does not depend on
-    input order or partitioning.
+    columns to carry, which Spark combines map-side before the shuffle: a
+    key repeated on a third of all rows costs one row per map task, not one
+    huge group.  Exact copies tie and are interchangeable.  The result does
+    not depend on input order or partitioning.  ``carried`` names the
+    columns not already readable from the sort key (default: all others).
     """
     rest = [c for c in df.columns if c != key]
+    carried = rest if carried is None else list(carried)
     ordered = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(sort_key)])
-    best = df.groupBy(key).agg(F.min(F.struct(ordered.alias("sort_key"), *rest)).alias("best"))
-    return best.select(key, *[F.col(f"best.{c}").alias(c) for c in rest]).select(*df.columns)
+    best = df.groupBy(key).agg(F.min(F.struct(ordered.alias("sort_key"), *carried)).alias("best"))
+    return best
 
 
 def ascending_nulls_last(columns: Sequence[str]) -> list[Column]:
@@ -52,12 +54,16 @@ def keep_lowest(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per ``key`` value: the row lowest by ``order``, ascending, nulls last.
 
     ``order`` must name every column other than ``key``, so the winner is a
-    whole row and ties are exact copies.
+    whole row and ties are exact copies.  The row is read back from the sort
+    key, so each column travels through the shuffle once.
     """
     rest = [c for c in df.columns if c != key]
     if sorted(rest) != sorted(order):
         raise ValueError(f"order must list every column but {key!r}")
-    return keep_first(df, key, ascending_nulls_last(order))
+    best = keep_first(df, key, ascending_nulls_last(order), carried=[])
+    position = {c: 2 * i + 1 for i, c in enumerate(order)}
+    return best.select(*[F.col(key) if c == key else F.col(f"best.sort_key.k{position[c]}").alias(c)
+                         for c in df.columns])
 
 
 def deduplicate(df: DataFrame) -> DataFrame:

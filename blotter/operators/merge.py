@@ -71,7 +71,12 @@ def latest_versions(master_versions: DataFrame, feed_versions: DataFrame) -> Dat
     rest = [c for c in MASTER_COLUMNS if c != "id"]
     sort_key = [newest_first("updatedon"), -F.col("from_feed"), newest_first("received_at")]
     sort_key += ascending_nulls_last(rest)
-    return keep_first(candidates, "id", sort_key)
+    carried = ["updatedon", "received_at", "from_feed"]
+    best = keep_first(candidates, "id", sort_key, carried)
+    position = {c: 3 + 2 * i + 1 for i, c in enumerate(rest)}
+    cols = {c: F.col(f"best.sort_key.k{position[c]}") for c in rest}
+    cols.update({c: F.col(f"best.{c}") for c in carried})
+    return best.select("id", *[cols[c].alias(c) for c in candidates.columns if c != "id"])
 
 
 def one_per_casenumber(versions: DataFrame) -> DataFrame:
