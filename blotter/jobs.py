@@ -221,6 +221,11 @@ def arrest_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.arrest_share_by_year(master(spark, data_dir))
 
 
+def arrest_rate_by_type_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrest percentage per crime type and year."""
+    return O.arrest_rate_by_type_year(master(spark, data_dir))
+
+
 def arrest_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentage of incidents ending in an arrest per year."""
     return O.arrest_rate_by_year(master(spark, data_dir))
@@ -441,6 +446,11 @@ def forecast_fit_changepoint(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.forecast_fit_changepoint(monthly_series(spark, data_dir))
 
 
+def forecast_predict_changepoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-year daily forecast of the whole-master series by the changepoint model."""
+    return FC.forecast_predict_changepoint(monthly_series(spark, data_dir))
+
+
 def forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crime type's series fitted and forecast twelve month ends ahead."""
     return FC.forecast_by_type(master(spark, data_dir))

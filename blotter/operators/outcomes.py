@@ -129,6 +129,21 @@ def arrest_rate_by_year(master: DataFrame) -> DataFrame:
     )
 
 
+def arrest_rate_by_type_year(master: DataFrame) -> DataFrame:
+    """(crimetype, year, incidents, arrests, percentage) over rows with a known outcome.
+
+    Shows which offence types are cleared by arrest more or less often over
+    the years.  One aggregation with map-side combining.
+    """
+    known = master.where(F.col("arrest").isNotNull() & F.col("year").isNotNull() & F.col("crimetype").isNotNull())
+    return (
+        known.groupBy("crimetype", "year")
+        .agg(F.count(F.lit(1)).alias("incidents"), F.count_if(F.col("arrest")).cast("long").alias("arrests"))
+        .withColumn("percentage", F.lit(100) * F.col("arrests") / F.col("incidents"))
+        .orderBy("crimetype", "year")
+    )
+
+
 def _totals_sql(area: str, cap: str = "") -> str:
     return f"""
 SELECT {area}, CAST(count(*) FILTER (WHERE arrest) AS BIGINT) AS arrests, CAST(count(*) AS BIGINT) AS total
@@ -161,3 +176,9 @@ ARREST_RATE_BY_YEAR_SQL = f"""
 SELECT year, 100 * count(*) FILTER (WHERE arrest) / count(*) AS percentage
 FROM ({MASTER_SQL}) AS master WHERE arrest IS NOT NULL AND year IS NOT NULL GROUP BY year
 """
+ARREST_RATE_BY_TYPE_YEAR_SQL = f"""
+SELECT crimetype, year, count(*) AS incidents, count(*) FILTER (WHERE arrest) AS arrests,
+  100 * count(*) FILTER (WHERE arrest) / count(*) AS percentage
+FROM ({MASTER_SQL}) AS master WHERE arrest IS NOT NULL AND year IS NOT NULL AND crimetype IS NOT NULL
+GROUP BY crimetype, year
+"""
