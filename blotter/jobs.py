@@ -13,6 +13,7 @@ the work is in :mod:`blotter.operators`, :mod:`blotter.plans` and
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import base as B
@@ -484,25 +485,34 @@ def refresh_summaries_after_merge(spark: SparkSession, data_dir: str) -> DataFra
 # Reports --------------------------------------------------------------------
 
 
+def _saved_report(spark: SparkSession, prefix: str, build, source: DataFrame) -> DataFrame:
+    """Build a report from ``source``, store all its tables, return the stored main table.
+
+    The source feeds every table of the report, so it is persisted while
+    they are written and released afterwards.
+    """
+    store = _store(spark, "incidents_reports")
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        RP.save_report(store, prefix, build(source))
+    finally:
+        source.unpersist()
+    return store.read(f"{prefix}_table")
+
+
 def severity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity counts side by side; breakdown and counts stored beside it."""
-    report = RP.severity_report(base(spark, data_dir))
-    RP.save_report(_store(spark, "incidents_reports"), "severity", report)
-    return report.table
+    return _saved_report(spark, "severity", RP.severity_report, base(spark, data_dir))
 
 
 def arrest_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrest shares per year; overall share and yearly rate stored beside it."""
-    report = RP.arrest_history_report(master(spark, data_dir))
-    RP.save_report(_store(spark, "incidents_reports"), "arrest_history", report)
-    return report.table
+    return _saved_report(spark, "arrest_history", RP.arrest_history_report, master(spark, data_dir))
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-year forecast with band, trend, season and actuals; top lists stored beside it."""
-    report = RP.forecast_report(master(spark, data_dir))
-    RP.save_report(_store(spark, "incidents_reports"), "forecast", report)
-    return report.table
+    return _saved_report(spark, "forecast", RP.forecast_report, master(spark, data_dir))
 
 
 # Models ---------------------------------------------------------------------

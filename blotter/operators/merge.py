@@ -86,13 +86,46 @@ def one_per_casenumber(versions: DataFrame) -> DataFrame:
     return keep_lowest(versions, "casenumber", order)
 
 
+def split_affected(master_versions: DataFrame, feed_versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(affected, untouched) master rows for a merge with ``feed_versions``.
+
+    A master row can change only if the feed carries its id or its case
+    number.  Every other row keeps its version, and no merged row can end up
+    with its case number (merged rows take feed case numbers or keep their
+    own, which are unique in the master), so merging the affected rows alone
+    and adding the untouched ones back is exact.  The feed's keys are joined
+    to the master, so a merge costs in proportion to the feed, not the
+    master.
+    """
+    ids = feed_versions.select("id").distinct().withColumn("by_id", F.lit(True))
+    cases = feed_versions.select("casenumber").distinct().withColumn("by_case", F.lit(True))
+    flagged = master_versions.join(ids, "id", "left").join(cases, "casenumber", "left")
+    hit = F.coalesce(F.col("by_id"), F.lit(False)) | F.coalesce(F.col("by_case"), F.lit(False))
+    cols = master_versions.columns
+    return flagged.where(hit).select(*cols), flagged.where(~hit).select(*cols)
+
+
+def merge_affected(master_versions: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(merged, untouched, replaced): the merge result split by what it touched.
+
+    ``merged`` holds the new versions of every affected incident (and new
+    incidents), ``untouched`` the master rows the feed cannot change, and
+    ``replaced`` the affected master rows as they were before.
+    """
+    rows = clean_feed(feed)
+    affected, untouched = split_affected(master_versions.select(*VERSIONED_COLUMNS), rows)
+    versions = latest_versions(affected, rows)
+    merged = one_per_casenumber(versions.drop("received_at", "from_feed")).select(*VERSIONED_COLUMNS)
+    return merged, untouched, affected
+
+
 def upsert_incident_updates(master_versions: DataFrame, feed: DataFrame) -> DataFrame:
     """The master after merging the feed: one row per id, latest version.
 
     Columns: the master's plus ``updatedon``.
     """
-    versions = latest_versions(master_versions, clean_feed(feed))
-    return one_per_casenumber(versions.drop("received_at", "from_feed")).select(*VERSIONED_COLUMNS)
+    merged, untouched, _ = merge_affected(master_versions, feed)
+    return untouched.unionByName(merged)
 
 
 def restated_arrest_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import clean_versions, quarantine_rejected_rows
-from blotter.operators.merge import rejected_feed, upsert_incident_updates
-from blotter.plans.summaries import changed_years, empty_partition, refresh_summaries
+from blotter.operators.merge import merge_affected, rejected_feed
+from blotter.plans.summaries import empty_partition, refresh_summaries
 from blotter.schema import MASTER_COLUMNS, VERSIONED_COLUMNS
 from blotter.session import cut_lineage
 from blotter.sources.store import MASTER_TABLE, IncidentStore
@@ -49,10 +49,7 @@ def write_years(store: IncidentStore, name: str, rows: DataFrame, years: list) -
     Years left without rows are emptied; other years are not touched.
     """
     known = [y for y in years if y is not None]
-    touched = F.col("year").isin(known)
-    if any(y is None for y in years):
-        touched = touched | F.col("year").isNull()
-    part = rows.where(touched)
+    part = rows.where(year_in(years))
     store.write(name, part, partition_by=["year"], only_partitions_written=True)
     present = {r["year"] for r in part.select("year").distinct().collect()}
     for y in sorted(set(known) - present):
@@ -62,19 +59,31 @@ def write_years(store: IncidentStore, name: str, rows: DataFrame, years: list) -
 def merge_updates(store: IncidentStore, feed: DataFrame, refresh: bool = False) -> DataFrame:
     """Merge an update feed into the stored master by id.
 
-    Feed rows failing the null checks go to a quarantine table.  The merged
-    master is checkpointed (so the write does not read the table it
-    replaces), compared with the stored one, and only the year partitions
-    holding a changed row are rewritten.  Applying the same feed again
-    changes nothing.  With ``refresh``, the summary tables are brought up to
-    date for the same years.  Returns the master with ``updatedon``.
+    Feed rows failing the null checks go to a quarantine table.  Only the
+    master rows sharing an id or case number with the feed are re-decided;
+    the year partitions holding such a row before or after the merge are
+    rewritten and no others.  The new rows of those years are checkpointed
+    first, so the write does not read the table it replaces.  Applying the
+    same feed again changes nothing.  With ``refresh``, the summary tables
+    are brought up to date for the same years.  Returns the master with
+    ``updatedon``.
     """
     current = store.read(MASTER_TABLE, VERSIONED_COLUMNS)
-    merged = cut_lineage(upsert_incident_updates(current, feed))
-    years = changed_years(current, merged)
+    merged, untouched, replaced = merge_affected(current, feed)
+    merged = cut_lineage(merged)
+    touched = replaced.select("year").union(merged.select("year")).distinct()
+    years = sorted((r["year"] for r in touched.collect()), key=lambda y: (y is None, y or 0))
     store.write(FEED_REJECTS_TABLE, rejected_feed(feed))
     if years:
-        write_years(store, MASTER_TABLE, merged, years)
+        rows = cut_lineage(untouched.where(year_in(years)).unionByName(merged.where(year_in(years))))
+        write_years(store, MASTER_TABLE, rows, years)
     if refresh:
         refresh_summaries(store, years)
     return store.read(MASTER_TABLE, VERSIONED_COLUMNS)
+
+
+def year_in(years: list) -> F.Column:
+    """Rows whose year is one of ``years`` (a None entry matches a null year)."""
+    known = [y for y in years if y is not None]
+    cond = F.col("year").isin(known)
+    return cond | F.col("year").isNull() if any(y is None for y in years) else cond

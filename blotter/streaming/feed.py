@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import label_form, parse_report_time
 from blotter.operators.merge import clean_feed, latest_versions, one_per_casenumber, rejected_feed
-from blotter.plans.master import write_years
+from blotter.plans.master import write_years, year_in
 from blotter.plans.summaries import changed_years
 from blotter.schema import FEED_SCHEMA, VERSIONED_COLUMNS
 from blotter.session import cut_lineage
@@ -81,12 +81,6 @@ def apply_batch(store: IncidentStore, batch: DataFrame, batch_id: int) -> None:
     write_years(store, VERSIONS_TABLE, cut_lineage(keep.where(year_in(years)).unionByName(after)), years)
 
 
-def year_in(years: list) -> F.Column:
-    known = [y for y in years if y is not None]
-    cond = F.col("year").isin(known)
-    return cond | F.col("year").isNull() if any(y is None for y in years) else cond
-
-
 def ingest_updates(store: IncidentStore, feed_stream: DataFrame, checkpoint: str) -> DataFrame:
     """Stream feed files into the stored master until no more are available.
 
