@@ -182,11 +182,11 @@ def quarantine_rejected_rows(raw: DataFrame, required: Sequence[str] = REQUIRED_
         pass2.select("row_tag", F.lit(2).alias("passes"))
     )
     survived = survived.groupBy("row_tag").agg(F.max("passes").alias("passes"))
-    verdict = F.when(F.col("passes").isNull(), F.lit("duplicate_id")).when(
+    lost_reason = F.when(F.col("passes").isNull(), F.lit("duplicate_id")).when(
         F.col("passes") == 1, F.lit("duplicate_casenumber")
     )
-    lost = valid.join(survived, "row_tag", "left").where(verdict.isNotNull())
-    return nulls.unionByName(lost.select(*RAW_COLUMNS, verdict.alias("reason")))
+    lost = valid.join(survived, "row_tag", "left").where(lost_reason.isNotNull())
+    return nulls.unionByName(lost.select(*RAW_COLUMNS, lost_reason.alias("reason")))
 
 
 def _lowest_sql(source: str, key: str, order: Sequence[str]) -> str:

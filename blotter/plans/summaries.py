@@ -124,3 +124,20 @@ def empty_partition(store: IncidentStore, name: str, column: str, value: int) ->
     )
     store.spark.catalog.dropTempView(view)
     store.spark.catalog.refreshTable(store.qualified(name))
+
+
+def create_tables(store: IncidentStore) -> list[str]:
+    """Create the namespace, the master and every summary table, typed, if absent.
+
+    Schemas come from the operators themselves (applied to an empty
+    master), so they cannot drift from what a refresh writes.  Existing
+    tables and their rows are left alone.  Returns the table names.
+    """
+    from blotter.schema import VERSIONED_SCHEMA
+
+    store.create_namespace()
+    store.create_table(MASTER_TABLE, VERSIONED_SCHEMA, ["year"])
+    empty = B.analysis_base(store.spark.createDataFrame([], VERSIONED_SCHEMA).select(*MASTER_COLUMNS))
+    for name, spec in SUMMARIES.items():
+        store.create_table(name, spec.build(empty).schema, spec.partition_by)
+    return [MASTER_TABLE, *SUMMARIES]

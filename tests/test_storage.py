@@ -144,3 +144,14 @@ def test_geolocation_year_slice_prunes_partitions(spark, small_dir):
     PS.build_summaries(store, ["geolocation"])
     plan = store.read("geolocation").where(F.col("year") == 2015)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "= 2015)" in plan
+
+
+def test_create_tables_is_typed_and_idempotent(spark, small_dir):
+    store = fresh_store(spark)
+    names = PS.create_tables(store)
+    assert sorted(names) == store.tables()
+    assert all(r["rows"] == 0 for r in store.row_counts().collect())
+    assert store.read("ward_arrest").schema.simpleString() == "struct<ward:int,arrest:boolean,count:bigint>"
+    PM.build_master(store, incident_reports(spark, small_dir))
+    PS.create_tables(store)
+    assert store.read("master").count() == C.clean_incidents(incident_reports(spark, small_dir)).count()
