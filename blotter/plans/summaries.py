@@ -95,6 +95,15 @@ def refresh_summaries(store: IncidentStore, years: Iterable[int | None]) -> Data
     """
     years = list(years)
     master = store.read(MASTER_TABLE, MASTER_COLUMNS)
+    whole = B.analysis_base(master).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _refresh_each(store, master, whole, years)
+    finally:
+        whole.unpersist()
+    return store.row_counts(list(SUMMARIES))
+
+
+def _refresh_each(store: IncidentStore, master: DataFrame, whole: DataFrame, years: list) -> None:
     for name, spec in SUMMARIES.items():
         if spec.by_year and store.exists(name):
             if not years:
@@ -109,8 +118,7 @@ def refresh_summaries(store: IncidentStore, years: Iterable[int | None]) -> Data
             for y in sorted(set(known) - present):
                 empty_partition(store, name, "year", y)
         else:
-            store.write(name, spec.build(B.analysis_base(master)), partition_by=spec.partition_by)
-    return store.row_counts(list(SUMMARIES))
+            store.write(name, spec.build(whole), partition_by=spec.partition_by)
 
 
 def empty_partition(store: IncidentStore, name: str, column: str, value: int) -> None:
