@@ -359,21 +359,21 @@ def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the master and all derived tables; (table_name, rows) per table."""
-    store = _store(spark, "incidents")
+    store = _store(spark, "incidents_summaries")
     PM.build_master(store, incident_reports(spark, data_dir))
     return PS.build_summaries(store)
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored master, read by name after building it."""
-    store = _store(spark, "incidents")
+    store = _store(spark, "incidents_read")
     PM.build_master(store, incident_reports(spark, data_dir))
     return store.read(MASTER_TABLE, MASTER_COLUMNS)
 
 
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store yearly type counts under a checked key and read them back."""
-    store = _store(spark, "incidents")
+    store = _store(spark, "incidents_written")
     store.write("crimetype_yearly", K.count_by_year_type(base(spark, data_dir)), key=["year", "crimetype"])
     return store.read("crimetype_yearly", ["year", "crimetype", "count"])
 
@@ -381,7 +381,7 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export type counts as headered CSV and read the folder back typed."""
     result = K.count_by_type(base(spark, data_dir))
-    folder = _store(spark, "incidents").path("exports") + "/crimetype_csv"
+    folder = _store(spark, "incidents_exports").path("crimetype_csv")
     CSV.write_csv(result, folder)
     return CSV.read_exported_csv(spark, folder, result.schema)
 
