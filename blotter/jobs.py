@@ -280,8 +280,7 @@ def location_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wordcloud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both word clouds' term weights."""
-    b = base(spark, data_dir)
-    return R.wordcloud_report(K.count_by_type(b), K.count_by_location(b))
+    return R.wordcloud_report(base(spark, data_dir))
 
 
 # Slices ---------------------------------------------------------------------

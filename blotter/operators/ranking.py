@@ -60,11 +60,32 @@ def location_term_weights(location_counts: DataFrame, min_count: int = 1000, max
     return term_weights(location_counts, "location_description", max_terms, min_count)
 
 
-def wordcloud_report(type_counts: DataFrame, location_counts: DataFrame, min_count: int = 1000) -> DataFrame:
-    """Both word clouds' weights in one table, tagged by source."""
-    types = type_term_weights(type_counts).select(F.lit("crimetype").alias("source"), "*")
-    places = location_term_weights(location_counts, min_count).select(F.lit("location").alias("source"), "*")
-    return types.unionByName(places)
+def wordcloud_report(base: DataFrame, min_location_count: int = 1000, max_terms: int = 2000) -> DataFrame:
+    """Both word clouds' weights in one table, tagged by source, from one scan.
+
+    Each base row offers its crime type (source 'crimetype') and its kind of
+    place (source 'location'); one aggregation counts every (source, term).
+    Places need at least ``min_location_count`` incidents.  Each source keeps
+    its ``max_terms`` most frequent terms (ties by term) and weighs them by
+    its largest count; the ranking window holds one source's distinct
+    labels, a vocabulary, not incident rows.
+    """
+    offers = F.array(
+        F.struct(F.lit("crimetype").alias("source"), F.col("crimetype").alias("term")),
+        F.struct(F.lit("location").alias("source"), F.col("location_description").alias("term")),
+    )
+    counts = (
+        base.select(F.explode(offers).alias("o"))
+        .select("o.source", "o.term")
+        .where(F.col("term").isNotNull())
+        .groupBy("source", "term")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    eligible = counts.where((F.col("source") == "crimetype") | (F.col("count") >= min_location_count))
+    rank = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("count"), F.asc("term")))
+    kept = eligible.withColumn("rank", rank).where(F.col("rank") <= max_terms)
+    top = F.max("count").over(Window.partitionBy("source"))
+    return kept.select("source", "term", "count", (F.col("count") / top).cast("double").alias("weight"))
 
 
 def _top_sql(column: str, k: int = 15) -> str:
