@@ -117,3 +117,22 @@ def test_base_major_flag(spark, odd_dir):
     assert set(r[0] for r in flagged.select("major_crime").distinct().collect()) <= {0, 1, None}
     assert B.analysis_base(C.clean_incidents(incident_reports(flagged.sparkSession, odd_dir))).where(
         F.col("hour").isNull()).count() == 0
+
+
+def test_hot_key_deduplicates_exactly(spark, raw):
+    # A third of the rows share one made-up id, as a sentinel value in a dirty export might.
+    hot = raw.withColumn("id", F.when(F.rand(5) < 1 / 3, F.lit(0)).otherwise(F.col("id"))).cache()
+    valid = C.require_columns(hot)
+    cols = valid.columns
+    order = ["casenumber", "date1"] + [c for c in cols if c not in ("id", "casenumber", "date1")]
+    got = C.keep_lowest(valid, "id", order)
+
+    def sort_key(r):
+        return tuple((r[c] is None, 0 if r[c] is None else r[c]) for c in order)
+
+    best = {}
+    for r in valid.collect():
+        if r["id"] not in best or sort_key(r) < sort_key(best[r["id"]]):
+            best[r["id"]] = r
+    assert rows(got) == sorted((tuple(r) for r in best.values()), key=repr)
+    assert "partial_min" in got._jdf.queryExecution().executedPlan().toString()
