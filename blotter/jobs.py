@@ -207,6 +207,11 @@ def area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.area_totals(base(spark, data_dir))
 
 
+def area_totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrests and totals per area level, area and year."""
+    return O.area_totals_by_year(base(spark, data_dir))
+
+
 def area_arrest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrests and totals per ward, district and community area up to 40."""
     return O.area_arrest_report(base(spark, data_dir))
@@ -240,6 +245,12 @@ def classify_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.classify_severity(B.severity_input(base(spark, data_dir)))
 
 
+def severity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severe and moderate counts per reported type and year."""
+    b = base(spark, data_dir).where("major_crime = 1")
+    return S.severity_by_year(S.classify_severity(b))
+
+
 def severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per severity label for the five reported types."""
     return S.severity_counts(classify_severity(spark, data_dir))

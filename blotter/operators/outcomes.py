@@ -76,6 +76,24 @@ def area_totals(
     )
 
 
+def area_totals_by_year(base: DataFrame, levels: Sequence[str] = AREA_LEVELS) -> DataFrame:
+    """(level, area, year, arrests, total): area totals split by the year column.
+
+    The same single fan-out aggregation as :func:`area_totals`, keyed by year
+    too, for per-area trend charts.
+    """
+    pairs = F.array(
+        *[F.struct(F.lit(level).alias("level"), F.col(level).cast("int").alias("area")) for level in levels]
+    )
+    fanned = base.select("year", "arrest", F.explode(pairs).alias("p")).select("p.level", "p.area", "year", "arrest")
+    return (
+        fanned.where(F.col("area").isNotNull())
+        .groupBy("level", "area", "year")
+        .agg(F.count_if(F.col("arrest")).cast("long").alias("arrests"), F.count(F.lit(1)).alias("total"))
+        .orderBy("level", "area", "year")
+    )
+
+
 def area_arrest_report(base: DataFrame, max_communityarea: int = 40) -> DataFrame:
     """Ward, district and community-area (up to ``max_communityarea``) totals together."""
     return area_totals(base, AREA_LEVELS, {"communityarea": max_communityarea})
@@ -182,3 +200,8 @@ SELECT crimetype, year, count(*) AS incidents, count(*) FILTER (WHERE arrest) AS
 FROM ({MASTER_SQL}) AS master WHERE arrest IS NOT NULL AND year IS NOT NULL AND crimetype IS NOT NULL
 GROUP BY crimetype, year
 """
+AREA_TOTALS_BY_YEAR_SQL = " UNION ALL ".join(
+    f"""SELECT '{lv}' AS level, {lv} AS area, year, CAST(count(*) FILTER (WHERE arrest) AS BIGINT) AS arrests,
+  CAST(count(*) AS BIGINT) AS total FROM ({BASE_SQL}) AS base WHERE {lv} IS NOT NULL GROUP BY {lv}, year"""
+    for lv in AREA_LEVELS
+)

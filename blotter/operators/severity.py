@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.base import SEVERITY_INPUT_SQL
+from blotter.operators.base import BASE_SQL, SEVERITY_INPUT_SQL
 
 # Severity rules, first match wins: (crime type, description substrings, label).
 # An empty substring list matches any description.  Matching is a
@@ -84,6 +84,17 @@ def severity_pivot(counts: DataFrame, labels: Sequence[str] = SEVERITY_LABELS) -
     )
 
 
+def severity_by_year(classified: DataFrame, crimetypes: Sequence[str] = REPORTED_TYPES,
+                     labels: Sequence[str] = SEVERITY_LABELS) -> DataFrame:
+    """(crimetype, year, severe, moderate) for the reported types, 0 where a label is absent."""
+    return (
+        classified.where(F.col("crimetype").isin(list(crimetypes)))
+        .groupBy("crimetype", "year")
+        .agg(*[F.count_if(F.col("severity") == lab).cast("long").alias(lab) for lab in labels])
+        .orderBy("crimetype", "year")
+    )
+
+
 def description_breakdown(incidents: DataFrame, crimetype: str = "assault", n: int = 200) -> DataFrame:
     """The ``n`` most frequent descriptions of one crime type, ties by description."""
     return (
@@ -123,3 +134,9 @@ DESCRIPTION_BREAKDOWN_SQL = f"""
 SELECT description, count(*) AS occurrence FROM ({SEVERITY_INPUT_SQL}) AS s WHERE crimetype = 'assault'
 GROUP BY description ORDER BY occurrence DESC, description ASC NULLS LAST LIMIT 200
 """
+SEVERITY_BY_YEAR_SQL = f"""
+WITH c AS (SELECT s.*, b.year FROM ({CLASSIFY_SEVERITY_SQL}) AS s JOIN ({BASE_SQL}) AS b USING (id))
+SELECT crimetype, year, count(*) FILTER (WHERE severity = 'severe') AS severe,
+  count(*) FILTER (WHERE severity = 'moderate') AS moderate
+FROM c WHERE crimetype IN ({_TYPES}) GROUP BY crimetype, year
+"""
