@@ -167,6 +167,9 @@ def quarantine_rejected_rows(raw: DataFrame, required: Sequence[str] = REQUIRED_
     exactly one can win; the tag is the last sort field, so winners hold the
     same values as in :func:`clean_incidents`.  Rows are matched to the
     winners by tag, a unique key, so no group grows with repeated content.
+    The tag comes from the row's partition and position, which a re-read of
+    the same files (a retried task, another branch of the plan) reproduces;
+    pass a file scan or a checkpointed DataFrame, not a shuffled one.
     """
     raw = raw.select(*RAW_COLUMNS).withColumn("row_tag", F.monotonically_increasing_id())
     reason = F.lit(None).cast("string")
