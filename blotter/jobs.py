@@ -34,6 +34,7 @@ from blotter.plans import master as PM
 from blotter.plans import reports as RP
 from blotter.plans import summaries as PS
 from blotter.schema import MASTER_COLUMNS
+from blotter.session import cut_lineage
 from blotter.sources import csv as CSV
 from blotter.sources.store import MASTER_TABLE, IncidentStore
 from blotter.sources.tables import crime_codes, incident_reports, incident_updates
@@ -430,6 +431,15 @@ def monthly_series_by_type_district(spark: SparkSession, data_dir: str) -> DataF
     return FC.monthly_series(master(spark, data_dir), ["crimetype", "district"])
 
 
+def _series(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Monthly series checkpointed once: fit and horizon both read it.
+
+    A series table holds one row per series and month, so the checkpoint is
+    small whatever the incident count.
+    """
+    return cut_lineage(FC.monthly_series(master(spark, data_dir), list(keys)))
+
+
 def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-plus-season coefficients of the whole-master series."""
     return FC.forecast_fit(monthly_series(spark, data_dir))
@@ -437,18 +447,18 @@ def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """History dates plus 365 daily dates ahead."""
-    return FC.forecast_horizon(monthly_series(spark, data_dir))
+    return FC.forecast_horizon(_series(spark, data_dir))
 
 
 def forecast_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-year daily forecast with an 80% band."""
-    series = monthly_series(spark, data_dir)
+    series = _series(spark, data_dir)
     return FC.forecast_predict(FC.forecast_fit(series), FC.forecast_horizon(series))
 
 
 def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend and seasonal parts of the one-year forecast."""
-    series = monthly_series(spark, data_dir)
+    series = _series(spark, data_dir)
     return FC.forecast_components(FC.forecast_fit(series), FC.forecast_horizon(series))
 
 
@@ -464,7 +474,8 @@ def forecast_predict_changepoint(spark: SparkSession, data_dir: str) -> DataFram
 
 def forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crime type's series fitted and forecast twelve month ends ahead."""
-    return FC.forecast_by_type(master(spark, data_dir))
+    series = _series(spark, data_dir, ("crimetype",))
+    return FC.forecast_predict(FC.forecast_fit(series), FC.forecast_horizon(series, 12, "month"))
 
 
 # Update feed ----------------------------------------------------------------
