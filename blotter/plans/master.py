@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import clean_versions, quarantine_rejected_rows
 from blotter.operators.merge import merge_affected, rejected_feed
+from blotter.operators.quality import enforce_thresholds, validate_raw_export
 from blotter.plans.summaries import empty_partition, refresh_summaries
 from blotter.schema import MASTER_COLUMNS, VERSIONED_COLUMNS
 from blotter.session import cut_lineage
@@ -22,6 +25,8 @@ def build_master(
     drop_first: bool = False,
     truncate_first: bool = False,
     keep_rejects: bool = False,
+    limits: Mapping[str, float] | None = None,
+    fail_on_limits: bool = True,
 ) -> DataFrame:
     """Clean ``raw`` and store it as the master, partitioned by year.
 
@@ -30,8 +35,14 @@ def build_master(
     and restarts leave exactly one copy.  ``drop_first`` or
     ``truncate_first`` empty the table before the write.  ``keep_rejects``
     also stores every dropped raw row with its reason beside the master.
-    Returns the stored table read back by column name.
+    ``limits`` gates the load on the export checks (see
+    :func:`blotter.operators.quality.enforce_thresholds`): over a limit the
+    load fails before anything is written, or only warns when
+    ``fail_on_limits`` is false.  Returns the stored table read back by
+    column name.
     """
+    if limits:
+        enforce_thresholds(validate_raw_export(raw), limits, fail=fail_on_limits)
     store.create_namespace()
     if drop_first:
         store.drop(MASTER_TABLE)

@@ -155,3 +155,16 @@ def test_create_tables_is_typed_and_idempotent(spark, small_dir):
     PM.build_master(store, incident_reports(spark, small_dir))
     PS.create_tables(store)
     assert store.read("master").count() == C.clean_incidents(incident_reports(spark, small_dir)).count()
+
+
+def test_load_gated_by_export_checks(spark, odd_dir):
+    from blotter.operators.quality import ExportRejected
+
+    store = fresh_store(spark)
+    raw = incident_reports(spark, odd_dir)
+    with pytest.raises(ExportRejected):
+        PM.build_master(store, raw, limits={"null_id": 0, "exact_repeats": 0.5})
+    assert not store.exists("master")
+    PM.build_master(store, raw, limits={"null_id": 0}, fail_on_limits=False)
+    assert store.read("master").count() > 0
+    PM.build_master(store, raw, limits={"rows": 10**9, "missing_position": 0.5})
