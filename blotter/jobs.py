@@ -347,8 +347,14 @@ def hotspot_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct blocks per district and year."""
-    return X.approx_distinct_blocks(base(spark, data_dir))
+    """Estimated distinct blocks per district and year.
+
+    The estimate reads its three columns twice (sketch, then exact counts
+    for small groups), so they are checkpointed once instead of rebuilding
+    the master from the raw export for each read.
+    """
+    rows = base(spark, data_dir).select("district", "year", "block")
+    return X.approx_distinct_blocks(cut_lineage(rows))
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
