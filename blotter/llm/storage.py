@@ -1,0 +1,25 @@
+"""Intermediate tables in the shared folder that the session names for checkpoints."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from blotter.session import checkpoint_dir
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and return its scan.
+
+    Several later steps can then read it, each only its columns, and a lost
+    executor costs no more than the tasks it ran.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan ``<data_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
