@@ -60,7 +60,7 @@ class Discriminant(NamedTuple):
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Chance of class 1, strictly between 0 and 1 and rising with the contrast."""
-        z = self.slope * np.arcsinh(self.contrast(x)) + self.offset
+        z = np.clip(self.slope * np.arcsinh(self.contrast(x)) + self.offset, -36, 36)
         return 1 / (1 + np.exp(-z))
 
 
@@ -91,7 +91,7 @@ def fit_discriminant(x: np.ndarray, y: np.ndarray, pooled: float = 0.1, spherica
     design = np.column_stack([np.arcsinh(model.contrast(x)), np.ones(len(x))])
     weights = np.array([1.0, 0.0])
     for _ in range(30):  # Newton steps with a weak pull to the start, so that separable classes have a solution
-        p = 1 / (1 + np.exp(-design @ weights))
+        p = 1 / (1 + np.exp(-np.clip(design @ weights, -36, 36)))
         slope = design.T @ (p - y) + 0.1 * (weights - [1, 0])
         weights = weights - np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2), slope)
     return model._replace(slope=float(max(weights[0], 1e-3)), offset=float(weights[1]))
