@@ -31,6 +31,8 @@ from blotter.llm.words import SPACED, mix, shingle_hashes, slices, word_hashes
 
 #: Chance, for the cost estimate, that a shingle of one set is also in an unrelated set.
 SHARED_SHINGLE_RATE = 0.3
+#: 64-bit words of a set's parity sketch.
+PARITY_WORDS = 8
 #: Bits of the filter that picks the sets to verify; more only save time.
 FILTER_BITS = 26
 
@@ -143,13 +145,23 @@ def _index_rows(size: int, percent: int, sets: int):
     return run
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of a fixed number of hash values, whether the set has an odd number of shingles with it.
+
+    Two sets' sketches differ in no more bits than the sets in shingles.
+    """
+    bits = 64 * PARITY_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _wanted_sets(size: int, bits: int, wanted):
-    """Shingle arrays of the sets whose key passes the filter."""
+    """Shingles and parity sketches of the sets whose key passes the filter."""
     def run(batches):
         passes = wanted.value
         for whole in batches:
             for batch in slices(whole, "text"):
-                keys, sets = [], []
+                keys, sets, sketches = [], [], []
                 for shingles in _shingle_sets(batch, "text", size):
                     if len(shingles):
                         key = _set_key(shingles)
@@ -157,9 +169,10 @@ def _wanted_sets(size: int, bits: int, wanted):
                         if passes[bit >> 3] >> (bit & 7) & 1:
                             keys.append(key)
                             sets.append(shingles.view(np.int64))
+                            sketches.append(parity_sketch(shingles))
                 if keys:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
-                                                     names=["set_key", "shingles"])
+                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                                                     names=["set_key", "shingles", "parity"])
 
     return run
 
@@ -179,7 +192,7 @@ def _filter_of(keys: DataFrame, bits: int) -> bytes:
 def _sets_of(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     """Shingles of the sets named by ``keys``, one row each, computed anew from the texts."""
     wanted = docs.sparkSession.sparkContext.broadcast(_filter_of(keys, FILTER_BITS))
-    found = docs.select("text").mapInArrow(_wanted_sets(size, FILTER_BITS, wanted), "set_key long, shingles array<long>")
+    found = docs.select("text").mapInArrow(_wanted_sets(size, FILTER_BITS, wanted), "set_key long, shingles array<long>, parity array<long>")
     return store(found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]))
 
 
@@ -208,7 +221,8 @@ def link_similar_sets(docs: DataFrame, index: DataFrame, size: int, percent: int
     entry is its pivot.  Each set is first compared with one pivot, which
     settles groups of near copies by one comparison per member; then with
     the pivots of all its entries that it isn't connected to yet; and the
-    sets still apart from a pivot with all others of that entry.
+    sets still apart from a pivot with all others of that entry that aren't
+    connected to it and whose parity sketches don't rule similarity out.
     """
     rows = index.select("set_key", F.explode("entries").alias("entry"))
     pivots = (rows.groupBy("entry").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("last"))
@@ -224,10 +238,17 @@ def link_similar_sets(docs: DataFrame, index: DataFrame, size: int, percent: int
     links = links.unionByName(_similar(pairs.join(first, ["a", "b"], "left_anti"), sets, percent))
 
     now = _with_components(shared, links)
-    apart = now.filter("own != pivots").select("entry", F.col("set_key").alias("a"), F.col("own").alias("own_a"))
-    others = now.filter("set_key != pivot").select("entry", F.col("set_key").alias("b"), "own")
-    rest = apart.join(others, "entry").filter("own_a != own").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    apart = now.filter("own != pivots")
+    words = [F.col("parity")[k].alias(f"parity{k}") for k in range(PARITY_WORDS)]
+    sketches = sets.select("set_key", F.size("shingles").alias("size"), *words)
+    others = (now.filter("set_key != pivot").join(apart.select("entry").distinct(), "entry", "left_semi")
+              .select("entry", "set_key", "own", "pivots").join(sketches, "set_key"))
+    others = store(others)
+    x, y = others.filter("own != pivots").alias("x"), others.alias("y")
+    differing = sum((F.bit_count(F.col(f"x.parity{k}").bitwiseXOR(F.col(f"y.parity{k}"))) for k in range(PARITY_WORDS)), F.lit(0))
+    possible = differing * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
+    rest = (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.own") != F.col("y.own")) & possible)
+            .select(F.greatest("x.set_key", "y.set_key").alias("a"), F.least("x.set_key", "y.set_key").alias("b")).distinct())
     return links.unionByName(_similar(rest, sets, percent))
 
 
