@@ -205,13 +205,16 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return store(both.filter(F.col("common") * 100 >= union * percent).select("a", "b"))
 
 
-def _with_components(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the components so far of each row's set and of its entry's pivot."""
-    parts = connected_components(links)
+def _apart(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """Those rows whose set isn't connected to their entry's pivot, with both components so far."""
     for column, name in (("set_key", "own"), ("pivot", "pivots")):
         part = parts.select(F.col("node").alias(column), F.col("component").alias(name))
-        shared = shared.join(part, column, "left").withColumn(name, F.coalesce(name, column))
-    return store(shared)
+        rows = rows.join(part, column, "left").withColumn(name, F.coalesce(name, column))
+    return rows.filter("own != pivots")
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("set_key").alias("a"), F.col("pivot").alias("b")).distinct()
 
 
 def link_similar_sets(docs: DataFrame, index: DataFrame, size: int, percent: int) -> DataFrame:
@@ -220,9 +223,11 @@ def link_similar_sets(docs: DataFrame, index: DataFrame, size: int, percent: int
     ``index`` has ``set_key`` and ``entries``.  The least set of an index
     entry is its pivot.  Each set is first compared with one pivot, which
     settles groups of near copies by one comparison per member; then with
-    the pivots of all its entries that it isn't connected to yet; and the
-    sets still apart from a pivot with all others of that entry that aren't
-    connected to it and whose parity sketches don't rule similarity out.
+    the pivots of all its entries that it isn't connected to yet.  The sets
+    still apart from an entry's pivot get a second one among themselves.
+    What is apart after that is compared with all others of the entry that
+    aren't connected to it and whose parity sketches don't rule similarity
+    out.
     """
     rows = index.select("set_key", F.explode("entries").alias("entry"))
     pivots = (rows.groupBy("entry").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("last"))
@@ -233,18 +238,25 @@ def link_similar_sets(docs: DataFrame, index: DataFrame, size: int, percent: int
     first = shared.filter("set_key != pivot").groupBy(F.col("set_key").alias("a")).agg(F.min("pivot").alias("b"))
     links = _similar(first, sets, percent)
 
-    now = _with_components(shared, links)
-    pairs = now.filter("own != pivots").select(F.col("set_key").alias("a"), F.col("pivot").alias("b")).distinct()
-    links = links.unionByName(_similar(pairs.join(first, ["a", "b"], "left_anti"), sets, percent))
+    compared = _pairs(_apart(shared, connected_components(links))).join(first, ["a", "b"], "left_anti")
+    links = store(links.unionByName(_similar(compared, sets, percent)))
+
+    parts = connected_components(links)
+    apart = store(_apart(shared, parts).select("entry", "set_key"))
+    pivots = apart.groupBy("entry").agg(F.min("set_key").alias("pivot"))
+    compared = _pairs(_apart(apart.join(pivots, "entry"), parts))
+    links = store(links.unionByName(_similar(compared, sets, percent)))
 
-    now = _with_components(shared, links)
-    apart = now.filter("own != pivots")
+    parts = store(connected_components(links))
+    apart = _apart(shared, parts).select("entry", "set_key").withColumn("apart", F.lit(True))
     words = [F.col("parity")[k].alias(f"parity{k}") for k in range(PARITY_WORDS)]
     sketches = sets.select("set_key", F.size("shingles").alias("size"), *words)
-    others = (now.filter("set_key != pivot").join(apart.select("entry").distinct(), "entry", "left_semi")
-              .select("entry", "set_key", "own", "pivots").join(sketches, "set_key"))
-    others = store(others)
-    x, y = others.filter("own != pivots").alias("x"), others.alias("y")
+    apart = store(apart)
+    others = store(shared.filter("set_key != pivot").select("entry", "set_key").join(apart.select("entry").distinct(), "entry", "left_semi")
+                   .join(apart, ["entry", "set_key"], "left").join(sketches, "set_key")
+                   .join(parts.select(F.col("node").alias("set_key"), F.col("component").alias("own")), "set_key", "left")
+                   .withColumn("own", F.coalesce("own", "set_key")))
+    x, y = others.filter("apart").alias("x"), others.alias("y")
     differing = sum((F.bit_count(F.col(f"x.parity{k}").bitwiseXOR(F.col(f"y.parity{k}"))) for k in range(PARITY_WORDS)), F.lit(0))
     possible = differing * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
     rest = (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.own") != F.col("y.own")) & possible)
