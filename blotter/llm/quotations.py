@@ -37,15 +37,18 @@ def _lines(messages: DataFrame, keep, level) -> DataFrame:
 
 
 def _threads(replies: DataFrame) -> DataFrame:
-    """First message and depth of every reply, by doubling the length of links until all end at a first message."""
-    links = store(replies.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")))
-    while True:
+    """First message and depth of every reply, by doubling the length of links until all end at a first message.
+
+    Only the links that don't end there yet are joined again.
+    """
+    links = store(replies.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"), F.lit(True).alias("open")))
+    while not links.filter("open").isEmpty():
         above = links.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
-        longer = links.join(above, ["conv_id", "thread"], "left")
-        links = store(longer.select("conv_id", "turn", F.coalesce("higher", "thread").alias("thread"),
-                                    (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("moved")))
-        if links.filter("moved").isEmpty():
-            return links.drop("moved")
+        longer = links.filter("open").join(above, ["conv_id", "thread"], "left").select(
+            "conv_id", "turn", F.coalesce("higher", "thread").alias("thread"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("open"))
+        links = store(links.filter("not open").unionByName(longer))
+    return links.drop("open")
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
