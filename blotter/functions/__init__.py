@@ -1,11 +1,13 @@
 """Column expressions shared by the operators (built-in Spark functions only)."""
 
 from blotter.functions.text import label_form, trim_spaces
-from blotter.functions.timeparse import clock_hour, half_day, month_of, parse_report_time
+from blotter.functions.timeparse import clock_hour, elapsed_micros, half_day, hour_start, month_of, parse_report_time
 
 __all__ = [
     "clock_hour",
+    "elapsed_micros",
     "half_day",
+    "hour_start",
     "label_form",
     "month_of",
     "parse_report_time",

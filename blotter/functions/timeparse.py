@@ -38,3 +38,17 @@ def month_of(ts: Column | str) -> Column:
     """Calendar month 1-12."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.month(ts).cast("int")
+
+
+def elapsed_micros(start: Column, end: Column) -> Column:
+    """Microseconds from one wall-clock time to another, whatever the session time zone."""
+    gap = end - start
+    field = lambda name: F.extract(F.lit(name), gap)
+    seconds = (field("DAY") * 24 + field("HOUR")).cast("long") * 3600 + field("MINUTE") * 60
+    return seconds * 1_000_000 + (field("SECOND") * 1_000_000).cast("long")
+
+
+def hour_start(ts: str) -> Column:
+    """A wall-clock time cut to its hour, whatever the session time zone."""
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), zero, zero)

@@ -5,36 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions import label_form, parse_report_time
+from blotter.functions import elapsed_micros, label_form, parse_report_time
 
 
-def approx_distinct_blocks(base: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_blocks(base: DataFrame, log2_registers: int = 14) -> DataFrame:
     """(district, year, blocks_estimate): distinct blocks per district and year.
 
-    Every group is sketched with HyperLogLog++ (``rsd`` is its relative
-    standard deviation); sketches merge map-side, so memory per group is
-    fixed however many rows it holds.  In a group of a handful of blocks a
-    single hash collision is already several percent, so groups whose
-    estimate is below ``exact_below`` are counted exactly instead: only their
-    rows take part, and each holds fewer than ``exact_below`` distinct blocks.
-    Large groups keep the estimate, whose error at ``rsd`` 0.01 stays well
-    inside 5%.
+    Each group is one HyperLogLog sketch.  Sketches merge map-side, so memory
+    per group is fixed however many rows it holds.  Small groups are held
+    exactly; at 2**14 registers the relative error of large ones is about 1%.
     """
-    rows = base.where(F.col("district").isNotNull()).select("district", "year", "block")
-    sketched = rows.groupBy("district", "year").agg(
-        F.approx_count_distinct("block", rsd).alias("estimate")
-    )
-    small = sketched.where(F.col("estimate") < exact_below).select("district", "year")
-    exact = (
-        rows.join(small, ["district", "year"], "left_semi")
-        .groupBy("district", "year", "block")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("district", "year")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
+    sketch = F.hll_sketch_agg("block", F.lit(log2_registers))
     return (
-        sketched.join(exact, ["district", "year"], "left")
-        .select("district", "year", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("blocks_estimate"))
+        base.where(F.col("district").isNotNull())
+        .groupBy("district", "year")
+        .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("blocks_estimate"))
         .orderBy("district", "year")
     )
 
@@ -50,7 +35,7 @@ def approx_arrival_delay_quantiles(feed: DataFrame, accuracy: int = 10000) -> Da
     ts = parse_report_time("date1")
     delays = rows.select(
         label_form("crimetype").alias("crimetype"),
-        (F.timestamp_diff("MICROSECOND", ts, F.col("received_at")) / F.lit(3.6e9)).alias("delay_hours"),
+        (elapsed_micros(ts, F.col("received_at")) / F.lit(3.6e9)).alias("delay_hours"),
     ).where(F.col("delay_hours").isNotNull())
     q = F.percentile_approx("delay_hours", [0.5, 0.9, 0.99], accuracy)
     return (

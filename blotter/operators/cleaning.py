@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import clock_hour, half_day, label_form, month_of, parse_report_time, trim_spaces
@@ -54,16 +54,14 @@ def keep_lowest(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """One row per ``key`` value: the row lowest by ``order``, ascending, nulls last.
 
     ``order`` must name every column other than ``key``, so the winner is a
-    whole row and ties are exact copies.  The row is read back from the sort
-    key, so each column travels through the shuffle once.
+    whole row and ties are exact copies.  Spark keeps one row per key in each
+    task before the shuffle, so a key repeated on a third of all rows costs
+    one row per map task.
     """
-    rest = [c for c in df.columns if c != key]
-    if sorted(rest) != sorted(order):
+    if sorted(order) != sorted(c for c in df.columns if c != key):
         raise ValueError(f"order must list every column but {key!r}")
-    best = keep_first(df, key, ascending_nulls_last(order), carried=[])
-    position = {c: 2 * i + 1 for i, c in enumerate(order)}
-    return best.select(*[F.col(key) if c == key else F.col(f"best.sort_key.k{position[c]}").alias(c)
-                         for c in df.columns])
+    lowest = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return df.withColumn("row_rank", F.row_number().over(lowest)).where("row_rank = 1").select(*df.columns)
 
 
 def deduplicate(df: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from blotter.operators.cleaning import (
 from blotter.schema import FEED_COLUMNS, MASTER_COLUMNS, VERSIONED_COLUMNS
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_LONG_MAX = 9223372036854775807
+_LONGEST = "INTERVAL '106751991' DAY"
 
 # Why a feed row cannot be merged, first that applies.
 FEED_REJECT_REASONS = [("id", "null_id"), ("casenumber", "null_casenumber"),
@@ -29,8 +29,7 @@ FEED_REJECT_REASONS = [("id", "null_id"), ("casenumber", "null_casenumber"),
 
 def newest_first(ts: str) -> Column:
     """Sort-key part putting later times first and null (unreadable) times last."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col(ts))
-    return F.coalesce(-micros, F.lit(_LONG_MAX))
+    return F.coalesce(-(F.col(ts) - F.expr(_EPOCH)), F.expr(_LONGEST).cast("interval day to second"))
 
 
 def clean_feed(feed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:

@@ -11,20 +11,23 @@ Three jobs read the same stream of feed files:
 All three checkpoint their progress; each batch's writes replace what an
 earlier attempt of the same batch wrote, so a restart after a stop neither
 skips nor repeats a record.  Re-sent copies carry the same ``received_at``,
-so deduplication keyed on whole rows, with a watermark on ``received_at``,
-keeps its state bounded.
+so they meet within one delivery date: the last two jobs log each
+micro-batch by delivery date and compute the dates it touched anew from the
+log, however late a file comes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions import label_form, parse_report_time
+from blotter.functions import elapsed_micros, hour_start, label_form, parse_report_time
 from blotter.operators.merge import clean_feed, latest_versions, one_per_casenumber, rejected_feed
 from blotter.plans.master import write_years, year_in
 from blotter.plans.summaries import changed_years
-from blotter.schema import FEED_SCHEMA, VERSIONED_COLUMNS
+from blotter.schema import FEED_COLUMNS, FEED_SCHEMA, VERSIONED_COLUMNS
 from blotter.session import cut_lineage
 from blotter.sources.store import MASTER_TABLE, IncidentStore
 
@@ -99,36 +102,35 @@ def master_from_versions(store: IncidentStore) -> DataFrame:
     return one_per_casenumber(versions).select(*VERSIONED_COLUMNS)
 
 
-def event_time(ntz: str) -> F.Column:
-    """A zone-aware timestamp for a wall-clock column, read as UTC.
+def by_delivery_date(store: IncidentStore, feed_stream: DataFrame, checkpoint: str, name: str, rows_of: Callable) -> None:
+    """Keep table ``name`` equal to ``rows_of`` all distinct records delivered so far.
 
-    Watermarks need zone-aware time; reading the wall clock as UTC keeps the
-    mapping exact and monotone whatever the session time zone.
+    Each micro-batch is appended to a log, partitioned by delivery date and
+    batch.  Then only the dates in the batch are computed anew and replaced,
+    so a replayed batch leaves the same tables and no record is too late.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col(ntz))
-    return F.timestamp_micros(micros)
-
+    log = f"{name}_log"
 
-def distinct_records(feed_stream: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Feed rows with re-sent identical copies removed.
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*FEED_COLUMNS, F.to_date("received_at").alias("delivered"), F.lit(batch_id).cast("long").alias("batch_id"))
+        store.write(log, rows, partition_by=["delivered", "batch_id"], only_partitions_written=True)
+        dates = [r["delivered"] for r in rows.select("delivered").distinct().collect()]
+        records = store.read(log).where(F.col("delivered").isin(dates)).select(*FEED_COLUMNS)
+        result = rows_of(records)
+        delivered = F.to_date("window_start" if "window_start" in result.columns else "received_at")
+        store.write(name, result.withColumn("delivered", delivered), partition_by=["delivered"], only_partitions_written=True)
 
-    The watermark on the delivery time lets Spark forget rows older than
-    ``delay``; copies carry the original ``received_at``, so they still meet
-    the row they repeat.
-    """
-    timed = feed_stream.withColumn("event_time", event_time("received_at"))
-    return timed.withWatermark("event_time", delay).dropDuplicates()
+    _run(feed_stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def arrival_count_rows(feed_stream: DataFrame, delay: str = "7 days") -> DataFrame:
+def arrival_count_rows(feed: DataFrame) -> DataFrame:
     """Hourly (window_start, window_end, crimetype, records) over distinct records.
 
     Windows are whole wall-clock hours of ``received_at``.
     """
-    rows = distinct_records(feed_stream, delay)
-    start = F.date_trunc("hour", F.col("received_at")).cast("timestamp_ntz")
     return (
-        rows.groupBy(start.alias("window_start"), label_form("crimetype").alias("crimetype"))
+        feed.distinct()
+        .groupBy(hour_start("received_at").alias("window_start"), label_form("crimetype").alias("crimetype"))
         .agg(F.count(F.lit(1)).alias("records"))
         .select(
             "window_start",
@@ -139,27 +141,17 @@ def arrival_count_rows(feed_stream: DataFrame, delay: str = "7 days") -> DataFra
     )
 
 
-def arrival_counts(store: IncidentStore, feed_stream: DataFrame, checkpoint: str, delay: str = "7 days") -> DataFrame:
-    """Maintain the hourly arrival counts table as the feed streams in.
-
-    Each micro-batch writes the complete table of windows (hours times
-    types, small), replacing the previous one, so a replayed batch leaves
-    the same table.
-    """
-    counts = arrival_count_rows(feed_stream, delay)
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        store.write(ARRIVALS_TABLE, df)
-
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+def arrival_counts(store: IncidentStore, feed_stream: DataFrame, checkpoint: str) -> DataFrame:
+    """Maintain the hourly arrival counts table as the feed streams in."""
+    by_delivery_date(store, feed_stream, checkpoint, ARRIVALS_TABLE, arrival_count_rows)
     return store.read(ARRIVALS_TABLE, ["window_start", "window_end", "crimetype", "records"])
 
 
-def late_incident_rows(feed_stream: DataFrame, threshold_days: int = 30, delay: str = "7 days") -> DataFrame:
+def late_incident_rows(feed: DataFrame, threshold_days: int = 30) -> DataFrame:
     """Distinct records arriving more than ``threshold_days`` after occurring."""
-    rows = distinct_records(feed_stream, delay).where(F.col("id").isNotNull())
+    rows = feed.distinct().where(F.col("id").isNotNull())
     occurred = parse_report_time("date1")
-    micros = F.timestamp_diff("MICROSECOND", F.col("occurrence_date"), F.col("received_at"))
+    micros = elapsed_micros(F.col("occurrence_date"), F.col("received_at"))
     return (
         rows.select("id", "casenumber", occurred.alias("occurrence_date"), "received_at")
         .where(F.col("occurrence_date").isNotNull() & (micros > F.lit(threshold_days * 86_400_000_000)))
@@ -167,17 +159,9 @@ def late_incident_rows(feed_stream: DataFrame, threshold_days: int = 30, delay:
     )
 
 
-def late_incidents(
-    store: IncidentStore, feed_stream: DataFrame, checkpoint: str, threshold_days: int = 30, delay: str = "7 days"
-) -> DataFrame:
-    """Append late records to a table, one partition per micro-batch."""
-    late = late_incident_rows(feed_stream, threshold_days, delay)
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        store.write(LATE_TABLE, rows, partition_by=["batch_id"], only_partitions_written=True)
-
-    _run(late.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+def late_incidents(store: IncidentStore, feed_stream: DataFrame, checkpoint: str, threshold_days: int = 30) -> DataFrame:
+    """Maintain the table of records that arrive long after they occurred."""
+    by_delivery_date(store, feed_stream, checkpoint, LATE_TABLE, lambda feed: late_incident_rows(feed, threshold_days))
     return store.read(LATE_TABLE, ["id", "casenumber", "occurrence_date", "received_at", "delay_days"])
 
 

@@ -56,8 +56,8 @@ def test_changepoint_is_the_python_step(spark, small_dir):
 
 def test_deduplication_combines_before_the_shuffle(spark, small_dir):
     p = plan(jobs.deduplicate(spark, small_dir))
-    assert "partial_min" in p
-    assert "Window" not in p
+    first = p[p.rindex("Exchange hashpartitioning(id"):]
+    assert "WindowGroupLimit" in first and "Partial" in first
 
 
 def test_severity_rules_use_no_regular_expressions(spark, small_dir):

@@ -69,3 +69,15 @@ def test_late_incidents_survive_restart(spark, feed_setup):
     assert rows(got) == rows(expected)
     assert got.count() > 0
     assert got.where(F.col("delay_days") < 30).count() == 0
+
+
+def test_files_weeks_out_of_order_are_counted(spark, feed_setup):
+    feed, _, base_dir = feed_setup
+    store = IncidentStore.default(spark, f"s_{uuid.uuid4().hex[:8]}")
+    folder, checkpoint = (os.path.join(base_dir, uuid.uuid4().hex) for _ in range(2))
+    row = feed.where("received_at is not null").limit(1)
+    for day in ("2019-04-20", "2019-04-01"):  # made-up delivery times, the earlier one landing last
+        late = row.withColumn("received_at", F.to_timestamp_ntz(F.lit(day + " 05:00:00"))).withColumn("source_file", F.lit(day))
+        late.write.mode("append").partitionBy("source_file").parquet(folder)
+        got = S.arrival_counts(store, S.read_feed_stream(spark, folder), checkpoint)
+    assert got.agg(F.sum("records")).first()[0] == 2
