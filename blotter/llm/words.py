@@ -95,7 +95,7 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np
     return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), bounds, "left")
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 * CHUNK_BYTES):
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 * CHUNK_BYTES):
     """Cut a record batch into runs of rows whose texts have about max_bytes together."""
     _, bounds = utf8(batch.column(column))
     at = 0
