@@ -23,6 +23,7 @@ from blotter.operators import counts as K
 from blotter.operators import forecast as FC
 from blotter.operators import merge as MG
 from blotter.operators import model as ML
+from blotter.operators import offences as OF
 from blotter.operators import outcomes as O
 from blotter.operators import quality as Q
 from blotter.operators import ranking as R
@@ -331,6 +332,11 @@ def validate_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.validate_raw_export(incident_reports(spark, data_dir))
 
 
+def index_offence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly index and other offences by national class, codes repaired."""
+    return OF.index_offence_report(deduplicate(spark, data_dir), crime_codes(spark, data_dir))
+
+
 def unknown_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported offence codes and whether the dictionary knows them."""
     return Q.unknown_code_audit(incident_reports(spark, data_dir), crime_codes(spark, data_dir))
@@ -432,6 +438,11 @@ def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.monthly_series(master(spark, data_dir))
 
 
+def monthly_series_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts for every ward and every community area, gaps filled."""
+    return FC.monthly_series_by_area(master(spark, data_dir))
+
+
 def monthly_series_by_type_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts for every crime type and district pair, gaps filled."""
     return FC.monthly_series(master(spark, data_dir), ["crimetype", "district"])

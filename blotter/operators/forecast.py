@@ -77,6 +77,16 @@ def monthly_series(master: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def monthly_series_by_area(master: DataFrame) -> DataFrame:
+    """(level, area, ds, y): the monthly series of every ward and every community area.
+
+    Each incident counts once in each level whose area it names; both levels
+    share one scan and one aggregation.
+    """
+    levels = [F.struct(F.lit(level).alias("level"), F.col(level).alias("area")) for level in ("ward", "communityarea")]
+    return monthly_series(master.select("occurrence_date", F.inline(F.array(*levels))), ["level", "area"])
+
+
 def forecast_fit(series: DataFrame) -> DataFrame:
     """Fit a least-squares line plus a monthly season to every series.
 
@@ -415,6 +425,8 @@ SELECT {k}, ds, trend + seasonal AS yhat, trend + seasonal - {BAND_Z} * sigma AS
 # DuckDB statements of the series and the linear model.
 MONTHLY_SERIES_SQL = _series_sql()
 MONTHLY_SERIES_BY_TYPE_DISTRICT_SQL = _series_sql(["crimetype", "district"])
+MONTHLY_SERIES_BY_AREA_SQL = " UNION ALL ".join(
+    f"SELECT '{level}' AS level, {level} AS area, ds, y FROM ({_series_sql([level])})" for level in ("ward", "communityarea"))
 FORECAST_FIT_SQL = _fit_sql(MONTHLY_SERIES_SQL, ["series"])
 FORECAST_HORIZON_SQL = _horizon_sql(MONTHLY_SERIES_SQL, ["series"])
 FORECAST_PREDICT_SQL = _predict_sql(MONTHLY_SERIES_SQL, ["series"])

@@ -50,11 +50,11 @@ def build_summaries(store: IncidentStore, names: Iterable[str] | None = None, on
     The base is persisted once and feeds every table, instead of rescanning
     the master per table.  Each table replaces its earlier copy, so a rerun
     or a restart after a stop ends with every table complete and none
-    duplicated; ``only_missing`` skips tables that already exist.  Returns
+    duplicated; ``only_missing`` skips tables that already have rows.  Returns
     (table_name, rows) per table.
     """
     chosen = list(names) if names is not None else list(SUMMARIES)
-    todo = [n for n in chosen if not (only_missing and store.exists(n))]
+    todo = [n for n in chosen if not (only_missing and store.exists(n) and not store.read(n).isEmpty())]
     base = B.analysis_base(store.read(MASTER_TABLE, MASTER_COLUMNS))
     if todo:
         base = base.persist(StorageLevel.MEMORY_AND_DISK)
