@@ -13,7 +13,8 @@ the work is in :mod:`blotter.operators`, :mod:`blotter.plans` and
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import base as B
@@ -34,6 +35,7 @@ from blotter.operators import trends as Y
 from blotter.plans import master as PM
 from blotter.plans import reports as RP
 from blotter.plans import summaries as PS
+from blotter.plans.versions import add_feed, current_incidents, store_version_history
 from blotter.schema import MASTER_COLUMNS
 from blotter.session import cut_lineage
 from blotter.sources import csv as CSV
@@ -106,8 +108,8 @@ def underscore_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows that cleaning drops, with the reason."""
-    return C.quarantine_rejected_rows(incident_reports(spark, data_dir))
+    """Raw rows that cleaning drops, with the reason, stored beside the master."""
+    return PM.store_rejects(_store(spark, "incidents"), incident_reports(spark, data_dir))
 
 
 # Base and extracts ----------------------------------------------------------
@@ -328,8 +330,10 @@ def year_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data-quality counts of the raw export."""
-    return Q.validate_raw_export(incident_reports(spark, data_dir))
+    """Data-quality counts of the raw export; warns where they pass the usual limits."""
+    checks = cut_lineage(Q.validate_raw_export(incident_reports(spark, data_dir)))
+    Q.enforce_thresholds(checks, Q.USUAL_LIMITS, fail=False)
+    return checks
 
 
 def index_offence_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,14 +357,8 @@ def hotspot_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct blocks per district and year.
-
-    The estimate reads its three columns twice (sketch, then exact counts
-    for small groups), so they are checkpointed once instead of rebuilding
-    the master from the raw export for each read.
-    """
-    rows = base(spark, data_dir).select("district", "year", "block")
-    return X.approx_distinct_blocks(cut_lineage(rows))
+    """Estimated distinct blocks per district and year."""
+    return X.approx_distinct_blocks(base(spark, data_dir))
 
 
 def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,6 +385,15 @@ def build_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return PS.build_summaries(store)
 
 
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create all tables, fill the master, create again; each column with its type and the table's rows."""
+    store = IncidentStore.default(spark, f"incidents_created_{uuid.uuid4().hex[:12]}")
+    PS.create_tables(store)
+    PM.build_master(store, incident_reports(spark, data_dir))
+    PS.create_tables(store)
+    return store.columns().join(store.row_counts(), "table_name")
+
+
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored master, read by name after building it."""
     store = _store(spark, "incidents_read")
@@ -507,10 +514,18 @@ def upsert_incident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_arrest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents whose arrest outcome the update feed changed."""
-    raw = incident_reports(spark, data_dir)
-    before = C.clean_incidents(raw)
-    after = MG.upsert_incident_updates(C.clean_versions(raw), incident_updates(spark, data_dir))
-    return MG.restated_arrest_changes(before, after)
+    store = _store(spark, "incidents_restated")
+    before = PM.build_master(store, incident_reports(spark, data_dir))
+    add_feed(store, incident_updates(spark, data_dir))
+    return MG.restated_arrest_changes(before, current_incidents(store))
+
+
+def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each incident with the span in which it was valid, and read it back."""
+    store = _store(spark, "incidents_dated")
+    PM.build_master(store, incident_reports(spark, data_dir))
+    add_feed(store, incident_updates(spark, data_dir))
+    return store_version_history(store)
 
 
 def refresh_summaries_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -523,34 +538,26 @@ def refresh_summaries_after_merge(spark: SparkSession, data_dir: str) -> DataFra
 # Reports --------------------------------------------------------------------
 
 
-def _saved_report(spark: SparkSession, prefix: str, build, source: DataFrame) -> DataFrame:
-    """Build a report from ``source``, store all its tables, return the stored main table.
-
-    The source feeds every table of the report, so it is persisted while
-    they are written and released afterwards.
-    """
+def _saved_report(spark: SparkSession, prefix: str, report) -> DataFrame:
+    """Store all tables of a report and return the stored main table."""
     store = _store(spark, "incidents_reports")
-    source = source.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        RP.save_report(store, prefix, build(source))
-    finally:
-        source.unpersist()
+    RP.save_report(store, prefix, report)
     return store.read(f"{prefix}_table")
 
 
 def severity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity counts side by side; breakdown and counts stored beside it."""
-    return _saved_report(spark, "severity", RP.severity_report, base(spark, data_dir))
+    return _saved_report(spark, "severity", RP.severity_report(base(spark, data_dir)))
 
 
 def arrest_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrest shares per year; overall share and yearly rate stored beside it."""
-    return _saved_report(spark, "arrest_history", RP.arrest_history_report, master(spark, data_dir))
+    return _saved_report(spark, "arrest_history", RP.arrest_history_report(master(spark, data_dir)))
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-year forecast with band, trend, season and actuals; top lists stored beside it."""
-    return _saved_report(spark, "forecast", RP.forecast_report, master(spark, data_dir))
+    return _saved_report(spark, "forecast", RP.forecast_report(master(spark, data_dir)))
 
 
 # Models ---------------------------------------------------------------------

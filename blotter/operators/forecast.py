@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.functions import incident_count
 from blotter.operators.cleaning import MASTER_SQL
 
 # z-value of a central 80% band of a normal distribution.
@@ -41,7 +42,7 @@ def series_keys(series: DataFrame) -> list[str]:
     return [c for c in series.columns if c not in ("ds", "y")]
 
 
-def monthly_series(master: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def monthly_series(master: DataFrame, keys: Sequence[str] = (), counted: str | None = None) -> DataFrame:
     """Incident counts per calendar month, empty months filled with 0.
 
     One series per combination of ``keys`` (rows with a null key or time are
@@ -52,6 +53,7 @@ def monthly_series(master: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Months are counted with a partial aggregation, then each series gathers
     its (month, count) pairs, which are at most one per calendar month, and
     lays them over a generated run of months.  Two shuffles, no join.
+    ``counted`` names a column holding how many incidents each row stands for.
     """
     keys = list(keys)
     rows = master.where(F.col("occurrence_date").isNotNull())
@@ -61,7 +63,7 @@ def monthly_series(master: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         rows = rows.withColumn("series", F.lit(SERIES_VALUE))
         keys = ["series"]
     month = F.trunc(F.to_date("occurrence_date"), "month")
-    counts = rows.groupBy(*keys, month.alias("month")).agg(F.count(F.lit(1)).alias("y"))
+    counts = rows.groupBy(*keys, month.alias("month")).agg(incident_count(counted).alias("y"))
     per_series = counts.groupBy(*keys).agg(
         F.min("month").alias("lo"),
         F.max("month").alias("hi"),

@@ -4,34 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import (
     DEDUPLICATE_SQL,
     MASTER_SQL,
     REQUIRED_COLUMNS,
-    ascending_nulls_last,
-    keep_first,
     keep_lowest,
     require_columns,
     with_update_time,
 )
 from blotter.schema import FEED_COLUMNS, MASTER_COLUMNS, VERSIONED_COLUMNS
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_LONGEST = "INTERVAL '106751991' DAY"
+VERSION_COLUMNS = VERSIONED_COLUMNS + ["received_at", "from_feed"]
 
 # Why a feed row cannot be merged, first that applies.
 FEED_REJECT_REASONS = [("id", "null_id"), ("casenumber", "null_casenumber"),
                        ("location_description", "null_location_description")]
 
 
-def newest_first(ts: str) -> Column:
-    """Sort-key part putting later times first and null (unreadable) times last."""
-    return F.coalesce(-(F.col(ts) - F.expr(_EPOCH)), F.expr(_LONGEST).cast("interval day to second"))
-
-
 def clean_feed(feed: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Feed rows that pass the null checks, cleaned like the master.
 
@@ -49,33 +41,25 @@ def rejected_feed(feed: DataFrame) -> DataFrame:
     return feed.select(*FEED_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def latest_versions(master_versions: DataFrame, feed_versions: DataFrame) -> DataFrame:
-    """One row per id: its newest version among master and feed rows.
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """One row per id: its newest version.
 
-    Newest ``updatedon`` wins (an unreadable one counts as oldest); ties go
-    to a feed row over a master row, then to the later ``received_at``, then
-    to the lowest remaining columns, nulls last.  Identical re-sent rows tie
-    exactly.  Picking the newest is associative and commutative, so feeding
-    rows in batches, in any order, or twice gives the same versions.
-    Columns: versioned master columns plus ``received_at`` (null for rows
-    that never came from the feed) and ``from_feed`` (1 for a feed row), so
-    stored versions can take part in later merges with the same rules.
+    ``versions`` has the versioned master columns, ``received_at`` and
+    ``from_feed`` (1 for a feed row).  Newest ``updatedon`` wins (an
+    unreadable one counts as oldest); ties go to a feed row over a master
+    row, then to the later ``received_at``, then to the lowest remaining
+    columns, nulls last.  The result does not depend on the order in which
+    versions arrived or on repeats.  Spark keeps one row per id in each task
+    before the shuffle, so an id with very many versions stays cheap.
     """
-    def tagged(df: DataFrame, feed_default: int) -> DataFrame:
-        received = F.col("received_at") if "received_at" in df.columns else F.lit(None).cast("timestamp_ntz")
-        from_feed = F.col("from_feed") if "from_feed" in df.columns else F.lit(feed_default)
-        return df.select(*VERSIONED_COLUMNS, received.alias("received_at"), from_feed.alias("from_feed"))
-
-    candidates = tagged(master_versions, 0).unionByName(tagged(feed_versions, 1))
-    rest = [c for c in MASTER_COLUMNS if c != "id"]
-    sort_key = [newest_first("updatedon"), -F.col("from_feed"), newest_first("received_at")]
-    sort_key += ascending_nulls_last(rest)
-    carried = ["updatedon", "received_at", "from_feed"]
-    best = keep_first(candidates, "id", sort_key, carried)
-    position = {c: 3 + 2 * i + 1 for i, c in enumerate(rest)}
-    cols = {c: F.col(f"best.sort_key.k{position[c]}") for c in rest}
-    cols.update({c: F.col(f"best.{c}") for c in carried})
-    return best.select("id", *[cols[c].alias(c) for c in candidates.columns if c != "id"])
+    newest = Window.partitionBy("id").orderBy(*_newest_version())
+    ranked = versions.withColumn("version_rank", F.row_number().over(newest))
+    return ranked.where("version_rank = 1").select(*versions.columns)
+
+
+def _newest_version() -> list[Column]:
+    rest = [F.col(c).asc_nulls_last() for c in MASTER_COLUMNS if c != "id"]
+    return [F.desc_nulls_last("updatedon"), F.desc("from_feed"), F.desc_nulls_last("received_at"), *rest]
 
 
 def one_per_casenumber(versions: DataFrame) -> DataFrame:
@@ -85,46 +69,40 @@ def one_per_casenumber(versions: DataFrame) -> DataFrame:
     return keep_lowest(versions, "casenumber", order)
 
 
-def split_affected(master_versions: DataFrame, feed_versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(affected, untouched) master rows for a merge with ``feed_versions``.
-
-    A master row can change only if the feed carries its id or its case
-    number.  Every other row keeps its version, and no merged row can end up
-    with its case number (merged rows take feed case numbers or keep their
-    own, which are unique in the master), so merging the affected rows alone
-    and adding the untouched ones back is exact.  The feed's keys are joined
-    to the master, so a merge costs in proportion to the feed, not the
-    master.
-    """
-    ids = feed_versions.select("id").distinct().withColumn("by_id", F.lit(True))
-    cases = feed_versions.select("casenumber").distinct().withColumn("by_case", F.lit(True))
-    flagged = master_versions.join(ids, "id", "left").join(cases, "casenumber", "left")
-    hit = F.coalesce(F.col("by_id"), F.lit(False)) | F.coalesce(F.col("by_case"), F.lit(False))
-    cols = master_versions.columns
-    return flagged.where(hit).select(*cols), flagged.where(~hit).select(*cols)
+def candidate_versions(master_versions: DataFrame, feed: DataFrame) -> DataFrame:
+    """Master rows and cleaned feed rows together, as :func:`latest_versions` takes them."""
+    stored = master_versions.select(*VERSIONED_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("received_at"),
+                                    F.lit(0).alias("from_feed"))
+    return stored.unionByName(clean_feed(feed).withColumn("from_feed", F.lit(1)))
 
 
-def merge_affected(master_versions: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(merged, untouched, replaced): the merge result split by what it touched.
+def upsert_incident_updates(master_versions: DataFrame, feed: DataFrame) -> DataFrame:
+    """The master after merging the feed: one row per id, latest version.
 
-    ``merged`` holds the new versions of every affected incident (and new
-    incidents), ``untouched`` the master rows the feed cannot change, and
-    ``replaced`` the affected master rows as they were before.
+    Columns: the master's plus ``updatedon``.
     """
-    rows = clean_feed(feed)
-    affected, untouched = split_affected(master_versions.select(*VERSIONED_COLUMNS), rows)
-    versions = latest_versions(affected, rows)
-    merged = one_per_casenumber(versions.drop("received_at", "from_feed")).select(*VERSIONED_COLUMNS)
-    return merged, untouched, affected
+    latest = latest_versions(candidate_versions(master_versions, feed))
+    return one_per_casenumber(latest.select(*VERSIONED_COLUMNS))
 
 
-def upsert_incident_updates(master_versions: DataFrame, feed: DataFrame) -> DataFrame:
-    """The master after merging the feed: one row per id, latest version.
+def incident_version_history(versions: DataFrame) -> DataFrame:
+    """Every version of each incident with the span in which it was valid.
 
-    Columns: the master's plus ``updatedon``.
+    Takes versions as :func:`latest_versions` does; repeats change nothing.
+    The master's columns plus ``valid_from`` (the version's update time, null
+    if unreadable), ``valid_to`` (the next version's, null for the newest)
+    and ``is_current``.  Of versions of one id with the same update time only
+    the one that a merge would choose stays.  Case numbers may repeat.
     """
-    merged, untouched, _ = merge_affected(master_versions, feed)
-    return untouched.unionByName(merged)
+    same_moment = Window.partitionBy("id", "updatedon").orderBy(*_newest_version()[1:])
+    chosen = versions.withColumn("version_rank", F.row_number().over(same_moment))
+    later = Window.partitionBy("id").orderBy(F.asc_nulls_first("updatedon"))
+    return chosen.where("version_rank = 1").select(
+        *MASTER_COLUMNS,
+        F.col("updatedon").alias("valid_from"),
+        F.lead("updatedon").over(later).alias("valid_to"),
+        F.lead(F.lit(True)).over(later).isNull().alias("is_current"),
+    )
 
 
 def restated_arrest_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -178,6 +156,18 @@ by_case AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION B
     AS rn FROM by_id) WHERE rn = 1)
 SELECT {", ".join(VERSIONED_COLUMNS)} FROM by_case
 """
+INCIDENT_VERSION_HISTORY_SQL = f"""
+WITH mv AS ({_normalised_sql(DEDUPLICATE_SQL)}),
+fv AS ({_normalised_sql("SELECT * FROM incident_updates WHERE id IS NOT NULL AND casenumber IS NOT NULL "
+                        "AND location_description IS NOT NULL", ", received_at")}),
+cand AS (SELECT *, CAST(NULL AS TIMESTAMP) AS received_at, 0 AS from_feed FROM mv
+         UNION ALL SELECT *, 1 AS from_feed FROM fv),
+chosen AS (SELECT *, row_number() OVER (PARTITION BY id, updatedon ORDER BY from_feed DESC,
+    received_at DESC NULLS LAST, {", ".join(f"{c} NULLS LAST" for c in _REST)}) AS rn FROM cand)
+SELECT {", ".join(MASTER_COLUMNS)}, updatedon AS valid_from,
+  lead(updatedon) OVER later AS valid_to, lead(1) OVER later IS NULL AS is_current
+FROM chosen WHERE rn = 1 WINDOW later AS (PARTITION BY id ORDER BY updatedon NULLS FIRST)
+"""
 RESTATED_ARREST_CHANGES_SQL = f"""
 SELECT b.id, b.arrest AS arrest_before, a.arrest AS arrest_after, a.updatedon
 FROM ({MASTER_SQL}) AS b JOIN ({UPSERT_INCIDENT_UPDATES_SQL}) AS a ON a.id = b.id

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,20 +30,18 @@ def fit_arrest_model(
     numeric: Sequence[str] = NUMERIC,
     reg_param: float = 0.001,
     max_iter: int = 50,
+    width: int = 2**16,
 ) -> PipelineModel:
-    """Fit indexers, one-hot encoders and a logistic regression on ``train``.
+    """Fit a logistic regression on the hashed inputs of ``train``.
 
-    Rows need a non-null ``arrest``.  Levels unseen in training score as an
-    extra level.  Fitting runs as distributed aggregations (level counts,
-    then L-BFGS gradient sums), so it scales with the rows.
+    Rows need a non-null ``arrest``.  Each level of a categorical input is
+    hashed to one of ``width`` features, so the model's size is fixed however
+    many free-text descriptions the data holds, and levels unseen in training
+    need no special case.  Fitting sums gradients in the tasks.
     """
     levels = [f"{c}_level" for c in categorical]
     stages = [
-        StringIndexer(inputCols=levels, outputCols=[f"{c}_ix" for c in levels], handleInvalid="keep"),
-        OneHotEncoder(inputCols=[f"{c}_ix" for c in levels], outputCols=[f"{c}_vec" for c in levels],
-                      handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_vec" for c in levels] + list(numeric), outputCol="features",
-                        handleInvalid="keep"),
+        FeatureHasher(inputCols=levels + list(numeric), outputCol="features", numFeatures=width),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
                            standardization=True),
     ]

@@ -114,37 +114,38 @@ def _share_rows(grouped: DataFrame, keys: Sequence[str], count_name: str) -> Dat
     )
 
 
-def _outcome_counts() -> list:
+def _outcome_counts(counted: str | None) -> list:
+    each = F.col(counted) if counted else F.lit(1)
     return [
-        F.count_if(F.col("arrest")).cast("long").alias("arrests"),
-        F.count_if(~F.col("arrest")).cast("long").alias("others"),
+        F.coalesce(F.sum(F.when(outcome, each)), F.lit(0)).cast("long").alias(name)
+        for outcome, name in ((F.col("arrest"), "arrests"), (~F.col("arrest"), "others"))
     ]
 
 
-def arrest_share(master: DataFrame) -> DataFrame:
+def arrest_share(master: DataFrame, counted: str | None = None) -> DataFrame:
     """(arrest, count, percentage) over rows with a known outcome; sums to 100.
 
     One global aggregate: no shuffle of rows, only of per-task partial sums.
+    Here and below ``counted`` names a column holding how many incidents each
+    row stands for.
     """
-    grouped = master.where(F.col("arrest").isNotNull()).agg(*_outcome_counts())
+    grouped = master.where(F.col("arrest").isNotNull()).agg(*_outcome_counts(counted))
     return _share_rows(grouped, [], "count")
 
 
-def arrest_share_by_year(master: DataFrame) -> DataFrame:
+def arrest_share_by_year(master: DataFrame, counted: str | None = None) -> DataFrame:
     """(year, arrest, counts, percentage); each year's percentages sum to 100."""
     known = master.where(F.col("arrest").isNotNull() & F.col("year").isNotNull())
-    grouped = known.groupBy("year").agg(*_outcome_counts())
+    grouped = known.groupBy("year").agg(*_outcome_counts(counted))
     return _share_rows(grouped, ["year"], "counts").orderBy("year", "arrest")
 
 
-def arrest_rate_by_year(master: DataFrame) -> DataFrame:
+def arrest_rate_by_year(master: DataFrame, counted: str | None = None) -> DataFrame:
     """(year, percentage): percentage of a year's known outcomes that are arrests."""
     known = master.where(F.col("arrest").isNotNull() & F.col("year").isNotNull())
-    return (
-        known.groupBy("year")
-        .agg((F.lit(100) * F.count_if(F.col("arrest")) / F.count(F.lit(1))).alias("percentage"))
-        .orderBy("year")
-    )
+    grouped = known.groupBy("year").agg(*_outcome_counts(counted))
+    share = F.lit(100) * F.col("arrests") / (F.col("arrests") + F.col("others"))
+    return grouped.select("year", share.alias("percentage")).orderBy("year")
 
 
 def arrest_rate_by_type_year(master: DataFrame) -> DataFrame:

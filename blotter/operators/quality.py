@@ -27,6 +27,19 @@ EXPORT_CHECKS = [
     "missing_position",
 ]
 
+# Largest shares of all rows that a sound export shows; more deserves a look.
+USUAL_LIMITS = {
+    "exact_repeats": 0.02,
+    "repeated_id": 0.02,
+    "repeated_casenumber": 0.02,
+    "null_id": 0.005,
+    "null_casenumber": 0.005,
+    "null_location_description": 0.01,
+    "unreadable_date1": 0.01,
+    "year_mismatch": 0.005,
+    "missing_position": 0.05,
+}
+
 
 class ExportRejected(ValueError):
     """A raw export failed a configured quality threshold."""
@@ -92,9 +105,13 @@ def enforce_thresholds(
     """Compare check counts with limits and fail or warn the load.
 
     ``limits`` maps a check to the largest allowed share of all rows (a
-    float below 1) or count (1 or more).  The ten-row check table is small
-    by construction, so it is collected.  Returns the counts.
+    float below 1) or count (1 or more); an unknown check is an error.  The
+    ten-row check table is small by construction, so it is collected.
+    Returns the counts.
     """
+    unknown = set(limits) - set(EXPORT_CHECKS)
+    if unknown:
+        raise ValueError(f"unknown checks: {sorted(unknown)}")
     counts = {r["check"]: int(r["rows"]) for r in checks.collect()}
     total = max(counts.get("rows", 0), 1)
     broken = []

@@ -5,33 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions import incident_count
 from blotter.operators.cleaning import MASTER_SQL
 from blotter.operators.counts import COUNT_BY_LOCATION_SQL, COUNT_BY_TYPE_SQL
 
 
-def top_k(df: DataFrame, column: str, k: int = 15) -> DataFrame:
+def top_k(df: DataFrame, column: str, k: int = 15, counted: str | None = None) -> DataFrame:
     """The ``k`` most frequent non-null values of ``column``, ties by value.
 
+    ``counted`` names a column holding how many incidents each row stands for.
+
     ``orderBy(...).limit(k)`` plans as a per-task top-k followed by a merge of
     at most k rows per task, never a global sort.
     """
     return (
         df.where(F.col(column).isNotNull())
         .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(incident_count(counted).alias("count"))
         .orderBy(F.desc("count"), F.asc(column))
         .limit(k)
     )
 
 
-def top_types(master: DataFrame, k: int = 15) -> DataFrame:
+def top_types(master: DataFrame, k: int = 15, counted: str | None = None) -> DataFrame:
     """The ``k`` most frequent crime types over the whole master."""
-    return top_k(master, "crimetype", k)
+    return top_k(master, "crimetype", k, counted)
 
 
-def top_locations(master: DataFrame, k: int = 15) -> DataFrame:
+def top_locations(master: DataFrame, k: int = 15, counted: str | None = None) -> DataFrame:
     """The ``k`` most frequent kinds of place over the whole master."""
-    return top_k(master, "location_description", k)
+    return top_k(master, "location_description", k, counted)
 
 
 def term_weights(counts: DataFrame, label: str, max_terms: int = 2000, min_count: int | None = None) -> DataFrame:

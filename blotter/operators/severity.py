@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions import incident_count
 from blotter.operators.base import BASE_SQL, SEVERITY_INPUT_SQL
 
 # Severity rules, first match wins: (crime type, description substrings, label).
@@ -54,12 +55,16 @@ def classify_severity(
     return incidents.withColumn("severity", label)
 
 
-def severity_counts(classified: DataFrame, crimetypes: Sequence[str] = REPORTED_TYPES) -> DataFrame:
-    """(crimetype, severity, occurrence) for the reported crime types."""
+def severity_counts(classified: DataFrame, crimetypes: Sequence[str] = REPORTED_TYPES,
+                    counted: str | None = None) -> DataFrame:
+    """(crimetype, severity, occurrence) for the reported crime types.
+
+    ``counted`` names a column holding how many incidents each row stands for.
+    """
     return (
         classified.where(F.col("crimetype").isin(list(crimetypes)))
         .groupBy("crimetype", "severity")
-        .agg(F.count(F.lit(1)).alias("occurrence"))
+        .agg(incident_count(counted).alias("occurrence"))
         .orderBy("crimetype", "severity")
     )
 
@@ -95,12 +100,16 @@ def severity_by_year(classified: DataFrame, crimetypes: Sequence[str] = REPORTED
     )
 
 
-def description_breakdown(incidents: DataFrame, crimetype: str = "assault", n: int = 200) -> DataFrame:
-    """The ``n`` most frequent descriptions of one crime type, ties by description."""
+def description_breakdown(incidents: DataFrame, crimetype: str = "assault", n: int = 200,
+                          counted: str | None = None) -> DataFrame:
+    """The ``n`` most frequent descriptions of one crime type, ties by description.
+
+    ``counted`` names a column holding how many incidents each row stands for.
+    """
     return (
         incidents.where(F.col("crimetype") == crimetype)
         .groupBy("description")
-        .agg(F.count(F.lit(1)).alias("occurrence"))
+        .agg(incident_count(counted).alias("occurrence"))
         .orderBy(F.desc("occurrence"), F.asc_nulls_last("description"))
         .limit(n)
     )

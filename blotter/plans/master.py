@@ -5,18 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import clean_versions, quarantine_rejected_rows
-from blotter.operators.merge import merge_affected, rejected_feed
 from blotter.operators.quality import enforce_thresholds, validate_raw_export
-from blotter.plans.summaries import empty_partition, refresh_summaries
-from blotter.schema import MASTER_COLUMNS, VERSIONED_COLUMNS
-from blotter.session import cut_lineage
+from blotter.plans.summaries import refresh_summaries
+from blotter.plans.versions import VERSIONS_TABLE, add_feed, current_incidents, start_versions
+from blotter.schema import MASTER_COLUMNS
 from blotter.sources.store import MASTER_TABLE, IncidentStore
 
 QUARANTINE_TABLE = "master_rejects"
-FEED_REJECTS_TABLE = "feed_rejects"
 
 
 def build_master(
@@ -30,11 +27,11 @@ def build_master(
 ) -> DataFrame:
     """Clean ``raw`` and store it as the master, partitioned by year.
 
-    The stored table also keeps each row's parsed update time, which later
-    merges compare.  The whole table is replaced in one overwrite, so reruns
+    The cleaned rows are stored once with their update times, as the versions
+    that later merges compare, and the master is copied from them.  Reruns
     and restarts leave exactly one copy.  ``drop_first`` or
     ``truncate_first`` empty the table before the write.  ``keep_rejects``
-    also stores every dropped raw row with its reason beside the master.
+    also stores every dropped raw row with its reason.
     ``limits`` gates the load on the export checks (see
     :func:`blotter.operators.quality.enforce_thresholds`): over a limit the
     load fails before anything is written, or only warns when
@@ -48,53 +45,39 @@ def build_master(
         store.drop(MASTER_TABLE)
     elif truncate_first and store.exists(MASTER_TABLE):
         store.truncate(MASTER_TABLE)
-    store.write(MASTER_TABLE, clean_versions(raw), partition_by=["year"])
+    start_versions(store, clean_versions(raw))
+    store.write(MASTER_TABLE, store.history.read(VERSIONS_TABLE, MASTER_COLUMNS), partition_by=["year"])
     if keep_rejects:
-        store.write(QUARANTINE_TABLE, quarantine_rejected_rows(raw))
+        store_rejects(store, raw)
     return store.read(MASTER_TABLE, MASTER_COLUMNS)
 
 
-def write_years(store: IncidentStore, name: str, rows: DataFrame, years: list) -> None:
-    """Replace the given year partitions of a table with ``rows`` of those years.
+def store_rejects(store: IncidentStore, raw: DataFrame) -> DataFrame:
+    """Store every raw row that cleaning drops, with the reason; returns the stored rows."""
+    rejects = quarantine_rejected_rows(raw)
+    store.history.write(QUARANTINE_TABLE, rejects)
+    return store.history.read(QUARANTINE_TABLE, rejects.columns)
 
-    Years left without rows are emptied; other years are not touched.
+
+def publish_master(store: IncidentStore) -> None:
+    """Bring the stored master up to date with all stored versions.
+
+    The new rows are complete before old ones go, year by year.  The master
+    itself is never read for it, so after a stop it only takes another run.
     """
-    known = [y for y in years if y is not None]
-    part = rows.where(year_in(years))
-    store.write(name, part, partition_by=["year"], only_partitions_written=True)
-    present = {r["year"] for r in part.select("year").distinct().collect()}
-    for y in sorted(set(known) - present):
-        empty_partition(store, name, "year", y)
+    store.replace_partitions(MASTER_TABLE, current_incidents(store).select(*MASTER_COLUMNS), "year")
 
 
-def merge_updates(store: IncidentStore, feed: DataFrame, refresh: bool = False) -> DataFrame:
+def merge_updates(store: IncidentStore, feed: DataFrame, refresh: bool = False, load: str | None = None) -> DataFrame:
     """Merge an update feed into the stored master by id.
 
-    Feed rows failing the null checks go to a quarantine table.  Only the
-    master rows sharing an id or case number with the feed are re-decided;
-    the year partitions holding such a row before or after the merge are
-    rewritten and no others.  The new rows of those years are checkpointed
-    first, so the write does not read the table it replaces.  Applying the
-    same feed again changes nothing.  With ``refresh``, the summary tables
-    are brought up to date for the same years.  Returns the master with
-    ``updatedon``.
+    Feed rows failing the null checks go to a table of rejects.  Applying the
+    same feed again changes nothing; naming the ``load`` also keeps its rows
+    from being stored twice.  With ``refresh``, the summary tables are brought
+    up to date too.  Returns the master with ``updatedon``.
     """
-    current = store.read(MASTER_TABLE, VERSIONED_COLUMNS)
-    merged, untouched, replaced = merge_affected(current, feed)
-    merged = cut_lineage(merged)
-    touched = replaced.select("year").union(merged.select("year")).distinct()
-    years = sorted((r["year"] for r in touched.collect()), key=lambda y: (y is None, y or 0))
-    store.write(FEED_REJECTS_TABLE, rejected_feed(feed))
-    if years:
-        rows = cut_lineage(untouched.where(year_in(years)).unionByName(merged.where(year_in(years))))
-        write_years(store, MASTER_TABLE, rows, years)
+    add_feed(store, feed, load)
+    publish_master(store)
     if refresh:
-        refresh_summaries(store, years)
-    return store.read(MASTER_TABLE, VERSIONED_COLUMNS)
-
-
-def year_in(years: list) -> F.Column:
-    """Rows whose year is one of ``years`` (a None entry matches a null year)."""
-    known = [y for y in years if y is not None]
-    cond = F.col("year").isin(known)
-    return cond | F.col("year").isNull() if any(y is None for y in years) else cond
+        refresh_summaries(store)
+    return current_incidents(store)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from blotter.operators import base as B
 from blotter.operators import counts as K
-from blotter.schema import MASTER_COLUMNS
+from blotter.plans.versions import mark_summarised, stored_loads, years_to_refresh
+from blotter.schema import MASTER_COLUMNS, MASTER_SCHEMA
 from blotter.sources.store import MASTER_TABLE, IncidentStore
 
 
@@ -47,91 +46,45 @@ SUMMARIES: dict[str, Summary] = {
 def build_summaries(store: IncidentStore, names: Iterable[str] | None = None, only_missing: bool = False) -> DataFrame:
     """Derive and store the summary tables from the stored master.
 
-    The base is persisted once and feeds every table, instead of rescanning
-    the master per table.  Each table replaces its earlier copy, so a rerun
-    or a restart after a stop ends with every table complete and none
-    duplicated; ``only_missing`` skips tables that already have rows.  Returns
-    (table_name, rows) per table.
+    Each table reads only its own columns of the master and replaces its
+    earlier copy, so a rerun or a restart after a stop ends with every table
+    complete and none duplicated; ``only_missing`` skips tables that already
+    have rows.  Returns (table_name, rows) per table.
     """
     chosen = list(names) if names is not None else list(SUMMARIES)
     todo = [n for n in chosen if not (only_missing and store.exists(n) and not store.read(n).isEmpty())]
+    loads = stored_loads(store)
     base = B.analysis_base(store.read(MASTER_TABLE, MASTER_COLUMNS))
-    if todo:
-        base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name in todo:
-            spec = SUMMARIES[name]
-            store.write(name, spec.build(base), partition_by=spec.partition_by)
-    finally:
-        base.unpersist()
+    for name in todo:
+        store.write(name, SUMMARIES[name].build(base), partition_by=SUMMARIES[name].partition_by)
+    if set(todo) == set(SUMMARIES):
+        mark_summarised(store, loads)
     return store.row_counts(chosen)
 
 
-def changed_years(before: DataFrame, after: DataFrame, columns: Sequence[str] = MASTER_COLUMNS) -> list[int]:
-    """Years holding a row that differs between two versions of the master.
+def refresh_summaries(store: IncidentStore) -> DataFrame:
+    """Bring every summary up to date with what was merged since the last time.
 
-    Rows are matched on id and compared whole (null-safe), so both the year
-    a replaced row left and the year its new version entered count.  The
-    result is bounded by the calendar, so it is collected.
-    """
-    cols = list(columns)
-    old = before.select("id", F.struct(*cols).alias("old"))
-    new = after.select("id", F.struct(*cols).alias("new"))
-    diff = old.join(new, "id", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
-    sides = F.array(
-        F.struct(F.col("old").isNotNull().alias("present"), F.col("old.year").alias("year")),
-        F.struct(F.col("new").isNotNull().alias("present"), F.col("new.year").alias("year")),
-    )
-    years = diff.select(F.explode(sides).alias("s")).where(F.col("s.present")).select("s.year").distinct()
-    return sorted((r["year"] for r in years.collect()), key=lambda y: (y is None, y or 0))
-
-
-def refresh_summaries(store: IncidentStore, years: Iterable[int | None]) -> DataFrame:
-    """Bring every summary up to date after the master changed in ``years``.
-
-    Tables partitioned by year rewrite only those years' partitions, reading
-    only those years of the master (partition pruning).  Tables that add up
-    over all years are rebuilt whole.  Returns (table_name, rows).
+    Tables partitioned by year rewrite only the years that can have changed,
+    reading only those years of the master.  Tables that add up over all
+    years are rebuilt whole.  The merged loads are marked as done at the end,
+    so a run after a stop covers them again.  Returns (table_name, rows).
     """
-    years = list(years)
-    master = store.read(MASTER_TABLE, MASTER_COLUMNS)
-    whole = B.analysis_base(master).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _refresh_each(store, master, whole, years)
-    finally:
-        whole.unpersist()
-    return store.row_counts(list(SUMMARIES))
-
-
-def _refresh_each(store: IncidentStore, master: DataFrame, whole: DataFrame, years: list) -> None:
+    loads = stored_loads(store)
+    years = years_to_refresh(store)
+    base = B.analysis_base(store.read(MASTER_TABLE, MASTER_COLUMNS))
+    known = [y for y in years if y is not None]
+    changed = F.col("year").isin(known) | (F.col("year").isNull() if None in years else F.lit(False))
     for name, spec in SUMMARIES.items():
-        if spec.by_year and store.exists(name):
-            if not years:
-                continue
-            known = [y for y in years if y is not None]
-            touched = F.col("year").isin(known)
-            if any(y is None for y in years):
-                touched = touched | F.col("year").isNull()
-            rows = spec.build(B.analysis_base(master.where(touched)))
-            store.write(name, rows, partition_by=spec.partition_by, only_partitions_written=True)
-            present = {r["year"] for r in rows.select("year").distinct().collect()}
-            for y in sorted(set(known) - present):
-                empty_partition(store, name, "year", y)
+        filled = store.exists(name) and not store.read(name).isEmpty()
+        if filled and not years:
+            continue
+        if filled and spec.by_year:
+            store.replace_partitions(name, spec.build(base.where(changed)), "year", years)
         else:
-            store.write(name, spec.build(whole), partition_by=spec.partition_by)
-
-
-def empty_partition(store: IncidentStore, name: str, column: str, value: int) -> None:
-    """Replace one partition of a stored table with no rows."""
-    table = store.read(name)
-    rest = [f for f in table.schema.fields if f.name != column]
-    view = f"empty_{name}"
-    store.spark.createDataFrame([], T.StructType(rest)).createOrReplaceTempView(view)
-    store.spark.sql(
-        f"INSERT OVERWRITE TABLE {store.qualified(name)} PARTITION (`{column}` = {int(value)}) SELECT * FROM {view}"
-    )
-    store.spark.catalog.dropTempView(view)
-    store.spark.catalog.refreshTable(store.qualified(name))
+            store.write(name, spec.build(base), partition_by=spec.partition_by)
+    mark_summarised(store, loads)
+    return store.row_counts(list(SUMMARIES))
 
 
 def create_tables(store: IncidentStore) -> list[str]:
@@ -141,11 +94,9 @@ def create_tables(store: IncidentStore) -> list[str]:
     master), so they cannot drift from what a refresh writes.  Existing
     tables and their rows are left alone.  Returns the table names.
     """
-    from blotter.schema import VERSIONED_SCHEMA
-
     store.create_namespace()
-    store.create_table(MASTER_TABLE, VERSIONED_SCHEMA, ["year"])
-    empty = B.analysis_base(store.spark.createDataFrame([], VERSIONED_SCHEMA).select(*MASTER_COLUMNS))
+    store.create_table(MASTER_TABLE, MASTER_SCHEMA, ["year"])
+    empty = B.analysis_base(store.spark.createDataFrame([], MASTER_SCHEMA))
     for name, spec in SUMMARIES.items():
         store.create_table(name, spec.build(empty).schema, spec.partition_by)
     return [MASTER_TABLE, *SUMMARIES]

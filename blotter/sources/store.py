@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.session import warehouse_dir
+from blotter.session import cut_lineage, warehouse_dir
 
 MASTER_TABLE = "master"
 _NAME = re.compile(r"^[a-z][a-z0-9_]{0,127}$")
@@ -92,6 +92,11 @@ class IncidentStore:
         """The namespace under the session's warehouse folder."""
         return cls(spark, f"{warehouse_dir(spark)}/{database}_tables", database)
 
+    @property
+    def history(self) -> IncidentStore:
+        """The namespace of what is kept beside these tables: versions, rejected rows, progress."""
+        return IncidentStore(self.spark, f"{self.root}_history", f"{self.database}_history")
+
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{check_name(name)}`"
 
@@ -137,7 +142,9 @@ class IncidentStore:
 
         With ``key``, uniqueness is checked first and a repeat writes nothing.
         ``only_partitions_written`` replaces just the partitions ``df`` holds
-        rows for (dynamic partition overwrite) and leaves the others.
+        rows for (dynamic partition overwrite) and leaves the others.  Tables
+        partitioned by year gather each year's rows before the write, so the
+        number of files follows from their size, not from the number of tasks.
         """
         check_name(name)
         if mode not in ("overwrite", "append"):
@@ -146,10 +153,40 @@ class IncidentStore:
             check_unique_key(df, key)
         self.create_table(name, df.schema, partition_by)
         order = [f.name for f in self.spark.table(self.qualified(name)).schema.fields]
+        if "year" in partition_by:
+            df = df.hint("rebalance", "year")
         with overwrite_mode(df.sparkSession, "dynamic" if only_partitions_written else "static"):
             df.select(*order).write.insertInto(self.qualified(name), overwrite=(mode == "overwrite"))
         self.spark.catalog.refreshTable(self.qualified(name))
 
+    def replace_partitions(self, name: str, df: DataFrame, column: str, values: Sequence | None = None) -> None:
+        """Replace the partitions of ``values`` (default: all) with ``df``'s rows, others staying as they are.
+
+        New files are complete before old ones go.  Then partitions that
+        ``df`` has no rows for are emptied: those whose files are unchanged.
+        """
+        before = self._newest_files(name, column, values)
+        self.write(name, df, partition_by=[column], only_partitions_written=True)
+        after = self._newest_files(name, column, values)
+        left = [v for v, file in before.items() if after.get(v) == file]
+        table = self.qualified(name)
+        columns = ", ".join(f"`{c}`" for c in self.read(name).columns if c != column)
+        for value in left:
+            if value is None:  # no statement addresses the null partition alone
+                rest = cut_lineage(self.read(name).where(F.col(column).isNotNull()))
+                self.write(name, rest, partition_by=[column])
+            else:
+                self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {int(value)}) "
+                               f"SELECT {columns} FROM {table} WHERE false")
+        self.spark.catalog.refreshTable(table)
+
+    def _newest_files(self, name: str, column: str, values: Sequence | None) -> dict:
+        """One file name per partition that has rows; reads no column data."""
+        if not self.exists(name):
+            return {}
+        files = self.read(name).groupBy(column).agg(F.max("_metadata.file_name").alias("file"))
+        return {r[column]: r["file"] for r in files.collect() if values is None or r[column] in values}
+
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Scan a stored table; ``columns`` selects and orders by name."""
         if not self.exists(name):
@@ -202,3 +239,8 @@ class IncidentStore:
         names = list(names) if names is not None else self.tables()
         rows = [(n, int(self.read(n).count())) for n in names]
         return self.spark.createDataFrame(rows, "table_name string, rows bigint")
+
+    def columns(self) -> DataFrame:
+        """(table_name, column_name, data_type) of every table."""
+        rows = [(t, c, kind) for t in self.tables() for c, kind in self.read(t).dtypes]
+        return self.spark.createDataFrame(rows, "table_name string, column_name string, data_type string")

@@ -2,9 +2,9 @@
 
 Three jobs read the same stream of feed files:
 
-* :func:`ingest_updates` merges every micro-batch into a stored table of
-  incident versions (one row per id) and derives the master from it, so the
-  final master equals a one-shot merge of the whole feed.
+* :func:`ingest_updates` adds every micro-batch to the stored incident
+  versions and publishes the master from them, so the final master equals a
+  one-shot merge of the whole feed.
 * :func:`arrival_counts` keeps hourly counts of delivered records per type.
 * :func:`late_incidents` flags records that arrive long after they occurred.
 
@@ -18,24 +18,20 @@ log, however late a file comes.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import elapsed_micros, hour_start, label_form, parse_report_time
-from blotter.operators.merge import clean_feed, latest_versions, one_per_casenumber, rejected_feed
-from blotter.plans.master import write_years, year_in
-from blotter.plans.summaries import changed_years
-from blotter.schema import FEED_COLUMNS, FEED_SCHEMA, VERSIONED_COLUMNS
-from blotter.session import cut_lineage
-from blotter.sources.store import MASTER_TABLE, IncidentStore
-
-VERSIONS_TABLE = "master_versions"
-REJECTS_TABLE = "feed_rejects_by_batch"
+from blotter.plans.master import publish_master
+from blotter.plans.versions import add_feed, current_incidents
+from blotter.schema import FEED_COLUMNS, FEED_SCHEMA
+from blotter.sources.store import IncidentStore
+
 ARRIVALS_TABLE = "arrival_counts"
 LATE_TABLE = "late_incidents"
-VERSION_COLUMNS = VERSIONED_COLUMNS + ["received_at", "from_feed"]
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,53 +49,21 @@ def _run(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def seed_versions(store: IncidentStore) -> None:
-    """Start the versions table from the stored master, once."""
-    if store.exists(VERSIONS_TABLE):
-        return
-    master = store.read(MASTER_TABLE, VERSIONED_COLUMNS).withColumns(
-        {"received_at": F.lit(None).cast("timestamp_ntz"), "from_feed": F.lit(0)}
-    )
-    store.write(VERSIONS_TABLE, master, partition_by=["year"])
-
-
-def apply_batch(store: IncidentStore, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of feed rows into the versions table.
-
-    Only the ids in the batch are re-decided, and only the year partitions
-    holding their old or new version are rewritten.  Rejected rows are
-    stored under the batch id.  Re-running a batch gives the same tables.
-    """
-    rejects = rejected_feed(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    store.write(REJECTS_TABLE, rejects, partition_by=["batch_id"], only_partitions_written=True)
-    rows = clean_feed(batch)
-    versions = store.read(VERSIONS_TABLE, VERSION_COLUMNS)
-    ids = rows.select("id").distinct()
-    before = versions.join(ids, "id", "left_semi")
-    after = cut_lineage(latest_versions(before, rows).select(*VERSION_COLUMNS))
-    years = changed_years(before, after, VERSION_COLUMNS)
-    if not years:
-        return
-    keep = versions.join(ids, "id", "left_anti")
-    write_years(store, VERSIONS_TABLE, cut_lineage(keep.where(year_in(years)).unionByName(after)), years)
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """A name for one micro-batch of the stream that keeps its progress in ``checkpoint``."""
+    return f"stream-{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{batch_id}"
 
 
 def ingest_updates(store: IncidentStore, feed_stream: DataFrame, checkpoint: str) -> DataFrame:
-    """Stream feed files into the stored master until no more are available.
+    """Merge feed files into the stored master until no more are available.
 
-    Returns the master derived from the versions: one row per id with its
-    latest version, then one per case number (lowest id), with ``updatedon``.
+    Each micro-batch adds its rows to the stored versions under its own name,
+    which costs what the batch costs, and the master is published from them
+    once the run has caught up.  Returns the master with ``updatedon``.
     """
-    seed_versions(store)
-    writer = feed_stream.writeStream.foreachBatch(lambda df, bid: apply_batch(store, df, bid))
-    _run(writer, checkpoint)
-    return master_from_versions(store)
-
-
-def master_from_versions(store: IncidentStore) -> DataFrame:
-    """The master as the versions table implies it."""
-    versions = store.read(VERSIONS_TABLE, VERSIONED_COLUMNS)
-    return one_per_casenumber(versions).select(*VERSIONED_COLUMNS)
+    _run(feed_stream.writeStream.foreachBatch(lambda df, bid: add_feed(store, df, batch_name(checkpoint, bid))), checkpoint)
+    publish_master(store)
+    return current_incidents(store)
 
 
 def by_delivery_date(store: IncidentStore, feed_stream: DataFrame, checkpoint: str, name: str, rows_of: Callable) -> None:
@@ -112,10 +76,10 @@ def by_delivery_date(store: IncidentStore, feed_stream: DataFrame, checkpoint: s
     log = f"{name}_log"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*FEED_COLUMNS, F.to_date("received_at").alias("delivered"), F.lit(batch_id).cast("long").alias("batch_id"))
-        store.write(log, rows, partition_by=["delivered", "batch_id"], only_partitions_written=True)
+        rows = batch.select(*FEED_COLUMNS, F.to_date("received_at").alias("delivered"), F.lit(batch_name(checkpoint, batch_id)).alias("load"))
+        store.history.write(log, rows, partition_by=["delivered", "load"], only_partitions_written=True)
         dates = [r["delivered"] for r in rows.select("delivered").distinct().collect()]
-        records = store.read(log).where(F.col("delivered").isin(dates)).select(*FEED_COLUMNS)
+        records = store.history.read(log).where(F.col("delivered").isin(dates)).select(*FEED_COLUMNS)
         result = rows_of(records)
         delivered = F.to_date("window_start" if "window_start" in result.columns else "received_at")
         store.write(name, result.withColumn("delivered", delivered), partition_by=["delivered"], only_partitions_written=True)
