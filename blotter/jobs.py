@@ -26,6 +26,7 @@ from blotter.operators import merge as MG
 from blotter.operators import model as ML
 from blotter.operators import offences as OF
 from blotter.operators import outcomes as O
+from blotter.operators import patterns as P
 from blotter.operators import quality as Q
 from blotter.operators import ranking as R
 from blotter.operators import severity as S
@@ -571,3 +572,21 @@ def arrest_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight k-means hotspots of each map year's major incidents."""
     return G.hotspot_clusters(B.geo_points(base(spark, data_dir)))
+
+
+def hotspot_clusters_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight hotspots of each map year's major incidents from stated seeds, reproducible."""
+    return G.seeded_hotspots(B.geo_points(base(spark, data_dir)))
+
+
+# Patterns for patrol planning -------------------------------------------------
+
+
+def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents that follow an earlier one of the same type nearby within two weeks."""
+    return P.near_repeat_incidents(deduplicate(spark, data_dir))
+
+
+def crime_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a crime type rose far above its usual level in a district."""
+    return P.crime_spike_alerts(master(spark, data_dir))

@@ -169,15 +169,19 @@ class IncidentStore:
         self.write(name, df, partition_by=[column], only_partitions_written=True)
         after = self._newest_files(name, column, values)
         left = [v for v, file in before.items() if after.get(v) == file]
-        table = self.qualified(name)
-        columns = ", ".join(f"`{c}`" for c in self.read(name).columns if c != column)
         for value in left:
             if value is None:  # no statement addresses the null partition alone
                 rest = cut_lineage(self.read(name).where(F.col(column).isNotNull()))
                 self.write(name, rest, partition_by=[column])
             else:
-                self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {int(value)}) "
-                               f"SELECT {columns} FROM {table} WHERE false")
+                self.empty_partition(name, column, value)
+
+    def empty_partition(self, name: str, column: str, value: int) -> None:
+        """Replace one partition with no rows."""
+        table = self.qualified(name)
+        fields = [f for f in self.read(name).schema.fields if f.name != column]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+        self.spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {int(value)}) SELECT {nothing} WHERE false")
         self.spark.catalog.refreshTable(table)
 
     def _newest_files(self, name: str, column: str, values: Sequence | None) -> dict:

@@ -85,8 +85,7 @@ def test_stop_while_the_master_is_replaced(spark, odd_dir, monkeypatch):
 
     def lose_a_year(self, name, df, column, values=None):
         year = self.read(name).where("year is not null").agg(F.max("year")).first()[0]
-        self.spark.sql(f"INSERT OVERWRITE {self.qualified(name)} PARTITION (year = {year}) "
-                       f"SELECT {', '.join(c for c in MASTER_COLUMNS if c != 'year')} FROM {self.qualified(name)} WHERE false")
+        self.empty_partition(name, column, year)
         raise ConnectionError("stopped between removing a partition and replacing it")
 
     with monkeypatch.context() as m:
