@@ -168,3 +168,8 @@ def test_load_gated_by_export_checks(spark, odd_dir):
     PM.build_master(store, raw, limits={"null_id": 0}, fail_on_limits=False)
     assert store.read("master").count() > 0
     PM.build_master(store, raw, limits={"rows": 10**9, "missing_position": 0.5})
+
+
+def test_unknown_check_is_an_error(spark, odd_dir):
+    with pytest.raises(ValueError, match="null_idd"):
+        PM.build_master(fresh_store(spark), incident_reports(spark, odd_dir), limits={"null_idd": 0})
