@@ -22,6 +22,7 @@ from blotter.operators import cleaning as C
 from blotter.operators import approx as X
 from blotter.operators import counts as K
 from blotter.operators import forecast as FC
+from blotter.operators import identities as ID
 from blotter.operators import merge as MG
 from blotter.operators import model as ML
 from blotter.operators import offences as OF
@@ -503,6 +504,11 @@ def forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.forecast_predict(FC.forecast_fit(series), FC.forecast_horizon(series, 12, "month"))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the forecast for every crime type and past year, beside those of repeating the year before."""
+    return FC.forecast_backtest(_series(spark, data_dir, ("crimetype",)))
+
+
 # Update feed ----------------------------------------------------------------
 
 
@@ -521,6 +527,13 @@ def restated_arrest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return MG.restated_arrest_changes(before, current_incidents(store))
 
 
+def link_incident_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that the export or the update feed ties together through shared case numbers."""
+    keys = ["id", "casenumber"]
+    return ID.link_incident_identities(
+        incident_reports(spark, data_dir).select(keys).unionByName(incident_updates(spark, data_dir).select(keys)))
+
+
 def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each incident with the span in which it was valid, and read it back."""
     store = _store(spark, "incidents_dated")

@@ -210,6 +210,38 @@ def forecast_by_type(master: DataFrame, periods: int = 12) -> DataFrame:
     return forecast_by_key(master, ["crimetype"], periods)
 
 
+def forecast_backtest(series: DataFrame, months: int = 12) -> DataFrame:
+    """How well the linear model would have predicted each past year.
+
+    Every 31 December with at least 24 months up to it and ``months`` after
+    it in the series is a cutoff.  The model is fitted to the months up to
+    the cutoff alone and scored on those after it: ``(*keys, cutoff, mae,
+    rmse, naive_mae)``, the last one for repeating the year before.
+
+    A month enters the history of every later cutoff, so rows grow with the
+    square of the years in a series, whatever the incident count.
+    """
+    keys = series_keys(series)
+    places = series.withColumns({
+        "place": F.row_number().over(Window.partitionBy(*keys).orderBy("ds")),
+        "months": F.count(F.lit(1)).over(Window.partitionBy(*keys)),
+        "year_before": F.lag("y", 12).over(Window.partitionBy(*keys).orderBy("ds")),
+    })
+    cutoffs = places.where(
+        (F.month("ds") == 12) & (F.col("place") >= MIN_SEASONAL_MONTHS) & (F.col("months") - F.col("place") >= months)
+    ).select(*keys, F.col("ds").alias("cutoff"), F.col("place").alias("last"))
+    dated = places.join(cutoffs, keys)
+    fit = forecast_fit(dated.where("place <= last").select(*keys, "cutoff", "ds", "y"))
+    ahead = dated.where(F.col("place").between(F.col("last") + 1, F.col("last") + months))
+    predicted = forecast_predict(fit, ahead.select(*keys, "cutoff", "ds"))
+    error = F.col("y") - F.col("yhat")
+    return ahead.join(predicted, [*keys, "cutoff", "ds"]).groupBy(*keys, "cutoff").agg(
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(F.col("y") - F.col("year_before"))).alias("naive_mae"),
+    )
+
+
 # Changepoint model -----------------------------------------------------------
 
 N_HINGES = 25
@@ -424,6 +456,26 @@ SELECT {k}, ds, trend + seasonal AS yhat, trend + seasonal - {BAND_Z} * sigma AS
 """
 
 
+def _backtest_sql(key: str) -> str:
+    dated = f"""
+SELECT s.*, c.ds AS cutoff FROM ({_series_sql([key])}) AS s JOIN (
+  SELECT {key}, ds FROM (SELECT {key}, ds, row_number() OVER (PARTITION BY {key} ORDER BY ds) AS place,
+    count(*) OVER (PARTITION BY {key}) AS months FROM ({_series_sql([key])}))
+  WHERE month(ds) = 12 AND place >= 24 AND months - place >= 12) AS c USING ({key})
+"""
+    history = f"SELECT {key}, cutoff, ds, y FROM ({dated}) WHERE ds <= cutoff"
+    return f"""
+WITH d AS ({dated}),
+p AS (SELECT d.{key}, d.cutoff, d.y, f.intercept + f.slope * date_diff('day', f.origin, d.ds) + f.seasonal AS yhat, b.y AS before
+      FROM d JOIN ({_fit_sql(history, [key, "cutoff"])}) AS f
+        ON f.{key} = d.{key} AND f.cutoff = d.cutoff AND f.month = month(d.ds)
+      JOIN d AS b ON b.{key} = d.{key} AND b.cutoff = d.cutoff AND b.ds = last_day(d.ds - INTERVAL 1 YEAR)
+      WHERE d.ds > d.cutoff AND d.ds <= d.cutoff + INTERVAL 1 YEAR)
+SELECT {key}, cutoff, avg(abs(y - yhat)) AS mae, sqrt(avg((y - yhat) * (y - yhat))) AS rmse,
+  avg(abs(y - before)) AS naive_mae FROM p GROUP BY {key}, cutoff
+"""
+
+
 # DuckDB statements of the series and the linear model.
 MONTHLY_SERIES_SQL = _series_sql()
 MONTHLY_SERIES_BY_TYPE_DISTRICT_SQL = _series_sql(["crimetype", "district"])
@@ -434,3 +486,4 @@ FORECAST_HORIZON_SQL = _horizon_sql(MONTHLY_SERIES_SQL, ["series"])
 FORECAST_PREDICT_SQL = _predict_sql(MONTHLY_SERIES_SQL, ["series"])
 FORECAST_COMPONENTS_SQL = _predict_sql(MONTHLY_SERIES_SQL, ["series"], parts=True)
 FORECAST_BY_TYPE_SQL = _predict_sql(_series_sql(["crimetype"]), ["crimetype"], 12, "month")
+FORECAST_BACKTEST_SQL = _backtest_sql("crimetype")

@@ -106,3 +106,15 @@ def test_changepoint_fit_table(planted):
     assert len(seasonal["coefficients"]) == 2 + len(seasonal["hinges"]) + 10
     single = next(r for r in fit if r["series"] == "single")
     assert single["hinges"] == [] and single["sigma"] == 0.0
+
+
+def test_backtest_of_a_line_and_of_a_jump_after_the_cutoff(spark):
+    line = series_frame(spark, "line", 60, lambda d: 50 + 0.1 * d)
+    jump = series_frame(spark, "jump", 48, lambda d: 10.0 if d < 1070 else 40.0)  # from January 2004
+    short = series_frame(spark, "short", 35, lambda d: 1.0)
+    got = {(r["series"], r["cutoff"].year): (r["mae"], r["rmse"], r["naive_mae"])
+           for r in FC.forecast_backtest(line.unionByName(jump).unionByName(short)).collect()}
+    assert set(got) == {("line", 2002), ("line", 2003), ("line", 2004), ("jump", 2002), ("jump", 2003)}
+    assert got["line", 2002] == pytest.approx((0, 0, 36.5), abs=1e-6)
+    assert got["jump", 2002] == pytest.approx((0, 0, 0), abs=1e-6)
+    assert got["jump", 2003] == pytest.approx((30, 30, 30), abs=1e-6)
