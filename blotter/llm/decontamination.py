@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.storage import read_table
 from blotter.llm.words import ALPHANUMERIC, mix, slices, word_hashes
+from blotter.sources.tables import read_input
 
 #: Bits of the shift tables.
 TABLE_BITS = 18
@@ -194,5 +194,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat ten consecutive words of a benchmark item."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_contamination(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
     return found.drop("items")

@@ -25,9 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.components import connected_components
-from blotter.llm.storage import read_table, store
 from blotter.llm.words import SPACED, mix, shingle_hashes, slices, word_hashes
+from blotter.operators.components import connected_components
+from blotter.session import store_rows
+from blotter.sources.tables import read_input
 
 #: Chance, for the cost estimate, that a shingle of one set is also in an unrelated set.
 SHARED_SHINGLE_RATE = 0.3
@@ -193,7 +194,7 @@ def _sets_of(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     """Shingles of the sets named by ``keys``, one row each, computed anew from the texts."""
     wanted = docs.sparkSession.sparkContext.broadcast(_filter_of(keys, FILTER_BITS))
     found = docs.select("text").mapInArrow(_wanted_sets(size, FILTER_BITS, wanted), "set_key long, shingles array<long>, parity array<long>")
-    return store(found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]))
+    return store_rows(found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -202,7 +203,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
             .withColumn("common", F.size(F.array_intersect("x", "y"))))
     union = F.size("x") + F.size("y") - F.col("common")
-    return store(both.filter(F.col("common") * 100 >= union * percent).select("a", "b"))
+    return store_rows(both.filter(F.col("common") * 100 >= union * percent).select("a", "b"))
 
 
 def _apart(rows: DataFrame, parts: DataFrame) -> DataFrame:
@@ -232,27 +233,27 @@ def link_similar_sets(docs: DataFrame, index: DataFrame, size: int, percent: int
     rows = index.select("set_key", F.explode("entries").alias("entry"))
     pivots = (rows.groupBy("entry").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("last"))
               .filter("pivot != last").drop("last"))
-    shared = store(rows.join(pivots, "entry").distinct())
+    shared = store_rows(rows.join(pivots, "entry").distinct())
     sets = _sets_of(docs, shared.select("set_key").distinct(), size)
 
     first = shared.filter("set_key != pivot").groupBy(F.col("set_key").alias("a")).agg(F.min("pivot").alias("b"))
     links = _similar(first, sets, percent)
 
     compared = _pairs(_apart(shared, connected_components(links))).join(first, ["a", "b"], "left_anti")
-    links = store(links.unionByName(_similar(compared, sets, percent)))
+    links = store_rows(links.unionByName(_similar(compared, sets, percent)))
 
     parts = connected_components(links)
-    apart = store(_apart(shared, parts).select("entry", "set_key"))
+    apart = store_rows(_apart(shared, parts).select("entry", "set_key"))
     pivots = apart.groupBy("entry").agg(F.min("set_key").alias("pivot"))
     compared = _pairs(_apart(apart.join(pivots, "entry"), parts))
-    links = store(links.unionByName(_similar(compared, sets, percent)))
+    links = store_rows(links.unionByName(_similar(compared, sets, percent)))
 
-    parts = store(connected_components(links))
+    parts = store_rows(connected_components(links))
     apart = _apart(shared, parts).select("entry", "set_key").withColumn("apart", F.lit(True))
     words = [F.col("parity")[k].alias(f"parity{k}") for k in range(PARITY_WORDS)]
     sketches = sets.select("set_key", F.size("shingles").alias("size"), *words)
-    apart = store(apart)
-    others = store(shared.filter("set_key != pivot").select("entry", "set_key").join(apart.select("entry").distinct(), "entry", "left_semi")
+    apart = store_rows(apart)
+    others = store_rows(shared.filter("set_key != pivot").select("entry", "set_key").join(apart.select("entry").distinct(), "entry", "left_semi")
                    .join(apart, ["entry", "set_key"], "left").join(sketches, "set_key")
                    .join(parts.select(F.col("node").alias("set_key"), F.col("component").alias("own")), "set_key", "left")
                    .withColumn("own", F.coalesce("own", "set_key")))
@@ -277,7 +278,7 @@ def group_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFram
     only if no other row is connected to it.
     """
     docs = docs.select("doc_id", "text")
-    sets = store(docs.mapInArrow(_index_rows(size, percent, docs.count()),
+    sets = store_rows(docs.mapInArrow(_index_rows(size, percent, docs.count()),
                                  f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key long, entries array<long>"))
     parts = connected_components(link_similar_sets(docs, sets, size, percent)).withColumnRenamed("node", "set_key")
     classes = (sets.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
@@ -290,4 +291,4 @@ def group_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFram
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by 3-word shingle similarity of at least 0.9."""
-    return group_similar(read_table(spark, data_dir, "documents"))
+    return group_similar(read_input(spark, data_dir, "documents"))

@@ -13,8 +13,8 @@ import re
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm.storage import read_table
 from blotter.llm.words import slices
+from blotter.sources.tables import read_input
 
 #: A sentence is looked at only if it has one of these.
 SIGNS = re.compile(r"licen[sc]|copyright|permission|warrant|redistribut|public domain|rights reserved|as[ -]is\W{1,3}basis", re.I)
@@ -142,4 +142,4 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences stated in all documents."""
-    return scan_licences(read_table(spark, data_dir, "documents"))
+    return scan_licences(read_input(spark, data_dir, "documents"))

@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm.storage import read_table
 from blotter.llm.words import slices
+from blotter.sources.tables import read_input
 
 #: How the byte-level vocabulary's tokenizer splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -212,4 +212,4 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, context: i
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of up to 2048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    return pack_documents(read_input(spark, data_dir, "documents"))

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.storage import read_table, store
 from blotter.llm.words import SPACED, slices, utf8, word_hashes
+from blotter.session import store_rows
+from blotter.sources.tables import read_input
 
 STATISTICS = ["length", "capitals", "exclamations", "bars", "symbols", "digits", "full stops", "word length", "repeats", "variety"]
 
@@ -119,7 +120,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = 1
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
-    rows = store(docs.select("doc_id", "text").mapInArrow(_statistics, f"doc_id {id_type}, statistics array<double>"))
+    rows = store_rows(docs.select("doc_id", "text").mapInArrow(_statistics, f"doc_id {id_type}, statistics array<double>"))
     sample = (rows.filter(~held_out).join(labels.filter("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows).select("statistics", "quality").toPandas())
     x = np.stack(sample["statistics"]) if len(sample) else np.empty((0, len(STATISTICS)))
@@ -138,4 +139,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = 1
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents, learning from the labels table."""
-    return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return score_quality(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.storage import store
+from blotter.session import store_rows
 
 QUOTED = r"^\s*>"
 MARKS = r"^(?:\s*>)+\s*"
@@ -41,13 +41,13 @@ def _threads(replies: DataFrame) -> DataFrame:
 
     Only the links that don't end there yet are joined again.
     """
-    links = store(replies.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"), F.lit(True).alias("open")))
+    links = store_rows(replies.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"), F.lit(True).alias("open")))
     while not links.filter("open").isEmpty():
         above = links.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
         longer = links.filter("open").join(above, ["conv_id", "thread"], "left").select(
             "conv_id", "turn", F.coalesce("higher", "thread").alias("thread"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("higher").isNotNull().alias("open"))
-        links = store(links.filter("not open").unionByName(longer))
+        links = store_rows(links.filter("not open").unionByName(longer))
     return links.drop("open")
 
 
@@ -68,12 +68,12 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     messages = messages.select("conv_id", "turn", "role", "text").distinct()
     quoting = messages.filter(F.col("text").rlike(r"(?m)" + QUOTED))
     marks = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", ""))
-    quoted = store(_lines(quoting, lambda x: x.rlike(QUOTED), marks))
+    quoted = store_rows(_lines(quoting, lambda x: x.rlike(QUOTED), marks))
     written = (_lines(messages, lambda x: ~x.rlike(QUOTED), lambda _: F.lit(0)).groupBy("conv_id", "hash").agg(F.min("turn").alias("source")))
     scores = (quoted.filter("level = 1").join(written, ["conv_id", "hash"]).filter("source < turn")
               .groupBy("conv_id", "turn", "source").agg(F.sum("size").alias("size")))
     replies = scores.groupBy("conv_id", "turn").agg(F.max(F.struct("size", "source"))["source"].alias("reply_to"))
-    replies = store(replies)
+    replies = store_rows(replies)
     levels = quoted.groupBy("conv_id", "turn").agg(F.count("*").alias("n_quoted"), F.max("level").alias("quote_levels"))
     lines = F.filter(F.split("text", r"\r?\n", -1), lambda x: ~x.rlike(QUOTED) & ~x.rlike(ATTRIBUTION))
     own = F.when(F.col("text").rlike(r"(?m)" + QUOTED), F.regexp_replace(F.array_join(lines, "\n"), r"^\s+|\s+$", "")).otherwise(F.col("text"))

@@ -17,7 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.storage import read_table, store
+from blotter.session import store_rows
+from blotter.sources.tables import read_input
 
 #: Most characters between parts that belong together.
 REACH = 200
@@ -123,7 +124,7 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     end exclusive; and ``n_linked``, the weak parts among them.  A null text
     counts as empty.  Rows that repeat an id are searched each by itself.
     """
-    parts = store(find_parts(docs))
+    parts = store_rows(find_parts(docs))
     spans = link_parts(parts).groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end"))).alias("spans"))
     rows = docs.select("doc_id", row_key().alias("key")).join(spans, "key", "left")
     spans = F.coalesce("spans", F.array().cast("array<struct<start:bigint,rank:int,end:bigint>>"))
@@ -142,7 +143,7 @@ def redact_credentials(docs: DataFrame, mark: str = "[credential]") -> DataFrame
     Overlapping spans become one mark.  ``n_chars``, where there is such a
     column, follows the new text.
     """
-    linked = link_parts(store(find_parts(docs)))
+    linked = link_parts(store_rows(find_parts(docs)))
     before = F.expr("coalesce(max(end) over (partition by key order by start, end, rank rows between unbounded preceding and 1 preceding), 0)")
     cuts = (linked.withColumn("before", before).filter("end > before")
             .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "before", "end"))).alias("cuts")))
@@ -159,4 +160,4 @@ def redact_credentials(docs: DataFrame, mark: str = "[credential]") -> DataFrame
 
 def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials of all documents."""
-    return find_credentials(read_table(spark, data_dir, "documents"))
+    return find_credentials(read_input(spark, data_dir, "documents"))

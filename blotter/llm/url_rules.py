@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.storage import read_table
+from blotter.sources.tables import read_input
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -77,4 +77,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge all pages by PAGE_RULES."""
     rules = spark.createDataFrame(PAGE_RULES, "verdict string, rule string")
-    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+    return judge_urls(read_input(spark, data_dir, "pages"), rules)

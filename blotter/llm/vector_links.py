@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.components import connected_components
-from blotter.llm.storage import read_table, store
+from blotter.operators.components import connected_components
+from blotter.session import store_rows
+from blotter.sources.tables import read_input
 
 #: Most vectors that the codebooks are fitted to; all vectors are indexed.
 MAX_SAMPLE = 20_000
@@ -180,16 +181,16 @@ def link_vectors(vectors: DataFrame, minimum: float = 0.93, recall: float = 0.99
     alone = vectors.filter(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if common is None:
         return alone.withColumn("kept", F.col("vec_id").isNotNull())
-    classes = store(sound.groupBy("label", "embedding").agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("weight")))
+    classes = store_rows(sound.groupBy("label", "embedding").agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("weight")))
     sample = classes.orderBy(F.xxhash64("node")).limit(MAX_SAMPLE).select("embedding").toArrow().column("embedding").combine_chunks()
     grid = spark.sparkContext.broadcast(fit_grid(_unit(sample), common["count"], minimum, recall))
     schema = classes.schema.simpleString()[7:-1].replace(":", " ")
-    places = store(classes.mapInArrow(_places(grid), f"{schema}, cell long, stored boolean"))
+    places = store_rows(classes.mapInArrow(_places(grid), f"{schema}, cell long, stored boolean"))
     blocks = places.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = (places.join(blocks, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    found = store(placed.groupBy("label", "cell", "low", "high").applyInArrow(_compare(minimum), "node long, links long, root long"))
+    found = store_rows(placed.groupBy("label", "cell", "low", "high").applyInArrow(_compare(minimum), "node long, links long, root long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("node", "root")).withColumnRenamed("component", "component_id")
     ends = (classes.join(links, "node", "left").join(parts, "node", "left")
@@ -201,4 +202,4 @@ def link_vectors(vectors: DataFrame, minimum: float = 0.93, recall: float = 0.99
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate links among all embeddings of one label."""
-    return link_vectors(read_table(spark, data_dir, "embeddings"))
+    return link_vectors(read_input(spark, data_dir, "embeddings"))

@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.storage import read_table, store
 from blotter.llm.url_rules import host_and_path
 from blotter.llm.words import slices
+from blotter.session import store_rows
+from blotter.sources.tables import read_input
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style textarea title template noscript iframe".split())
@@ -255,7 +256,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     id_type = pages.schema["page_id"].dataType.simpleString()
     pages = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
-    wrappers = store(pages.select("host", "html").mapInArrow(_infer, "host string, wrapper string")
+    wrappers = store_rows(pages.select("host", "html").mapInArrow(_infer, "host string, wrapper string")
                      .groupBy("host").applyInArrow(_unite, "host string, wrapper string"))
     return (pages.join(wrappers, "host").select("page_id", "url", "html", "wrapper")
             .mapInArrow(_apply, f"page_id {id_type}, url string, text string, n_chars long"))
@@ -263,4 +264,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main texts of all pages."""
-    return extract_main_text(read_table(spark, data_dir, "pages"))
+    return extract_main_text(read_input(spark, data_dir, "pages"))

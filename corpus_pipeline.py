@@ -20,23 +20,24 @@ from blotter.llm.jaccard_join import group_similar
 from blotter.llm.packing import pack_documents
 from blotter.llm.quality import score_quality
 from blotter.llm.secrets import redact_credentials
-from blotter.llm.storage import read_table, store
+from blotter.session import store_rows
+from blotter.sources.tables import read_input
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose id isn't among the dropped ones; only ids are stored and compared."""
-    return docs.join(store(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(store_rows(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return without(docs, score_quality(docs, read_table(spark, data_dir, "labels")).filter("predicted = 0"))
+    return without(docs, score_quality(docs, read_input(spark, data_dir, "labels")).filter("predicted = 0"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies."""
     kept = without(docs, group_similar(docs).filter("doc_id != component_id"))
-    repeated = store(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null"))
+    repeated = store_rows(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null"))
     if repeated.isEmpty():
         return kept
     return without(kept, repeated).unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
@@ -44,7 +45,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold passages of benchmark items."""
-    return without(docs, find_contamination(docs, read_table(spark, data_dir, "benchmark")).filter("contaminated"))
+    return without(docs, find_contamination(docs, read_input(spark, data_dir, "benchmark")).filter("contaminated"))
 
 
 def remove_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``<data_dir>/documents.parquet``, storing what each returns."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_input(spark, data_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir))
+        docs = store_rows(stage(spark, docs, data_dir))
     return docs
