@@ -35,8 +35,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
-    kept = without(docs, group_similar(docs).filter("doc_id != component_id"))
+    """Keep the document with the least id of each group of near copies.
+
+    Near copies share four fifths of their runs of five words, or more.
+    """
+    kept = without(docs, group_similar(docs, size=5, percent=80).filter("doc_id != component_id"))
     repeated = store_rows(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null"))
     if repeated.isEmpty():
         return kept
