@@ -8,12 +8,13 @@ Aligning two wrappers works the same way, so each task infers wrappers from
 the pages it reads and only those, one for each task and host, meet.
 
 The finished wrapper says which slots hold a page's own text: those in the
-article, or, on a page without one, all that vary between pages; never those
-in menus, forms, notices, reader comments and the like.
+article, or, on a page without one, all but those whose text different pages
+share; never those in menus, forms, notices, reader comments and the like.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -104,7 +105,27 @@ def _within(stack: list[Element], tag: str) -> bool:
     return False
 
 
-# A wrapper's group is [key, optional, repeated, slot, groups]; slot is None without text, a text that all pages share, or True.
+# A wrapper's group is [key, optional, repeated, slot, groups]; slot is None without text, True for texts that differ, or
+# [text, pages]: hashes of the only text so far and of different pages that have it, as many as it takes to tell.
+
+#: Different pages that must share a text before it counts as the host's and not as theirs.
+SHARED_BY = 2
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=6).digest())
+
+
+def page_hash(page: Element) -> int:
+    """Hash of a page's texts outside menus and the like, so that copies count as one page whatever surrounds them."""
+    texts, left = [], [page]
+    while left:
+        part = left.pop()
+        if isinstance(part, str):
+            texts += part.split()
+        elif not _apart(part):
+            left += reversed(part.content)
+    return _hash(" ".join(texts))
 
 
 def _fold(groups: list) -> list:
@@ -122,11 +143,17 @@ def _fold(groups: list) -> list:
     return groups
 
 
-def group_of(element: Element) -> list:
-    """The wrapper of a single page's element."""
+def group_of(element: Element, page: int) -> list:
+    """The wrapper of an element of the page with this hash."""
     texts = " ".join(x.strip() for x in element.content if isinstance(x, str) and not x.isspace() and x)
-    slot = (texts if len(texts) < 200 else True) or None
-    return [element.key, False, False, slot, _fold([group_of(x) for x in element.content if isinstance(x, Element)])]
+    slot = [_hash(texts), [page]] if texts else None
+    return [element.key, False, False, slot, _fold([group_of(x, page) for x in element.content if isinstance(x, Element)])]
+
+
+def _unite_slots(a: list | bool | None, b: list | bool | None) -> list | bool | None:
+    if isinstance(a, list) and isinstance(b, list) and a[0] == b[0]:
+        return a if a[1] == b[1] else [a[0], sorted({*a[1], *b[1]})[:SHARED_BY]]
+    return None if a is b is None else True
 
 
 def _align(a: list, b: list) -> list:
@@ -153,8 +180,7 @@ def _align(a: list, b: list) -> list:
 
 def merge(a: list, b: list) -> list:
     """The least general group that matches what either group matches."""
-    slot = a[3] if a[3] == b[3] else True
-    return [a[0], a[1] or b[1], a[2] or b[2], slot, _align(a[4], b[4]) if a[4] or b[4] else []]
+    return [a[0], a[1] or b[1], a[2] or b[2], _unite_slots(a[3], b[3]), _align(a[4], b[4]) if a[4] or b[4] else []]
 
 
 def _apart(element: Element) -> bool:
@@ -170,7 +196,8 @@ def extract(page: Element, wrapper: list) -> str:
     blocks: list[list[str]] = [[]]
 
     def walk(element: Element, group: list | None, inside: bool) -> None:
-        own = inside and (has_main or group is None or group[3] is True)
+        shared = group is not None and isinstance(group[3], list) and len(group[3][1]) >= SHARED_BY
+        own = inside and (has_main or not shared)
         at = 0
         for part in element.content:
             if isinstance(part, str):
@@ -213,7 +240,8 @@ def _infer(batches):
 
     for batch in batches:
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-            group = group_of(parse(page.as_py() or ""))
+            parsed = parse(page.as_py() or "")
+            group = group_of(parsed, page_hash(parsed))
             held[host] = merge(held[host], group) if host in held else group
             if len(held) > HOSTS_HELD:
                 yield flush()

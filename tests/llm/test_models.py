@@ -88,6 +88,18 @@ def test_page_texts(spark):
     assert (got[3], got[4], got[5], got[6]) == ("Own 0", "Own 1", "", "")
 
 
+def page_texts(spark, rows):
+    return {r.page_id: r.text for r in wrappers.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_only_different_pages_tell_what_a_host_repeats(spark):
+    page = "<body><h2>Heading</h2><p>Short.</p></body>"
+    rows = [(0, "http://one.page/", page), (1, "http://two.copies/a", page), (2, "http://two.copies/b", page.replace("<h2>", "<nav>7</nav><h2>"))]
+    long = "<h2>" + "On every page. " * 30 + "</h2><p>{}</p>"
+    rows += [(3 + k, "http://long.notice/", long.format(k)) for k in range(2)]
+    assert page_texts(spark, rows) == {0: "Heading\n\nShort.", 1: "Heading\n\nShort.", 2: "Heading\n\nShort.", 3: "0", 4: "1"}
+
+
 def test_quotation_threads(spark):
     rows = [(1, 0, "a", "First line.\nSecond line."), (1, 1, "b", "> first   line.\n\nAnswer one"), (1, 2, "a", "On Monday b wrote:\n> > First line.\n> Answer one\nAnswer two"),
             (1, 3, "b", "New topic"), (2, 0, "a", None), (None, 0, "a", "> x"), (1, 3, "b", "New topic")]
