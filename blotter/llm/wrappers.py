@@ -8,8 +8,10 @@ Aligning two wrappers works the same way, so each task infers wrappers from
 the pages it reads and only those, one for each task and host, meet.
 
 The finished wrapper says which slots hold a page's own text: those in the
-article, or, on a page without one, all but those whose text different pages
-share; never those in menus, forms, notices, reader comments and the like.
+article, or, on a page without one, in all of it, but not those whose text all
+pages share; never those in menus, forms, notices, reader comments and the
+like.  A block of text is kept or left out as a whole, and text in an article
+takes more pages to count as shared.
 """
 
 from __future__ import annotations
@@ -108,8 +110,8 @@ def _within(stack: list[Element], tag: str) -> bool:
 # A wrapper's group is [key, optional, repeated, slot, groups]; slot is None without text, True for texts that differ, or
 # [text, pages]: hashes of the only text so far and of different pages that have it, as many as it takes to tell.
 
-#: Different pages that must share a text before it counts as the host's and not as theirs.
-SHARED_BY = 2
+#: Different pages that must share a text before it counts as the host's and not as theirs: on pages without an article, and in articles.
+SHARED_BY, SHARED_BY_ARTICLES = 2, 4
 
 
 def _hash(text: str) -> int:
@@ -152,7 +154,7 @@ def group_of(element: Element, page: int) -> list:
 
 def _unite_slots(a: list | bool | None, b: list | bool | None) -> list | bool | None:
     if isinstance(a, list) and isinstance(b, list) and a[0] == b[0]:
-        return a if a[1] == b[1] else [a[0], sorted({*a[1], *b[1]})[:SHARED_BY]]
+        return a if a[1] == b[1] else [a[0], sorted({*a[1], *b[1]})[:SHARED_BY_ARTICLES]]
     return None if a is b is None else True
 
 
@@ -193,16 +195,28 @@ def _has_main(element: Element) -> bool:
 
 def extract(page: Element, wrapper: list) -> str:
     """The texts of a page in the wrapper's slots for own text, one block after the other."""
-    blocks: list[list[str]] = [[]]
+    has_main = _has_main(page)
+    enough = SHARED_BY_ARTICLES if has_main else SHARED_BY
+    blocks: list[str] = []
+    texts: list[str] = []
+    own = False
+
+    def end_block() -> None:
+        nonlocal own
+        if own and (text := " ".join("".join(texts).split())):
+            blocks.append(text)
+        texts.clear()
+        own = False
 
     def walk(element: Element, group: list | None, inside: bool) -> None:
-        shared = group is not None and isinstance(group[3], list) and len(group[3][1]) >= SHARED_BY
-        own = inside and (has_main or not shared)
+        nonlocal own
+        shared = group is not None and isinstance(group[3], list) and len(group[3][1]) >= enough
         at = 0
         for part in element.content:
             if isinstance(part, str):
-                if own:
-                    blocks[-1].append(html.unescape(part))
+                if inside:
+                    texts.append(html.unescape(part))
+                    own = own or not shared and not part.isspace()
                 continue
             if _apart(part):
                 continue
@@ -212,17 +226,16 @@ def extract(page: Element, wrapper: list) -> str:
             at = at if found is None else found
             block = part.tag in BLOCKS
             if block:
-                blocks.append([])
+                end_block()
             elif part.tag == "br":
-                blocks[-1].append(" ")
+                texts.append(" ")
             walk(part, None if found is None else groups[found], inside or part.tag in MAIN)
             if block:
-                blocks.append([])
+                end_block()
 
-    has_main = _has_main(page)
     walk(page, wrapper, not has_main)
-    texts = (" ".join("".join(block).split()) for block in blocks)
-    return "\n\n".join(text for text in texts if text)
+    end_block()
+    return "\n\n".join(blocks)
 
 
 #: Hosts whose wrappers a task holds at once.

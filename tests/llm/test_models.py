@@ -100,6 +100,13 @@ def test_only_different_pages_tell_what_a_host_repeats(spark):
     assert page_texts(spark, rows) == {0: "Heading\n\nShort.", 1: "Heading\n\nShort.", 2: "Heading\n\nShort.", 3: "0", 4: "1"}
 
 
+def test_texts_repeated_in_every_article(spark):
+    page = '<article><h1>Title {0}</h1><p>Own <b>bold</b> text {0}</p><div class="x7">Read our <i>terms</i>.</div></article>'
+    rows = [(k, "http://many.pages/", page.format(k)) for k in range(6)] + [(6 + k, "http://few.pages/", page.format(k)) for k in range(2)]
+    own = "Title {0}\n\nOwn bold text {0}"
+    assert page_texts(spark, rows) == ({k: own.format(k) for k in range(6)} | {6 + k: own.format(k) + "\n\nRead our terms." for k in range(2)})
+
+
 def test_quotation_threads(spark):
     rows = [(1, 0, "a", "First line.\nSecond line."), (1, 1, "b", "> first   line.\n\nAnswer one"), (1, 2, "a", "On Monday b wrote:\n> > First line.\n> Answer one\nAnswer two"),
             (1, 3, "b", "New topic"), (2, 0, "a", None), (None, 0, "a", "> x"), (1, 3, "b", "New topic")]
