@@ -20,6 +20,8 @@ import hashlib
 import html
 import json
 import re
+from collections import defaultdict
+from collections.abc import Generator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,8 @@ BLOCKS = set("address article aside blockquote body center dd details dialog div
              "h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Open elements that the start of another one of the named kinds ends.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Elements that such a start doesn't reach out of.
+LISTS = ("ul", "ol", "dl", "table")
 MAIN = {"article", "main"}
 #: Elements that never hold a page's own text, by name and by word of their class or id.
 APART = set("aside button dialog footer form head menu nav select svg".split())
@@ -45,10 +49,6 @@ TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>
 NAMES = re.compile(r"""(?:^|\s)(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-#: Elements nested deeper than this are read as parts of the one they are in.
-MAX_DEPTH = 150
-
-
 class Element:
     """An element of a page: its name with class and id, and its texts and elements in order."""
 
@@ -62,15 +62,22 @@ def parse(page: str) -> Element:
     """Read a token stream into nested elements, as browsers do with missing end tags."""
     root = Element("body", "body")
     stack, at = [root], 0
+    places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each name in the stack
+    blocks: list[int] = []
+
+    def innermost(names) -> int:
+        return max((places[name][-1] for name in names if places[name]), default=0)
 
     def close(names, inline: bool) -> None:
         """End the innermost open element of these names; an inline end reaches no further than its block."""
-        for k in range(len(stack) - 1, 0, -1):
-            if stack[k].tag in names:
-                del stack[k:]
-                return
-            if inline and stack[k].tag in BLOCKS:
-                return
+        k = innermost(names)
+        if not k or inline and blocks and blocks[-1] > k:
+            return
+        while len(stack) > k:
+            tag = stack.pop().tag
+            places[tag].pop()
+            if tag in BLOCKS:
+                blocks.pop()
 
     while token := TOKEN.search(page, at):
         if token.start() > at:
@@ -83,7 +90,7 @@ def parse(page: str) -> Element:
             close({tag}, tag not in BLOCKS)
             continue
         if tag in BLOCKS:
-            close({"p"}, True) if tag not in SIBLINGS else close(SIBLINGS[tag], False) if _within(stack, tag) else None
+            close({"p"}, True) if tag not in SIBLINGS else close(SIBLINGS[tag], False) if innermost(SIBLINGS[tag]) > innermost(LISTS) else None
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -91,22 +98,15 @@ def parse(page: str) -> Element:
         names = " ".join(a or b or c for a, b, c in NAMES.findall(token[3])) if "=" in token[3] else ""
         element = Element(tag, f"{tag} {names}".strip())
         stack[-1].content.append(element)
-        if tag not in VOID and len(stack) < MAX_DEPTH:
+        if tag not in VOID:
+            places[tag].append(len(stack))
+            if tag in BLOCKS:
+                blocks.append(len(stack))
             stack.append(element)
     stack[-1].content.append(page[at:])
     return root
 
 
-def _within(stack: list[Element], tag: str) -> bool:
-    """Whether an element that ``tag`` would end is open in the innermost list or table."""
-    for element in reversed(stack):
-        if element.tag in SIBLINGS[tag]:
-            return True
-        if element.tag in ("ul", "ol", "dl", "table"):
-            return False
-    return False
-
-
 # A wrapper's group is [key, optional, repeated, slot, groups]; slot is None without text, True for texts that differ, or
 # [text, pages]: hashes of the only text so far and of different pages that have it, as many as it takes to tell.
 
@@ -130,7 +130,20 @@ def page_hash(page: Element) -> int:
     return _hash(" ".join(texts))
 
 
-def _fold(groups: list) -> list:
+def _finish(steps: Generator):
+    """The result of a generator that yields the generators whose results it needs, however deep they nest."""
+    waiting, result = [steps], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as end:
+            waiting.pop()
+            result = end.value
+    return result
+
+
+def _fold(groups: list) -> Generator:
     """Turn runs of one to three like groups, repeated side by side, into repeated groups."""
     for period in (1, 2, 3):
         out: list = []
@@ -139,17 +152,24 @@ def _fold(groups: list) -> list:
             if len(out) >= 2 * period and all(out[-k][0] == out[-k - period][0] for k in range(1, period + 1)):
                 last = [out.pop() for _ in range(period)][::-1]
                 for k, twin in enumerate(last, -period):
-                    out[k] = merge(out[k], twin)
+                    out[k] = yield _merge(out[k], twin)
                     out[k][2] = True
         groups = out
     return groups
 
 
+def _group_of(element: Element, page: int) -> Generator:
+    texts = " ".join(x.strip() for x in element.content if isinstance(x, str) and not x.isspace() and x)
+    groups = []
+    for part in element.content:
+        if isinstance(part, Element):
+            groups.append((yield _group_of(part, page)))
+    return [element.key, False, False, [_hash(texts), [page]] if texts else None, (yield _fold(groups)) if len(groups) > 1 else groups]
+
+
 def group_of(element: Element, page: int) -> list:
     """The wrapper of an element of the page with this hash."""
-    texts = " ".join(x.strip() for x in element.content if isinstance(x, str) and not x.isspace() and x)
-    slot = [_hash(texts), [page]] if texts else None
-    return [element.key, False, False, slot, _fold([group_of(x, page) for x in element.content if isinstance(x, Element)])]
+    return _finish(_group_of(element, page))
 
 
 def _unite_slots(a: list | bool | None, b: list | bool | None) -> list | bool | None:
@@ -158,18 +178,21 @@ def _unite_slots(a: list | bool | None, b: list | bool | None) -> list | bool |
     return None if a is b is None else True
 
 
-def _align(a: list, b: list) -> list:
+def _align(a: list, b: list) -> Generator:
     """Align two sequences of groups on their longest common subsequence; what only one has is optional."""
+    out: list = []
     if [x[0] for x in a] == [x[0] for x in b]:
-        return [merge(x, y) for x, y in zip(a, b)]
+        for x, y in zip(a, b):
+            out.append((yield _merge(x, y)))
+        return out
     common = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for k in range(len(b) - 1, -1, -1):
             common[i][k] = common[i + 1][k + 1] + 1 if a[i][0] == b[k][0] else max(common[i + 1][k], common[i][k + 1])
-    out, i, k = [], 0, 0
+    i, k = 0, 0
     while i < len(a) or k < len(b):
         if i < len(a) and k < len(b) and a[i][0] == b[k][0]:
-            out.append(merge(a[i], b[k]))
+            out.append((yield _merge(a[i], b[k])))
             i, k = i + 1, k + 1
         elif k == len(b) or (i < len(a) and common[i + 1][k] >= common[i][k + 1]):
             out.append([a[i][0], True, *a[i][2:]])
@@ -177,20 +200,49 @@ def _align(a: list, b: list) -> list:
         else:
             out.append([b[k][0], True, *b[k][2:]])
             k += 1
-    return _fold(out)
+    return (yield _fold(out))
+
+
+def _merge(a: list, b: list) -> Generator:
+    return [a[0], a[1] or b[1], a[2] or b[2], _unite_slots(a[3], b[3]), (yield _align(a[4], b[4])) if a[4] or b[4] else []]
 
 
 def merge(a: list, b: list) -> list:
     """The least general group that matches what either group matches."""
-    return [a[0], a[1] or b[1], a[2] or b[2], _unite_slots(a[3], b[3]), _align(a[4], b[4]) if a[4] or b[4] else []]
+    return _finish(_merge(a, b))
+
+
+def to_json(wrapper: list) -> str:
+    """A wrapper as a flat list: every group with the number of its groups, which follow it."""
+    flat, left = [], [wrapper]
+    while left:
+        *group, groups = left.pop()
+        flat.append([*group, len(groups)])
+        left += reversed(groups)
+    return json.dumps(flat)
+
+
+def from_json(text: str) -> list:
+    """The wrapper that :func:`to_json` has written."""
+    done: list = []
+    for *group, n in reversed(json.loads(text)):
+        groups = [done.pop() for _ in range(n)]
+        done.append([*group, groups])
+    return done[0]
 
 
 def _apart(element: Element) -> bool:
     return element.tag in APART or " " in element.key and bool(APART_WORDS.search(element.key.partition(" ")[2]))
 
 
-def _has_main(element: Element) -> bool:
-    return any(isinstance(x, Element) and not _apart(x) and (x.tag in MAIN or _has_main(x)) for x in element.content)
+def _has_main(page: Element) -> bool:
+    left = [page]
+    while left:
+        parts = [x for x in left.pop().content if isinstance(x, Element) and not _apart(x)]
+        if any(x.tag in MAIN for x in parts):
+            return True
+        left += parts
+    return False
 
 
 def extract(page: Element, wrapper: list) -> str:
@@ -208,33 +260,32 @@ def extract(page: Element, wrapper: list) -> str:
         texts.clear()
         own = False
 
-    def walk(element: Element, group: list | None, inside: bool) -> None:
-        nonlocal own
-        shared = group is not None and isinstance(group[3], list) and len(group[3][1]) >= enough
-        at = 0
-        for part in element.content:
-            if isinstance(part, str):
-                if inside:
-                    texts.append(html.unescape(part))
-                    own = own or not shared and not part.isspace()
-                continue
-            if _apart(part):
-                continue
-            groups = group[4] if group else []
+    def is_shared(group: list | None) -> bool:
+        return group is not None and isinstance(group[3], list) and len(group[3][1]) >= enough
+
+    # Of each open element: what is left of it, its groups, the last one found, whether its texts are shared, inside the article, and a block.
+    opened = [[iter(page.content), wrapper[4], 0, is_shared(wrapper), not has_main, True]]
+    while opened:
+        content, groups, at, shared, inside, block = opened[-1]
+        part = next(content, None)
+        if part is None:
+            opened.pop()
+            if block:
+                end_block()
+        elif isinstance(part, str):
+            if inside:
+                texts.append(html.unescape(part))
+                own = own or not shared and not part.isspace()
+        elif not _apart(part):
             order = [*range(at, len(groups)), *range(at)]  # a repeated group may start over
             found = next((k for k in order if groups[k][0] == part.key), None)
-            at = at if found is None else found
-            block = part.tag in BLOCKS
-            if block:
+            group = None if found is None else groups[found]
+            opened[-1][2] = at if found is None else found
+            if part.tag in BLOCKS:
                 end_block()
             elif part.tag == "br":
                 texts.append(" ")
-            walk(part, None if found is None else groups[found], inside or part.tag in MAIN)
-            if block:
-                end_block()
-
-    walk(page, wrapper, not has_main)
-    end_block()
+            opened.append([iter(part.content), group[4] if group else [], 0, is_shared(group), inside or part.tag in MAIN, part.tag in BLOCKS])
     return "\n\n".join(blocks)
 
 
@@ -247,7 +298,7 @@ def _infer(batches):
     held: dict[str, list] = {}
 
     def flush():
-        out = pa.RecordBatch.from_arrays([pa.array(held, pa.string()), pa.array(map(json.dumps, held.values()), pa.string())], names=["host", "wrapper"])
+        out = pa.RecordBatch.from_arrays([pa.array(held, pa.string()), pa.array(map(to_json, held.values()), pa.string())], names=["host", "wrapper"])
         held.clear()
         return out
 
@@ -265,9 +316,9 @@ def _unite(wrappers: pa.Table) -> pa.Table:
     """One wrapper from those that tasks have inferred for a host."""
     united = None
     for wrapper in wrappers.column("wrapper"):
-        group = json.loads(wrapper.as_py())
+        group = from_json(wrapper.as_py())
         united = group if united is None else merge(united, group)
-    return pa.table({"host": wrappers.column("host")[:1], "wrapper": pa.array([json.dumps(united)])})
+    return pa.table({"host": wrappers.column("host")[:1], "wrapper": pa.array([to_json(united)])})
 
 
 def _apply(batches):
@@ -279,7 +330,7 @@ def _apply(batches):
                 if wrapper not in wrappers:
                     if len(wrappers) > HOSTS_HELD:
                         wrappers.clear()
-                    wrappers[wrapper] = json.loads(wrapper)
+                    wrappers[wrapper] = from_json(wrapper)
                 texts.append(extract(parse(page.as_py() or ""), wrappers[wrapper]))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])

@@ -107,6 +107,12 @@ def test_texts_repeated_in_every_article(spark):
     assert page_texts(spark, rows) == ({k: own.format(k) for k in range(6)} | {6 + k: own.format(k) + "\n\nRead our terms." for k in range(2)})
 
 
+def test_deeply_nested_pages(spark):
+    page = "<div>" * 3000 + "<nav>Menu</nav><article><p>Deep {}</p></article>" + "<i>" * 3000 + "</b>" * 3000
+    rows = [(k, "http://deep.pages/", page.format(k)) for k in range(3)] + [(3, "http://deep.text/", "<div>" * 5000 + "deep")]
+    assert page_texts(spark, rows) == {0: "Deep 0", 1: "Deep 1", 2: "Deep 2", 3: "deep"}
+
+
 def test_quotation_threads(spark):
     rows = [(1, 0, "a", "First line.\nSecond line."), (1, 1, "b", "> first   line.\n\nAnswer one"), (1, 2, "a", "On Monday b wrote:\n> > First line.\n> Answer one\nAnswer two"),
             (1, 3, "b", "New topic"), (2, 0, "a", None), (None, 0, "a", "> x"), (1, 3, "b", "New topic")]
