@@ -1,19 +1,20 @@
 """Link replies to what they quote, and order conversations by replies.
 
 Lines that start with ``>`` quote an earlier message, one mark for each
-level.  Quoted lines are normalised and hashed, and an equi-join finds the
+level.  Quoted lines are normalised and hashed, which finds the earlier
 messages of the conversation that wrote them.  A message answers the one
 that wrote most of what it quotes at the first level.  Following these links
 gives each message its thread and depth; the quotes themselves are removed.
 
-All of it is Spark expressions.  An original line is one row for each
-conversation, whatever the number of messages that repeat it, so common
-lines don't multiply.
+All of it is Spark expressions.  Each quoted line first meets only its latest
+writer, so common lines don't multiply.  Other writers are looked up only for
+messages whose lines have different latest writers, and only by those lines
+that a better source must have.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.session import store_rows
@@ -36,6 +37,42 @@ def _lines(messages: DataFrame, keep, level) -> DataFrame:
         "conv_id", "turn", _line_hash(F.col("line")).alias("hash"), F.length("line").alias("size"), level(F.col("line")).alias("level"))
 
 
+def _replies(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """The earlier message that wrote most of what each message quotes; of equal ones, the latest.
+
+    ``quoted`` has the lines that messages quote (``conv_id``, ``turn``,
+    ``hash``, ``size``), ``written`` those they wrote (``conv_id``, ``turn``,
+    ``hash``).
+    """
+    message = ["conv_id", "turn"]
+    known = F.col("conv_id").isNotNull() & F.col("turn").isNotNull()
+    quoted = quoted.filter(known).groupBy(*message, "hash").agg(F.sum("size").alias("size"))
+    written = written.filter(known).select(*message, "hash").distinct()
+    # At one turn, quoted lines (with a size) come before written ones, so only earlier writers count.
+    earlier = Window.partitionBy("conv_id", "hash").orderBy("turn", F.col("size").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    writer = F.when(F.col("size").isNull(), F.col("turn"))
+    lines = store_rows(quoted.unionByName(written, allowMissingColumns=True)
+                       .withColumn("source", F.max(writer).over(earlier)).withColumn("writers", F.count(writer).over(earlier))
+                       .filter("size is not null and source is not null"))
+    best = (lines.groupBy(*message, "source").agg(F.sum("size").alias("size"))
+            .groupBy(*message).agg(F.max("size").alias("least"), F.max("source").alias("reply_to"), F.count("*").alias("sources")))
+    replies = best.filter("sources = 1").select(*message, "reply_to")
+    mixed = store_rows(lines.join(best.filter("sources > 1").select(*message, "least"), message))
+    if mixed.isEmpty():
+        return replies
+    # A source of at least that size has a line besides the most common ones, which together are smaller, or is the latest writer of a single one.
+    common_first = Window.partitionBy(*message).orderBy(F.desc("writers"), "hash")
+    telling = (mixed.withColumn("place", F.row_number().over(common_first))
+               .withColumn("sum", F.sum("size").over(common_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+               .filter("place > 1 and sum >= least").select(*message, "hash"))
+    by_source = written.withColumnRenamed("turn", "source")
+    sources = (telling.join(by_source, ["conv_id", "hash"]).filter("source < turn").select(*message, "source")
+               .unionByName(mixed.select(*message, "source")).distinct())
+    scores = (sources.join(mixed.select(*message, "hash", "size"), message).join(by_source, ["conv_id", "source", "hash"])
+              .groupBy(*message, "source").agg(F.sum("size").alias("size")))
+    return replies.unionByName(scores.groupBy(*message).agg(F.max(F.struct("size", "source"))["source"].alias("reply_to")))
+
+
 def _threads(replies: DataFrame) -> DataFrame:
     """First message and depth of every reply, by doubling the length of links until all end at a first message.
 
@@ -69,11 +106,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     quoting = messages.filter(F.col("text").rlike(r"(?m)" + QUOTED))
     marks = lambda line: F.length(F.regexp_replace(F.regexp_extract(line, MARKS, 0), "[^>]", ""))
     quoted = store_rows(_lines(quoting, lambda x: x.rlike(QUOTED), marks))
-    written = (_lines(messages, lambda x: ~x.rlike(QUOTED), lambda _: F.lit(0)).groupBy("conv_id", "hash").agg(F.min("turn").alias("source")))
-    scores = (quoted.filter("level = 1").join(written, ["conv_id", "hash"]).filter("source < turn")
-              .groupBy("conv_id", "turn", "source").agg(F.sum("size").alias("size")))
-    replies = scores.groupBy("conv_id", "turn").agg(F.max(F.struct("size", "source"))["source"].alias("reply_to"))
-    replies = store_rows(replies)
+    written = _lines(messages, lambda x: ~x.rlike(QUOTED), lambda _: F.lit(0))
+    replies = store_rows(_replies(quoted.filter("level = 1"), written))
     levels = quoted.groupBy("conv_id", "turn").agg(F.count("*").alias("n_quoted"), F.max("level").alias("quote_levels"))
     lines = F.filter(F.split("text", r"\r?\n", -1), lambda x: ~x.rlike(QUOTED) & ~x.rlike(ATTRIBUTION))
     own = F.when(F.col("text").rlike(r"(?m)" + QUOTED), F.regexp_replace(F.array_join(lines, "\n"), r"^\s+|\s+$", "")).otherwise(F.col("text"))

@@ -120,3 +120,23 @@ def test_quotation_threads(spark):
     assert len(got) == 6
     assert [(got[1, k].thread, got[1, k].depth, got[1, k].reply_to) for k in range(4)] == [(0, 0, None), (0, 1, 0), (0, 2, 1), (3, 0, None)]
     assert (got[1, 1].text, got[1, 2].text, got[1, 2].quote_levels) == ("Answer one", "Answer two", 2)
+
+
+def test_replies_equal_a_plain_search(spark):
+    """Turns repeat and quote each other's lines at random; all are made up for the test."""
+    pick, rows, want = random.Random(8), [], {}
+    lines = ["a", "bb", "ccc", "dddd", "eeeeee", "a long line that comes back"]
+    for conv in range(40):
+        turns = []
+        for turn in range(12):
+            own, quoted = pick.sample(lines, pick.randrange(4)), pick.sample(lines, pick.randrange(4))
+            rows.append((conv, turn, "a", "\n".join([f"> {x}" for x in quoted] + own)))
+            scores = [(sum(len(x) + 2 for x in quoted if x in old), k) for k, old in enumerate(turns)]
+            size, source = max(scores, default=(0, None))
+            want[conv, turn] = source if size else None
+            turns.append(own)
+    repeated = ["A line of some length.", "x", "y", "A line of some length.", "> A line of some length.\nYes"]
+    rows += [(99, turn, "a", text) for turn, text in enumerate(repeated)]
+    want |= {(99, turn): 3 if turn == 4 else None for turn in range(5)}
+    got = quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r.conv_id, r.turn): r.reply_to for r in got} == want
