@@ -79,7 +79,10 @@ def by_delivery_date(store: IncidentStore, feed_stream: DataFrame, checkpoint: s
         rows = batch.select(*FEED_COLUMNS, F.to_date("received_at").alias("delivered"), F.lit(batch_name(checkpoint, batch_id)).alias("load"))
         store.history.write(log, rows, partition_by=["delivered", "load"], only_partitions_written=True)
         dates = [r["delivered"] for r in rows.select("delivered").distinct().collect()]
-        records = store.history.read(log).where(F.col("delivered").isin(dates)).select(*FEED_COLUMNS)
+        touched = F.col("delivered").isin([d for d in dates if d is not None])
+        if None in dates:
+            touched = touched | F.col("delivered").isNull()
+        records = store.history.read(log).where(touched).select(*FEED_COLUMNS)
         result = rows_of(records)
         delivered = F.to_date("window_start" if "window_start" in result.columns else "received_at")
         store.write(name, result.withColumn("delivered", delivered), partition_by=["delivered"], only_partitions_written=True)

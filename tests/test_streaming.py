@@ -81,3 +81,12 @@ def test_files_weeks_out_of_order_are_counted(spark, feed_setup):
         late.write.mode("append").partitionBy("source_file").parquet(folder)
         got = S.arrival_counts(store, S.read_feed_stream(spark, folder), checkpoint)
     assert got.agg(F.sum("records")).first()[0] == 2
+
+
+def test_records_without_a_delivery_time_are_counted(spark, feed_setup, tmp_path):
+    feed, names, _ = feed_setup
+    store = IncidentStore.default(spark, f"s_{uuid.uuid4().hex[:8]}")
+    some = feed.where(F.col("source_file").isin(names[:2]))
+    unknown = some.limit(5).withColumn("received_at", F.lit(None).cast(feed.schema["received_at"].dataType))
+    got = run_in_two_parts(spark, some.unionByName(unknown).localCheckpoint(), names[:2], str(tmp_path), S.arrival_counts, store)
+    assert got.where("window_start is null").agg(F.sum("records")).first()[0] == unknown.distinct().count()
