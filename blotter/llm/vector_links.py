@@ -7,6 +7,7 @@ them.  It stops where a neighbour just similar enough to count would already
 have been met with the wanted recall.  Of two vectors, only the one with the
 later cell visits the other, so each pair is compared once, exactly.
 
+Vectors of different lengths never link, so each length has a grid of its own.
 Equal vectors are compared as one.  Cells with many vectors are cut into
 blocks, and each pair of blocks is compared on its own.  Comparisons return
 numbers of links and a spanning set of them, never all pairs.
@@ -116,20 +117,23 @@ def _unit(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1)[:, None]
 
 
-def _places(grid):
-    """Each vector in its own cell, and in the earlier cells that it visits."""
+def _places(grids):
+    """Each vector in its own cell, and in the earlier cells that it visits; lengths without a grid have one cell."""
     def run(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = _unit(batch.column("embedding"))
-            home = grid.value.home(x)
-            rows, cells = grid.value.visits(x)
-            earlier = cells < home[rows]
-            rows, cells = np.concatenate((np.arange(len(x)), rows[earlier])), np.concatenate((home, cells[earlier]))
-            out = batch.take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([*out.columns, pa.array(cells, pa.int64()), pa.array(np.arange(len(rows)) < len(x))],
-                                             names=[*out.schema.names, "cell", "stored"])
+        for whole in batches:
+            sizes = whole.column("size").to_numpy()
+            for size in np.unique(sizes):
+                batch = whole.filter(pa.array(sizes == size))
+                rows, cells = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+                if grid := grids.value.get(int(size)):
+                    x = _unit(batch.column("embedding"))
+                    home = grid.home(x)
+                    visiting, visited = grid.visits(x)
+                    earlier = visited < home[visiting]
+                    rows, cells = np.concatenate((rows, visiting[earlier])), np.concatenate((home, visited[earlier]))
+                out = batch.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([*out.columns, pa.array(cells, pa.int64()), pa.array(np.arange(len(rows)) < batch.num_rows)],
+                                                 names=[*out.schema.names, "cell", "stored"])
 
     return run
 
@@ -159,38 +163,42 @@ def _compare(minimum: float):
 
 
 def link_vectors(vectors: DataFrame, minimum: float = 0.93, recall: float = 0.995) -> DataFrame:
-    """Link vectors of one label whose cosine is at least ``minimum``.
+    """Link vectors of one label and length whose cosine is at least ``minimum``.
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``; other columns
     are ignored.  Returns one row for each input row: ``vec_id``, ``n_links``
     (other vectors linked directly), ``component_id`` (the least vec_id
     reachable by links) and ``kept`` (whether that is its own).  A vector is
     linked with nothing if it or its label or id is null, if it is zero or
-    empty, has a null, infinite or undefined component, or hasn't the most common
-    number of components.  ``recall`` is the expected share of links found
-    among those just at ``minimum``.
+    empty, or has a null, infinite or undefined component.  ``recall`` is the
+    expected share of links found among those just at ``minimum``.
     """
     spark = vectors.sparkSession
     vectors = vectors.select("vec_id", "embedding", "label")
     usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
               & F.forall("embedding", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
               & F.exists("embedding", lambda v: v != 0))
-    common = vectors.filter(usable).groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    usable = F.coalesce(usable & (F.size("embedding") == (common["size"] if common else 0)), F.lit(False))
+    usable = F.coalesce(usable, F.lit(False))
     sound = vectors.filter(usable)
     alone = vectors.filter(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if common is None:
+    counts = {r["size"]: r["count"] for r in sound.groupBy(F.size("embedding").alias("size")).count().collect()}
+    if not counts:
         return alone.withColumn("kept", F.col("vec_id").isNotNull())
-    classes = store_rows(sound.groupBy("label", "embedding").agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("weight")))
-    sample = classes.orderBy(F.xxhash64("node")).limit(MAX_SAMPLE).select("embedding").toArrow().column("embedding").combine_chunks()
-    grid = spark.sparkContext.broadcast(fit_grid(_unit(sample), common["count"], minimum, recall))
+    classes = store_rows(sound.groupBy("label", "embedding").agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("weight"))
+                         .withColumn("size", F.size("embedding")))
+    grids = {}
+    for size, count in counts.items():
+        if count >= 4 * PER_CELL:  # fewer fit into one cell
+            sample = classes.filter(F.col("size") == size).orderBy(F.xxhash64("node")).limit(MAX_SAMPLE).select("embedding").toArrow()
+            grids[size] = fit_grid(_unit(sample.column("embedding").combine_chunks()), count, minimum, recall)
+    grids = spark.sparkContext.broadcast(grids)
     schema = classes.schema.simpleString()[7:-1].replace(":", " ")
-    places = store_rows(classes.mapInArrow(_places(grid), f"{schema}, cell long, stored boolean"))
-    blocks = places.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = (places.join(blocks, ["label", "cell"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    places = store_rows(classes.mapInArrow(_places(grids), f"{schema}, cell long, stored boolean"))
+    blocks = places.groupBy("label", "size", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = (places.join(blocks, ["label", "size", "cell"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
-    found = store_rows(placed.groupBy("label", "cell", "low", "high").applyInArrow(_compare(minimum), "node long, links long, root long"))
+    found = store_rows(placed.groupBy("label", "size", "cell", "low", "high").applyInArrow(_compare(minimum), "node long, links long, root long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("node", "root")).withColumnRenamed("component", "component_id")
     ends = (classes.join(links, "node", "left").join(parts, "node", "left")

@@ -67,6 +67,15 @@ def test_vector_links_equal_all_pairs(spark):
     assert all((got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True) for k in range(500, 506))
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    pick = np.random.default_rng(6)
+    rows = [(1000 * n + k, [float(v) for v in x], 0) for n, size, count in ((0, 8, 1000), (1, 5, 900), (2, 3, 2)) for k, x in enumerate(pick.normal(size=(count, size)))]
+    copies = [(key + 10_000, [2 * v for v in x], label) for key, x, label in rows]
+    got = {r.vec_id: r for r in vector_links.link_vectors(spark.createDataFrame(rows + copies, "vec_id long, embedding array<double>, label int")).collect()}
+    assert len(got) == 2 * len(rows)
+    assert all(got[key].n_links >= 1 and got[key].component_id == got[key + 10_000].component_id and not got[key + 10_000].kept for key, _, _ in rows)
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.com/en/1", "https://www.example.com/en/?q", "x://example.com/e", "x://example.net/es/", "x://notnet/es/", "//example.com/en/", None, "x://net?/es/"]
     rules = spark.createDataFrame(url_rules.PAGE_RULES, "verdict string, rule string")
