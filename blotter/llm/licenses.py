@@ -18,7 +18,8 @@ from blotter.sources.tables import read_input
 
 #: A sentence is looked at only if it has one of these.
 SIGNS = re.compile(r"licen[sc]|copyright|permission|warrant|redistribut|public domain|rights reserved|as[ -]is\W{1,3}basis", re.I)
-SENTENCE_END = re.compile(r"(?<=[.!?;])\s+|\n\s*\n")
+#: Semicolons don't end a sentence: licence notices have them within one.
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
 COMMENT_MARKS = re.compile(r"^[ \t]*(?://+|/?\*+/?|#+|;+|--+|<!--|%+)[ \t]?", re.M)
 
 #: Known licence sentences: identifier, and what the normalised sentence contains.
