@@ -6,14 +6,15 @@ benchmark passages, and credentials; what is left is tokenised and packed.
 returns the documents it keeps with all their columns, the last one the
 pieces of the packed sequences.
 
-A row without a doc_id is never dropped, since decisions are kept by id.
-Rows that share an id are kept or dropped together; the near-copy stage
-keeps one of them.
+Decisions are kept by row, not by id: each stage that drops documents numbers
+its rows first, so rows without a doc_id and different texts under one id are
+judged each by itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.llm.decontamination import find_contamination
 from blotter.llm.jaccard_join import group_similar
@@ -24,31 +25,50 @@ from blotter.session import store_rows
 from blotter.sources.tables import read_input
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose id isn't among the dropped ones; only ids are stored and compared."""
-    return docs.join(store_rows(dropped.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+#: Column that numbers the rows of a stage.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a unique number for each row, stored so that it stays the same."""
+    return store_rows(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """Numbered documents as operators read them, with the row's number for an id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered documents but the dropped ones, without the numbers; only numbers are stored and compared."""
+    return rows.join(store_rows(dropped.select(F.col("doc_id").alias(ROW))), ROW, "left_anti").drop(ROW)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return without(docs, score_quality(docs, read_input(spark, data_dir, "labels")).filter("predicted = 0"))
+    rows = numbered(docs)
+    labels = read_input(spark, data_dir, "labels").join(rows.select("doc_id", ROW), "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
+    return without(rows, score_quality(by_row(rows), labels).filter("predicted = 0"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies.
 
-    Near copies share four fifths of their runs of five words, or more.
+    Near copies share four fifths of their runs of five words, or more.  One
+    without an id is kept only if its whole group has none.
     """
-    kept = without(docs, group_similar(docs, size=5, percent=80).filter("doc_id != component_id"))
-    repeated = store_rows(docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null"))
-    if repeated.isEmpty():
-        return kept
-    return without(kept, repeated).unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    rows = numbered(docs)
+    groups = store_rows(group_similar(by_row(rows), size=5, percent=80).select(F.col("doc_id").alias(ROW), "component_id"))
+    several = groups.filter(F.col(ROW) != F.col("component_id")).select("component_id").distinct()
+    copies = store_rows(groups.join(several, "component_id", "left_semi").join(rows.select(ROW, "doc_id"), ROW))
+    first = copies.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW].alias(ROW))
+    return without(rows, copies.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold passages of benchmark items."""
-    return without(docs, find_contamination(docs, read_input(spark, data_dir, "benchmark")).filter("contaminated"))
+    rows = numbered(docs)
+    return without(rows, find_contamination(by_row(rows), read_input(spark, data_dir, "benchmark")).filter("contaminated"))
 
 
 def remove_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
