@@ -135,4 +135,5 @@ def test_hot_key_deduplicates_exactly(spark, raw):
         if r["id"] not in best or sort_key(r) < sort_key(best[r["id"]]):
             best[r["id"]] = r
     assert rows(got) == sorted((tuple(r) for r in best.values()), key=repr)
-    assert "partial_min" in got._jdf.queryExecution().executedPlan().toString()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
