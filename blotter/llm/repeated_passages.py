@@ -9,12 +9,13 @@ sampled ones first, the others by means of them.
   first of them lies equally far from their starts.
 * A sampled suffix whose first PREFIX bytes occur in one document only can't
   take part in a repeat, so only the others go on.
-* Each of them is named by the bytes around it that the remaining suffixes up
-  to it need.  Names reach SPAN bytes at once, so no recursion is needed.
-* Remaining suffixes are merged in under the sampled suffix that follows, and
-  those that agree in their first SPAN bytes go to the least document.
+* They are sorted by prefix, and the remaining suffixes are merged in under the
+  sampled one that follows each.  So suffixes that agree in their first SPAN
+  bytes meet, and all but those of the least document are repeats.  The bytes
+  sorted reach SPAN at once, so names need no recursion.
 
-What is sorted and shuffled is a twentieth of all positions, not all of them.
+Of all positions, about one in fifty is sorted.  Copies of whole texts take no
+part: they are known by their digests.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.words import mix, slices, utf8
@@ -37,6 +38,10 @@ PREFIX, SHORT = 28, 6
 _REACH = PREFIX - SHORT
 #: Text whose sampled prefixes are compared in one task.
 GROUP_BYTES = 1 << 24
+#: Passages that a task remembers, to decide repeats of them before the sort.
+KNOWN_PASSAGES = 1 << 19
+#: Different surroundings of one prefix that a task compares in memory.
+SURROUNDINGS = 1 << 14
 
 _LOW = np.uint64(0xFFFFFFFF)
 _HIGH = np.uint64(32)
@@ -151,10 +156,15 @@ def _repeated(table: pa.Table) -> pa.Table:
                      "repeated": _lists(pa.array(keys), np.r_[starts, len(keys)])})
 
 
-def _named(groups: int):
-    """Sampled suffixes with repeated prefixes, each named by the bytes that the suffixes up to it need."""
+def _surrounded(groups: int):
+    """Sampled suffixes with repeated prefixes, each with the bytes around its prefix that the suffixes up to it need.
+
+    Where a smaller document of the same task has the same bytes, all these
+    suffixes are repeats: the mask says so at once and the bytes are left out.
+    """
 
     def run(batches):
+        seen = {}
         for whole in batches:
             for batch in slices(whole, "text"):
                 data, bounds = utf8(batch.column("text"))
@@ -167,18 +177,69 @@ def _named(groups: int):
                 last = np.minimum(at, bounds[text + 1] - SPAN)
                 repeated = np.isin(_keys(prefixes, groups), batch.column("repeated").flatten().to_numpy())
                 kept = np.flatnonzero(repeated & (last >= start))
-                raw, seen, names, passages = data.tobytes(), set(), [], []
-                for a, b in zip(start[kept].tolist(), (last[kept] + SPAN).tolist()):
+                at, text, start, last, prefixes = at[kept], text[kept], start[kept], last[kept], prefixes[kept]
+                raw, ids, around, masks = data.tobytes(), batch.column("doc_id").to_pylist(), [], []
+                for p, t, a, b in zip(at.tolist(), text.tolist(), start.tolist(), (last + SPAN).tolist()):
                     passage = raw[a:b]
-                    name = int.from_bytes(hashlib.blake2b(passage, digest_size=8).digest(), "little", signed=True)
-                    names.append(name)
-                    passages.append(None if name in seen else passage)
-                    seen.add(name)
+                    if seen.setdefault(passage, ids[t]) < ids[t]:
+                        around.append(None)
+                        masks.append((1 << (b - SPAN - a + 1)) - 1)
+                    else:
+                        seen[passage] = ids[t]
+                        around.append(raw[a:p] + raw[p + PREFIX : b])
+                        masks.append(0)
+                if len(seen) > KNOWN_PASSAGES:
+                    seen.clear()
+                masks = np.array(masks, dtype=np.int32)
+                # Decided ones only pass through the sort, so they are dealt over all tasks.
+                prefixes = np.where(masks > 0, mix(prefixes + np.arange(len(at), dtype=np.uint64)), prefixes)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(text[kept])), batch.column("version").take(pa.array(text[kept])),
-                     pa.array((start - bounds[text])[kept], pa.int32()), pa.array((last - start + 1)[kept], pa.int32()),
-                     pa.array(prefixes[kept].view(np.int64)), pa.array(names, pa.int64()), pa.array(passages, pa.binary())],
-                    names=["doc_id", "version", "start", "suffixes", "prefix", "name", "passage"])
+                    [pa.array(prefixes.view(np.int64)), batch.column("doc_id").take(pa.array(text)),
+                     batch.column("twin").take(pa.array(text)), pa.array(start - bounds[text], pa.int32()), pa.array(masks),
+                     pa.array(at - start, pa.int32()), pa.array(around, pa.binary())],
+                    names=["prefix", "doc_id", "twin", "start", "mask", "before", "around"])
+
+    return run
+
+
+def _merged(surroundings: int):
+    """Compare the suffixes merged in under each sampled prefix, in order of their documents.
+
+    A prefix in more different surroundings than a task should hold is left
+    open: its rows keep their bytes, and so do those it was compared with.
+    """
+
+    def run(batches):
+        prefix, known, first, is_open = None, {}, {}, False
+        for batch in batches:
+            out = []
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                at, doc, twin, start, mask, before, around = row
+                if around is None:
+                    out.append(row)
+                    continue
+                if at != prefix:
+                    prefix, known, first, is_open = at, {}, {}, False
+                suffixes = len(around) - (SPAN - PREFIX) + 1
+                name = (before, around)
+                if name in known:
+                    least, mask = known[name]
+                    mask = mask if least == doc else (1 << suffixes) - 1
+                elif is_open:
+                    out.append((at, doc, twin, start, 0, before, around))
+                    continue
+                else:
+                    for k in range(suffixes):
+                        if first.setdefault((before - k, around[k : k + SPAN - PREFIX]), doc) < doc:
+                            mask |= 1 << k
+                    known[name] = doc, mask
+                    if len(known) == surroundings:
+                        is_open = True
+                        out += [(at, least, None, None, 0, *name) for name, (least, _) in known.items()]
+                if mask:
+                    out.append((at, doc, twin, start, mask, None, None))
+            columns = list(zip(*out)) or [()] * 7
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, batch.schema)], schema=batch.schema)
 
     return run
 
@@ -196,7 +257,9 @@ def _cut(batches):
                 at = (bounds[owner] + start + bit)[(mask >> bit) & 1 == 1]
                 np.add.at(marks, at, 1)
                 np.add.at(marks, at + SPAN, -1)
-            gone = np.cumsum(marks[:-1]) > 0
+            sizes = np.diff(bounds)
+            copied = batch.column("is_copy").fill_null(False).to_numpy(zero_copy_only=False) & (sizes >= SPAN)
+            gone = (np.cumsum(marks[:-1]) > 0) | np.repeat(copied, sizes)
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
             inner = bounds[:-1][bounds[:-1] < len(data)]
@@ -204,49 +267,58 @@ def _cut(batches):
             removed, spans = (np.diff(np.r_[0, np.cumsum(x)][bounds]) for x in (gone, opens))
             digests = [hashlib.sha256(data[a:b][~gone[a:b]].tobytes()).hexdigest() for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(bounds), pa.int64()), pa.array(removed, pa.int64()),
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(spans, pa.int64()), pa.array(digests, pa.string())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Where each document repeats an earlier one.
+def _settled(rows: DataFrame) -> DataFrame:
+    """Masks of the rows that the merge left open, by grouping each of their suffixes."""
+    width = SPAN - PREFIX
+    suffix = F.expr(f"transform(sequence(0, length(around) - {width}), k -> struct(before - k, substring(around, k + 1, {width})))")
+    suffixes = rows.where("around IS NOT NULL").select("prefix", "doc_id", "twin", "start", F.posexplode(suffix).alias("k", "suffix"))
+    first = suffixes.groupBy("prefix", "suffix").agg(F.min("doc_id").alias("first"))
+    return (suffixes.where("start IS NOT NULL").join(first, ["prefix", "suffix"]).where("first < doc_id")
+            .groupBy("doc_id", "twin", "start").agg(F.expr("bit_or(shiftleft(1, k))").alias("mask")))
+
 
-    ``docs`` has ``doc_id``, ``version`` (which tells texts of one id apart)
-    and ``text``.  One row per document that does: ``doc_id``, ``version`` and
-    ``runs``, each a ``start`` and a ``mask`` whose bit k says that the SPAN
-    bytes from start + k on also start in a document with a smaller id.
+def repeated_runs(texts: DataFrame, versions: DataFrame, surroundings: int = SURROUNDINGS) -> DataFrame:
+    """Where each text repeats a part of an earlier document.
+
+    ``texts`` has ``doc_id``, ``version`` and ``text``; ``versions`` is what
+    :func:`text_versions` makes of it.  One row per text that does:
+    ``doc_id``, ``twin`` and ``runs``, each a ``start`` and a ``mask`` whose
+    bit k says that the SPAN bytes from start + k on also start in a document
+    with a smaller id.
     """
-    docs = docs.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= SPAN))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.where(F.octet_length("text") >= SPAN)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(8, -(-size // GROUP_BYTES))
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = texts.schema["doc_id"].dataType.simpleString()
 
-    prefixes = docs.select("doc_id", "text").mapInArrow(_prefixes(groups), f"task long, home long, answered boolean, docs array<{kind}>, prefixes array<int>")
+    prefixes = texts.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
+        _prefixes(groups), f"task long, home long, answered boolean, docs array<{kind}>, prefixes array<int>")
     shared = prefixes.groupBy("task").applyInArrow(_repeated, f"doc_id {kind}, repeated array<long>")
     by_doc = shared.groupBy("doc_id").agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
-    named = store_rows(docs.join(by_doc, "doc_id").select("doc_id", "version", "text", "repeated").mapInArrow(
-        _named(groups), f"doc_id {kind}, version long, start int, suffixes int, prefix long, name long, passage binary"))
-
-    # Equal names: all suffixes up to the sampled one repeat, and the least document has them first.
-    name = ["prefix", "name"]
-    names = store_rows(named.groupBy(*name).agg(F.min("doc_id").alias("least"), F.max("passage").alias("passage")))
-    # Different names under one prefix may still share some of these suffixes.
-    mixed = names.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
-    suffix = F.expr(f"transform(sequence(0, length(passage) - {SPAN}), k -> xxhash64(substring(passage, k + 1, {SPAN})))")
-    suffixes = names.join(mixed, "prefix").select(*name, "least", F.posexplode(suffix).alias("k", "suffix"))
-    first = suffixes.groupBy("prefix", "suffix").agg(F.min("least").alias("first"), F.max("least").alias("last")).where("first < last")
-    partly = suffixes.join(first, ["prefix", "suffix"]).where("first < least").groupBy(*name).agg(
-        F.expr("bit_or(shiftleft(1, k))").alias("mask"))
-    decided = names.drop("passage").join(partly, name, "left")
-
-    whole = F.expr("shiftleft(1, suffixes) - 1")
-    mask = F.when(F.col("doc_id") > F.col("least"), whole).otherwise(F.col("mask"))
-    return (named.drop("passage").join(decided, name).select("doc_id", "version", "start", mask.alias("mask")).where("mask IS NOT NULL")
-            .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "mask")).alias("runs")))
-
-
-def remove_repeats(docs: DataFrame) -> DataFrame:
+    own = versions.where("doc_id = least").select("doc_id", "version", "twin").join(by_doc, "doc_id")
+    columns = f"prefix long, doc_id {kind}, twin int, start int, mask int, before int, around binary"
+    sampled_suffixes = texts.join(own, ["doc_id", "version"]).select("doc_id", "twin", "text", "repeated").mapInArrow(
+        _surrounded(groups), columns)
+    merged = store_rows(sampled_suffixes.repartition("prefix").sortWithinPartitions("prefix", "doc_id").mapInArrow(
+        _merged(surroundings), columns))
+    repeats = merged.where("around IS NULL").select("doc_id", "twin", "start", "mask").unionByName(_settled(merged))
+    return repeats.groupBy("doc_id", "twin").agg(F.collect_list(F.struct("start", "mask")).alias("runs"))
+
+
+def text_versions(texts: DataFrame) -> DataFrame:
+    """Each document's different texts: ``doc_id``, ``version``, ``twin`` (its number) and ``least``, the first id with that text."""
+    versions = texts.where("doc_id IS NOT NULL").select("doc_id", "version").distinct()
+    least = versions.groupBy("version").agg(F.min("doc_id").alias("least"))
+    return store_rows(versions.join(least, "version").withColumn(
+        "twin", F.row_number().over(Window.partitionBy("doc_id").orderBy("version"))))
+
+
+def remove_repeats(docs: DataFrame, surroundings: int = SURROUNDINGS) -> DataFrame:
     """Remove every byte covered by a string of SPAN bytes that also starts in a document with a smaller id.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns
@@ -254,12 +326,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept_sha256`` of
     the bytes left.  A null text counts as empty.  Rows without an id neither
     lose anything nor count as earlier, and rows that repeat an id don't
-    count as earlier than each other.
+    count as earlier than each other.  ``surroundings`` bounds what a task
+    compares in memory for one sampled prefix; the rest is grouped by Spark.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
-    marked = docs.join(repeated_runs(docs), ["doc_id", "version"], "left")
-    return marked.select("doc_id", "text", "runs").mapInArrow(
+    texts = docs.select("doc_id", F.sha2("text", 256).alias("version"), "text")
+    versions = text_versions(texts)
+    found = versions.join(repeated_runs(texts, versions, surroundings), ["doc_id", "twin"], "left").select(
+        "doc_id", "version", F.expr("doc_id > least").alias("is_copy"), "runs")
+    return texts.join(found, ["doc_id", "version"], "left").select("doc_id", "text", "is_copy", "runs").mapInArrow(
         _cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

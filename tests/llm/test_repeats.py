@@ -3,7 +3,9 @@
 import hashlib
 import random
 
-from blotter.llm.repeated_passages import remove_repeats
+import pytest
+
+from blotter.llm.repeated_passages import SURROUNDINGS, remove_repeats
 
 TEXT = "doc_id long, text string"
 
@@ -29,12 +31,13 @@ def plainly(rows):
     return sorted(out, key=repr)
 
 
-def found(spark, rows):
+def found(spark, rows, surroundings=SURROUNDINGS):
     docs = spark.createDataFrame(rows, TEXT).selectExpr("*", "1 as version", "'a' as runs", "2 as prefix", "3 as n_bytes")
-    return sorted((tuple(r) for r in remove_repeats(docs).collect()), key=repr)
+    return sorted((tuple(r) for r in remove_repeats(docs, surroundings).collect()), key=repr)
 
 
-def test_shared_and_edited_passages(spark):
+@pytest.mark.parametrize("surroundings", [SURROUNDINGS, 3])
+def test_shared_and_edited_passages(spark, surroundings):
     pick = random.Random(5)
     words = [f"w{k}" for k in range(300)] + ["é", "漢字", "  ", "\n"]
 
@@ -51,7 +54,7 @@ def test_shared_and_edited_passages(spark):
             parts += [passage[cut:] if pick.random() < 0.5 else passage[: len(passage) - cut], prose(pick.randrange(0, 10))]
         rows.append((key, pick.choice(["", " "]).join(parts)))
     pick.shuffle(rows)
-    got = found(spark, rows)
+    got = found(spark, rows, surroundings)
     assert got == plainly(rows)
     assert sum(r[2] > 0 for r in got) > 50
 
