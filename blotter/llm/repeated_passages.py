@@ -40,6 +40,8 @@ _REACH = PREFIX - SHORT
 GROUP_BYTES = 1 << 24
 #: Passages that a task remembers, to decide repeats of them before the sort.
 KNOWN_PASSAGES = 1 << 19
+#: Text that is worked on at once.
+SLICE_BYTES = 1 << 21
 #: Different surroundings of one prefix that a task compares in memory.
 SURROUNDINGS = 1 << 14
 
@@ -148,12 +150,31 @@ def _repeated(table: pa.Table) -> pa.Table:
     lengths = np.diff(np.r_[starts, len(keys)])
     several = (codes[starts] < 0) | (codes[starts] != codes[starts + lengths - 1])
     kept = (np.repeat(several, lengths) | answered) & (codes >= 0)
-    codes, keys = codes[kept], keys[kept]
-    order = np.argsort(codes, kind="stable")
-    codes, keys = codes[order], keys[order]
-    starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]]) if len(codes) else np.empty(0, dtype=np.int64)
-    return pa.table({"doc_id": docs.dictionary.take(pa.array(codes[starts])),
-                     "repeated": _lists(pa.array(keys), np.r_[starts, len(keys)])})
+    return pa.table({"doc_id": docs.dictionary.take(pa.array(codes[kept])), "repeated": pa.array(keys[kept])})
+
+
+def _packed(batches):
+    """Texts compressed, for the way to where they are joined."""
+    for batch in batches:
+        texts = [x.as_py() or b"" for x in batch.column("text").cast(pa.binary())]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("version"), pa.array(map(len, texts), pa.int32()),
+             pa.array([pa.compress(x, codec="zstd", asbytes=True) if x else x for x in texts], pa.binary())],
+            names=["doc_id", "version", "size", "packed"])
+
+
+def _unpacked(batches):
+    """Batches of about SLICE_BYTES of text, with the bytes of their texts end to end and the texts' bounds."""
+    for batch in batches:
+        bounds = np.r_[0, np.cumsum(batch.column("size").to_numpy(), dtype=np.int64)]
+        at = 0
+        while at < batch.num_rows:
+            stop = max(at + 1, int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, "right")) - 1)
+            part = batch.slice(at, stop - at)
+            texts = [pa.decompress(x.as_py(), n, codec="zstd", asbytes=True) if n else b""
+                     for x, n in zip(part.column("packed"), part.column("size").to_pylist())]
+            yield part, b"".join(texts), bounds[at : stop + 1] - bounds[at]
+            at = stop
 
 
 def _surrounded(groups: int):
@@ -165,39 +186,38 @@ def _surrounded(groups: int):
 
     def run(batches):
         seen = {}
-        for whole in batches:
-            for batch in slices(whole, "text"):
-                data, bounds = utf8(batch.column("text"))
-                at, text, prefixes = sampled(data, bounds)
-                if not len(at):
-                    continue
-                before = np.r_[-1, at[:-1]]
-                before = np.where(np.r_[True, text[1:] != text[:-1]], bounds[text] - 1, before)
-                start = np.maximum(before, at - _REACH - 1) + 1
-                last = np.minimum(at, bounds[text + 1] - SPAN)
-                repeated = np.isin(_keys(prefixes, groups), batch.column("repeated").flatten().to_numpy())
-                kept = np.flatnonzero(repeated & (last >= start))
-                at, text, start, last, prefixes = at[kept], text[kept], start[kept], last[kept], prefixes[kept]
-                raw, ids, around, masks = data.tobytes(), batch.column("doc_id").to_pylist(), [], []
-                for p, t, a, b in zip(at.tolist(), text.tolist(), start.tolist(), (last + SPAN).tolist()):
-                    passage = raw[a:b]
-                    if seen.setdefault(passage, ids[t]) < ids[t]:
-                        around.append(None)
-                        masks.append((1 << (b - SPAN - a + 1)) - 1)
-                    else:
-                        seen[passage] = ids[t]
-                        around.append(raw[a:p] + raw[p + PREFIX : b])
-                        masks.append(0)
-                if len(seen) > KNOWN_PASSAGES:
-                    seen.clear()
-                masks = np.array(masks, dtype=np.int32)
-                # Decided ones only pass through the sort, so they are dealt over all tasks.
-                prefixes = np.where(masks > 0, mix(prefixes + np.arange(len(at), dtype=np.uint64)), prefixes)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(prefixes.view(np.int64)), batch.column("doc_id").take(pa.array(text)),
-                     batch.column("twin").take(pa.array(text)), pa.array(start - bounds[text], pa.int32()), pa.array(masks),
-                     pa.array(at - start, pa.int32()), pa.array(around, pa.binary())],
-                    names=["prefix", "doc_id", "twin", "start", "mask", "before", "around"])
+        for batch, raw, bounds in _unpacked(batches):
+            data = np.frombuffer(raw, dtype=np.uint8)
+            at, text, prefixes = sampled(data, bounds)
+            if not len(at):
+                continue
+            before = np.r_[-1, at[:-1]]
+            before = np.where(np.r_[True, text[1:] != text[:-1]], bounds[text] - 1, before)
+            start = np.maximum(before, at - _REACH - 1) + 1
+            last = np.minimum(at, bounds[text + 1] - SPAN)
+            repeated = np.isin(_keys(prefixes, groups), batch.column("repeated").flatten().to_numpy())
+            kept = np.flatnonzero(repeated & (last >= start))
+            at, text, start, last, prefixes = at[kept], text[kept], start[kept], last[kept], prefixes[kept]
+            ids, around, masks = batch.column("doc_id").to_pylist(), [], []
+            for p, t, a, b in zip(at.tolist(), text.tolist(), start.tolist(), (last + SPAN).tolist()):
+                passage = raw[a:b]
+                if seen.setdefault(passage, ids[t]) < ids[t]:
+                    around.append(None)
+                    masks.append((1 << (b - SPAN - a + 1)) - 1)
+                else:
+                    seen[passage] = ids[t]
+                    around.append(raw[a:p] + raw[p + PREFIX : b])
+                    masks.append(0)
+            if len(seen) > KNOWN_PASSAGES:
+                seen.clear()
+            masks = np.array(masks, dtype=np.int32)
+            # Decided ones only pass through the sort, so they are dealt over all tasks.
+            prefixes = np.where(masks > 0, mix(prefixes + np.arange(len(at), dtype=np.uint64)), prefixes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(prefixes.view(np.int64)), batch.column("doc_id").take(pa.array(text)),
+                 batch.column("twin").take(pa.array(text)), pa.array(start - bounds[text], pa.int32()), pa.array(masks),
+                 pa.array(at - start, pa.int32()), pa.array(around, pa.binary())],
+                names=["prefix", "doc_id", "twin", "start", "mask", "before", "around"])
 
     return run
 
@@ -246,30 +266,29 @@ def _merged(surroundings: int):
 
 def _cut(batches):
     """Remove the marked bytes of each text."""
-    for whole in batches:
-        for batch in slices(whole, "text"):
-            data, bounds = utf8(batch.column("text"))
-            marks = np.zeros(len(data) + 1, dtype=np.int32)
-            runs = batch.column("runs")
-            owner = np.repeat(np.arange(batch.num_rows), runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            start, mask = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in runs.flatten().flatten())
-            for bit in range(_REACH + 1):
-                at = (bounds[owner] + start + bit)[(mask >> bit) & 1 == 1]
-                np.add.at(marks, at, 1)
-                np.add.at(marks, at + SPAN, -1)
-            sizes = np.diff(bounds)
-            copied = batch.column("is_copy").fill_null(False).to_numpy(zero_copy_only=False) & (sizes >= SPAN)
-            gone = (np.cumsum(marks[:-1]) > 0) | np.repeat(copied, sizes)
-            opens = gone.copy()
-            opens[1:] &= ~gone[:-1]
-            inner = bounds[:-1][bounds[:-1] < len(data)]
-            opens[inner] = gone[inner]
-            removed, spans = (np.diff(np.r_[0, np.cumsum(x)][bounds]) for x in (gone, opens))
-            digests = [hashlib.sha256(data[a:b][~gone[a:b]].tobytes()).hexdigest() for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(spans, pa.int64()), pa.array(digests, pa.string())],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+    for batch, raw, bounds in _unpacked(batches):
+        data = np.frombuffer(raw, dtype=np.uint8)
+        marks = np.zeros(len(data) + 1, dtype=np.int32)
+        runs = batch.column("runs")
+        owner = np.repeat(np.arange(batch.num_rows), runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        start, mask = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in runs.flatten().flatten())
+        for bit in range(_REACH + 1):
+            at = (bounds[owner] + start + bit)[(mask >> bit) & 1 == 1]
+            np.add.at(marks, at, 1)
+            np.add.at(marks, at + SPAN, -1)
+        sizes = np.diff(bounds)
+        copied = batch.column("is_copy").fill_null(False).to_numpy(zero_copy_only=False) & (sizes >= SPAN)
+        gone = (np.cumsum(marks[:-1]) > 0) | np.repeat(copied, sizes)
+        opens = gone.copy()
+        opens[1:] &= ~gone[:-1]
+        inner = bounds[:-1][bounds[:-1] < len(data)]
+        opens[inner] = gone[inner]
+        removed, spans = (np.diff(np.r_[0, np.cumsum(x)][bounds]) for x in (gone, opens))
+        digests = [hashlib.sha256(data[a:b][~gone[a:b]].tobytes()).hexdigest() for a, b in zip(bounds, bounds[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
+             pa.array(spans, pa.int64()), pa.array(digests, pa.string())],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
 def _settled(rows: DataFrame) -> DataFrame:
@@ -282,6 +301,12 @@ def _settled(rows: DataFrame) -> DataFrame:
             .groupBy("doc_id", "twin", "start").agg(F.expr("bit_or(shiftleft(1, k))").alias("mask")))
 
 
+def packed_texts(texts: DataFrame) -> DataFrame:
+    """``doc_id``, ``version``, and each text's ``size`` and compressed bytes."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", "version", "text").mapInArrow(_packed, f"doc_id {kind}, version string, size int, packed binary")
+
+
 def repeated_runs(texts: DataFrame, versions: DataFrame, surroundings: int = SURROUNDINGS) -> DataFrame:
     """Where each text repeats a part of an earlier document.
 
@@ -298,11 +323,11 @@ def repeated_runs(texts: DataFrame, versions: DataFrame, surroundings: int = SUR
 
     prefixes = texts.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
         _prefixes(groups), f"task long, home long, answered boolean, docs array<{kind}>, prefixes array<int>")
-    shared = prefixes.groupBy("task").applyInArrow(_repeated, f"doc_id {kind}, repeated array<long>")
-    by_doc = shared.groupBy("doc_id").agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
+    shared = prefixes.groupBy("task").applyInArrow(_repeated, f"doc_id {kind}, repeated long")
+    by_doc = shared.groupBy("doc_id").agg(F.collect_list("repeated").alias("repeated"))
     own = versions.where("doc_id = least").select("doc_id", "version", "twin").join(by_doc, "doc_id")
     columns = f"prefix long, doc_id {kind}, twin int, start int, mask int, before int, around binary"
-    sampled_suffixes = texts.join(own, ["doc_id", "version"]).select("doc_id", "twin", "text", "repeated").mapInArrow(
+    sampled_suffixes = packed_texts(texts).join(own, ["doc_id", "version"]).select("doc_id", "twin", "size", "packed", "repeated").mapInArrow(
         _surrounded(groups), columns)
     merged = store_rows(sampled_suffixes.repartition("prefix").sortWithinPartitions("prefix", "doc_id").mapInArrow(
         _merged(surroundings), columns))
@@ -334,7 +359,7 @@ def remove_repeats(docs: DataFrame, surroundings: int = SURROUNDINGS) -> DataFra
     versions = text_versions(texts)
     found = versions.join(repeated_runs(texts, versions, surroundings), ["doc_id", "twin"], "left").select(
         "doc_id", "version", F.expr("doc_id > least").alias("is_copy"), "runs")
-    return texts.join(found, ["doc_id", "version"], "left").select("doc_id", "text", "is_copy", "runs").mapInArrow(
+    return packed_texts(texts).join(found, ["doc_id", "version"], "left").select("doc_id", "size", "packed", "is_copy", "runs").mapInArrow(
         _cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
