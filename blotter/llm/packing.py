@@ -18,6 +18,7 @@ import base64
 import bisect
 import json
 import os
+import re
 import zlib
 from functools import lru_cache
 
@@ -38,17 +39,41 @@ COLUMNS = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_i
            "context long, step_group long")
 
 
+#: White space of this length in one run is more than the fast encoder's pattern can take.
+_LONG_SPACE = re.compile(r"\s{4096}")
+
+
 @lru_cache(maxsize=1)
-def load_tokenizer(vocabulary: str, ranks: bytes):
-    """An encoder with the ids of a tokenizer file, given its special tokens (JSON) and its rank table.
+def plain_encoder(definition: str, ranks: bytes):
+    """An encoder with the ids of a tokenizer definition, given its rank table too; special tokens are plain text.
 
-    It merges bytes several times faster than the library that the file is for.
+    It merges bytes several times faster than the library that the definition
+    is for, which only takes texts with very long runs of white space.
     """
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     core = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-    special = json.loads(vocabulary)
+    patient = []
+
+    def encode(text: str) -> list[int]:
+        if not _LONG_SPACE.search(text):
+            return core.encode_ordinary(text)
+        if not patient:
+            from tokenizers import Tokenizer
+
+            patient.append(Tokenizer.from_str(definition))
+            patient[0].encode_special_tokens = True
+        return patient[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
+@lru_cache(maxsize=1)
+def load_tokenizer(definition: str, ranks: bytes):
+    """An encoder with all ids of a tokenizer definition, those of special tokens in the text included."""
+    plain = plain_encoder(definition, ranks)
+    special = {x["content"]: x["id"] for x in json.loads(definition)["added_tokens"]}
 
     def encode(text: str) -> list[int]:
         for token, number in special.items():
@@ -57,17 +82,17 @@ def load_tokenizer(vocabulary: str, ranks: bytes):
                 for k, part in enumerate(text.split(token)):
                     ids += [number] * (k > 0) + encode(part)
                 return ids
-        return core.encode_ordinary(text)
+        return plain(text)
 
     return encode
 
 
 def tokenizer_files(folder: str) -> tuple[str, bytes]:
-    """Special tokens and ranks of the 50k byte-level vocabulary in a folder of tokenizer files."""
+    """Definition and rank table of the 50k byte-level vocabulary in a folder of tokenizer files."""
     with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
-        special = {x["content"]: x["id"] for x in json.load(file)["added_tokens"]}
+        definition = file.read()
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
-        return json.dumps(special), file.read()
+        return definition, file.read()
 
 
 class Piece:
