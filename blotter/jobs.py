@@ -14,15 +14,20 @@ the work is in :mod:`blotter.operators`, :mod:`blotter.plans` and
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import base as B
 from blotter.operators import cleaning as C
 from blotter.operators import approx as X
+from blotter.operators import areas as AR
 from blotter.operators import counts as K
+from blotter.operators import density as DN
 from blotter.operators import forecast as FC
 from blotter.operators import identities as ID
+from blotter.operators import levels as LV
+from blotter.operators import matching as MT
 from blotter.operators import merge as MG
 from blotter.operators import model as ML
 from blotter.operators import offences as OF
@@ -30,19 +35,21 @@ from blotter.operators import outcomes as O
 from blotter.operators import patterns as P
 from blotter.operators import quality as Q
 from blotter.operators import ranking as R
+from blotter.operators import scans as SC
 from blotter.operators import severity as S
 from blotter.operators import slices as L
 from blotter.operators import spatial as G
 from blotter.operators import trends as Y
+from blotter.plans import changes as PC
 from blotter.plans import master as PM
 from blotter.plans import reports as RP
 from blotter.plans import summaries as PS
 from blotter.plans.versions import add_feed, current_incidents, store_version_history
 from blotter.schema import MASTER_COLUMNS
-from blotter.session import cut_lineage
+from blotter.session import cut_lineage, store_rows
 from blotter.sources import csv as CSV
 from blotter.sources.store import MASTER_TABLE, IncidentStore
-from blotter.sources.tables import crime_codes, incident_reports, incident_updates
+from blotter.sources.tables import crime_codes, incident_reports, incident_updates, read_input
 
 
 def master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +118,7 @@ def underscore_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that cleaning drops, with the reason, stored beside the master."""
-    return PM.store_rejects(_store(spark, "incidents"), incident_reports(spark, data_dir))
+    return PM.store_rejects(_store(spark, "incidents", data_dir), incident_reports(spark, data_dir))
 
 
 # Base and extracts ----------------------------------------------------------
@@ -371,18 +378,19 @@ def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 # Storage --------------------------------------------------------------------
 
 
-def _store(spark: SparkSession, database: str) -> IncidentStore:
-    return IncidentStore.default(spark, database)
+def _store(spark: SparkSession, database: str, data_dir: str) -> IncidentStore:
+    """A namespace of its own for each job and input folder, so that results of one folder outlive runs on another."""
+    return IncidentStore.default(spark, f"{database}_{zlib.crc32(data_dir.encode()):08x}")
 
 
 def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned master, partitioned by year, and read it back."""
-    return PM.build_master(_store(spark, "incidents"), incident_reports(spark, data_dir), keep_rejects=True)
+    return PM.build_master(_store(spark, "incidents", data_dir), incident_reports(spark, data_dir), keep_rejects=True)
 
 
 def build_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the master and all derived tables; (table_name, rows) per table."""
-    store = _store(spark, "incidents_summaries")
+    store = _store(spark, "incidents_summaries", data_dir)
     PM.build_master(store, incident_reports(spark, data_dir))
     return PS.build_summaries(store)
 
@@ -398,14 +406,14 @@ def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored master, read by name after building it."""
-    store = _store(spark, "incidents_read")
+    store = _store(spark, "incidents_read", data_dir)
     PM.build_master(store, incident_reports(spark, data_dir))
     return store.read(MASTER_TABLE, MASTER_COLUMNS)
 
 
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store yearly type counts under a checked key and read them back."""
-    store = _store(spark, "incidents_written")
+    store = _store(spark, "incidents_written", data_dir)
     store.write("crimetype_yearly", K.count_by_year_type(base(spark, data_dir)), key=["year", "crimetype"])
     return store.read("crimetype_yearly", ["year", "crimetype", "count"])
 
@@ -413,13 +421,13 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export type counts as headered CSV and read the folder back typed."""
     result = K.count_by_type(base(spark, data_dir))
-    folder = _store(spark, "incidents_exports").path("crimetype_csv")
+    folder = _store(spark, "incidents_exports", data_dir).path("crimetype_csv")
     CSV.write_csv(result, folder)
     return CSV.read_exported_csv(spark, folder, result.schema)
 
 
 def _built(spark: SparkSession, data_dir: str, database: str) -> IncidentStore:
-    store = _store(spark, database)
+    store = _store(spark, database, data_dir)
     PM.build_master(store, incident_reports(spark, data_dir))
     PS.build_summaries(store)
     return store
@@ -514,14 +522,14 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_incident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master after merging the update feed, latest version per id."""
-    store = _store(spark, "incidents_merged")
+    store = _store(spark, "incidents_merged", data_dir)
     PM.build_master(store, incident_reports(spark, data_dir))
     return PM.merge_updates(store, incident_updates(spark, data_dir))
 
 
 def restated_arrest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents whose arrest outcome the update feed changed."""
-    store = _store(spark, "incidents_restated")
+    store = _store(spark, "incidents_restated", data_dir)
     before = PM.build_master(store, incident_reports(spark, data_dir))
     add_feed(store, incident_updates(spark, data_dir))
     return MG.restated_arrest_changes(before, current_incidents(store))
@@ -536,7 +544,7 @@ def link_incident_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each incident with the span in which it was valid, and read it back."""
-    store = _store(spark, "incidents_dated")
+    store = _store(spark, "incidents_dated", data_dir)
     PM.build_master(store, incident_reports(spark, data_dir))
     add_feed(store, incident_updates(spark, data_dir))
     return store_version_history(store)
@@ -549,29 +557,38 @@ def refresh_summaries_after_merge(spark: SparkSession, data_dir: str) -> DataFra
     return store.row_counts(list(PS.SUMMARIES))
 
 
+def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every count that merging the feed moves, from the changed incidents alone; the count tables are updated."""
+    store = _store(spark, "incidents_counted", data_dir)
+    PM.build_master(store, incident_reports(spark, data_dir))
+    PC.update_counts(store)
+    add_feed(store, incident_updates(spark, data_dir))
+    return PC.update_counts(store)
+
+
 # Reports --------------------------------------------------------------------
 
 
-def _saved_report(spark: SparkSession, prefix: str, report) -> DataFrame:
+def _saved_report(spark: SparkSession, data_dir: str, prefix: str, report) -> DataFrame:
     """Store all tables of a report and return the stored main table."""
-    store = _store(spark, "incidents_reports")
+    store = _store(spark, "incidents_reports", data_dir)
     RP.save_report(store, prefix, report)
     return store.read(f"{prefix}_table")
 
 
 def severity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity counts side by side; breakdown and counts stored beside it."""
-    return _saved_report(spark, "severity", RP.severity_report(base(spark, data_dir)))
+    return _saved_report(spark, data_dir, "severity", RP.severity_report(base(spark, data_dir)))
 
 
 def arrest_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrest shares per year; overall share and yearly rate stored beside it."""
-    return _saved_report(spark, "arrest_history", RP.arrest_history_report(master(spark, data_dir)))
+    return _saved_report(spark, data_dir, "arrest_history", RP.arrest_history_report(master(spark, data_dir)))
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-year forecast with band, trend, season and actuals; top lists stored beside it."""
-    return _saved_report(spark, "forecast", RP.forecast_report(master(spark, data_dir)))
+    return _saved_report(spark, data_dir, "forecast", RP.forecast_report(master(spark, data_dir)))
 
 
 # Models ---------------------------------------------------------------------
@@ -603,3 +620,31 @@ def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def crime_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks in which a crime type rose far above its usual level in a district."""
     return P.crime_spike_alerts(master(spark, data_dir))
+
+
+def fill_missing_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely wards and community areas of incidents without one; how often known ones are found again is stored beside them."""
+    reports = store_rows(deduplicate(spark, data_dir).select("id", "x_coordinate", "y_coordinate", "latitude", "longitude", *AR.AREA_COLUMNS))
+    store = _store(spark, "incidents_areas", data_dir)
+    store.write("area_recovery", AR.area_recovery(reports))
+    return AR.fill_missing_areas(reports)
+
+
+def same_incident_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online reports and police incidents that likely describe the same event."""
+    return MT.same_incident_candidates(deduplicate(spark, data_dir), read_input(spark, data_dir, "online_reports"))
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a crime type's level in a district changed for good."""
+    return LV.level_shifts(monthly_series_by_type_district(spark, data_dir))
+
+
+def unusual_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas and spans of weeks with far more incidents of a type than expected."""
+    return SC.unusual_clusters(P.placed_incidents(deduplicate(spark, data_dir)))
+
+
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's hotspots of major incidents, in whatever shape and number they have."""
+    return DN.density_clusters(P.placed_incidents(deduplicate(spark, data_dir), also=["year"]))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import base as B
 from blotter.operators import counts as K
+from blotter.plans.changes import COUNT_TABLES, update_counts
 from blotter.plans.versions import mark_summarised, stored_loads, years_to_refresh
 from blotter.schema import MASTER_COLUMNS, MASTER_SCHEMA
 from blotter.sources.store import MASTER_TABLE, IncidentStore
@@ -65,17 +66,21 @@ def build_summaries(store: IncidentStore, names: Iterable[str] | None = None, on
 def refresh_summaries(store: IncidentStore) -> DataFrame:
     """Bring every summary up to date with what was merged since the last time.
 
-    Tables partitioned by year rewrite only the years that can have changed,
-    reading only those years of the master.  Tables that add up over all
-    years are rebuilt whole.  The merged loads are marked as done at the end,
-    so a run after a stop covers them again.  Returns (table_name, rows).
+    The count tables add and subtract what the merged loads changed.  Extracts
+    partitioned by year rewrite only the years that can have changed, reading
+    only those years of the master; the others are rebuilt whole.  The merged
+    loads are marked as done at the end, so a run after a stop covers them
+    again.  Returns (table_name, rows).
     """
     loads = stored_loads(store)
     years = years_to_refresh(store)
     base = B.analysis_base(store.read(MASTER_TABLE, MASTER_COLUMNS))
     known = [y for y in years if y is not None]
     changed = F.col("year").isin(known) | (F.col("year").isNull() if None in years else F.lit(False))
+    update_counts(store)
     for name, spec in SUMMARIES.items():
+        if name in COUNT_TABLES:
+            continue
         filled = store.exists(name) and not store.read(name).isEmpty()
         if filled and not years:
             continue

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-INCIDENT_TABLES = ("incident_reports", "incident_updates", "crime_codes")
+INCIDENT_TABLES = ("incident_reports", "incident_updates", "crime_codes", "online_reports")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
