@@ -13,16 +13,20 @@ its own band and the next.  Every candidate that matters is then verified on
 the full sets.
 
 Sets are named by a 64-bit hash of their content, so exact copies are one
-set from the start and large groups of copies cost one row each.
+set from the start and large groups of copies cost one row each.  Index
+entries are many and few are shared, so they cross the network once, packed
+by ranges of hashes, and only shared ones are stored.  Small sketches rule
+out most candidates; whole sets are computed anew for what remains.
 """
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.words import SPACED, mix, shingle_hashes, slices, word_hashes
@@ -31,10 +35,16 @@ from blotter.session import store_rows
 from blotter.sources.tables import read_input
 
 #: Chance, for the cost estimate, that a shingle of one set is also in an unrelated set.
-SHARED_SHINGLE_RATE = 0.3
+SHARED_SHINGLE_RATE = 0.05
+#: Cost of comparing the sketches of two sets, as a part of that of shuffling an index entry.
+PAIR_COST = 0.02
 #: 64-bit words of a set's parity sketch.
 PARITY_WORDS = 8
-#: Bits of the filter that picks the sets to verify; more only save time.
+#: Their column names.
+PARITY = [f"parity{k}" for k in range(PARITY_WORDS)]
+#: Index entries that a task collects before it packs them.
+ENTRIES_HELD = 1 << 21
+#: Most bits (as a power of two) of the filter that picks the sets to verify; more only save time.
 FILTER_BITS = 26
 
 
@@ -47,23 +57,33 @@ def bands(percent: int):
         number, low = number + 1, high + 1
 
 
-def allocation(high: int, percent: int, sets: int) -> tuple[int, int]:
-    """Numbers of exact and of one-deletion segments with the least cost for sets of up to ``high`` shingles.
+def allocation(high: int, percent: int, sets: int) -> tuple[int, int, int]:
+    """Numbers of exact and of one-deletion segments with the least cost for sets of up to ``high`` shingles, and the spare budget.
 
     The cost is the number of index entries of ``sets`` sets plus the number
-    of unrelated pairs expected to meet in one.
+    of unrelated pairs expected to meet in one.  The spare budget is about
+    what a set's empty segments take up, see ``Index.entries``.
     """
     needed = 2 * high * (100 - percent) // (100 + percent) + 1
 
-    def cost(deleting: int) -> float:
+    def plan(deleting: int) -> tuple[float, int, int, int]:
         exact = needed - 2 * deleting
+        least = high * percent**2 / 10_000 / (exact + deleting)  # shingles of a segment in the smallest sets
+        empty = (exact + 2 * deleting * (1 + least)) * math.exp(-least)
+        spare = math.ceil(empty + 2 * math.sqrt(empty)) if needed > 1 else 0
+        exact += spare
         size = high / (exact + deleting)
+
+        def equal(mean: float) -> float:
+            """Chance that unrelated sets have the same shingles, and some, in a segment of ``mean`` shingles."""
+            inside = math.exp(-mean * (1 - SHARED_SHINGLE_RATE))
+            return inside * (inside - math.exp(-mean))
+
         entries = sets * (exact + deleting * (1 + size))
-        met = sets * sets * (exact * SHARED_SHINGLE_RATE**size + deleting * (1 + size) * SHARED_SHINGLE_RATE ** max(size - 1, 0))
-        return entries + met
+        met = sets * sets * (exact * equal(size) + deleting * (1 + size) * equal(max(size - 1, 0)))
+        return entries + PAIR_COST * met, exact, deleting, spare
 
-    deleting = min(range(needed // 2 + 1), key=cost)
-    return needed - 2 * deleting, deleting
+    return min(plan(deleting) for deleting in range(needed // 2 + 1))[1:]
 
 
 class Index:
@@ -72,7 +92,7 @@ class Index:
     def __init__(self, percent: int, sets: int):
         self.percent, self.sets = percent, sets
         self._bands = bands(percent)
-        self._plans: list[tuple[int, int, int]] = []
+        self._plans: list[tuple[int, int, int, int]] = []
         self._highs: list[int] = []
 
     def _reach(self, size: int) -> int:
@@ -84,14 +104,21 @@ class Index:
         return int(np.searchsorted(self._highs, size))
 
     def entries(self, shingles: np.ndarray) -> np.ndarray:
-        """Entries of one set, given as ascending distinct hashes."""
+        """Entries of one set, given as ascending distinct hashes.
+
+        Segments without shingles are alike in many unrelated sets.  The
+        segments in which two similar sets agree have a joint budget above
+        the spare one, so a set whose empty segments (or, with a deletion,
+        those of one shingle) take up no more than that also agrees in
+        another segment, and needs no entry for an empty subset.
+        """
         if not len(shingles):
             return shingles
         own, out = self._reach(len(shingles)), []
         marks = mix(shingles + np.uint64(0x632BE59BD9B4E019))
         sums = np.zeros(len(marks) + 1, dtype=np.uint64)
         np.cumsum(marks, out=sums[1:])
-        for number, exact, deleting in self._plans[own : own + 2]:
+        for number, exact, deleting, spare in self._plans[own : own + 2]:
             segments = exact + deleting
             if (exact, deleting) == (1, 0):
                 continue  # only equal sets are similar, and those are one set already
@@ -100,11 +127,13 @@ class Index:
             edges = np.concatenate(([0], edges, [len(shingles)]))
             subsets = sums[edges[1:]] - sums[edges[:-1]]
             salts = mix(np.arange(segments, dtype=np.uint64) + np.uint64((number + 1) << 32))
-            out.append(mix(subsets ^ salts))
+            sizes = np.diff(edges)
+            all_kept = np.count_nonzero(sizes[deleting:] == 0) + 2 * np.count_nonzero(sizes[:deleting] <= 1) > spare
+            out.append(mix(subsets ^ salts)[all_kept | (sizes > 0)])
             if deleting:
                 upto = edges[deleting]
-                owner = np.repeat(np.arange(deleting), np.diff(edges[: deleting + 1]))
-                out.append(mix((subsets[owner] - marks[:upto]) ^ salts[owner]))
+                owner = np.repeat(np.arange(deleting), sizes[:deleting])
+                out.append(mix((subsets[owner] - marks[:upto]) ^ salts[owner])[all_kept | (sizes[owner] > 1)])
         return np.unique(np.concatenate(out)) if out else shingles[:0]
 
 
@@ -127,53 +156,89 @@ def _shingle_sets(batch: pa.RecordBatch, text: str, size: int):
         yield shingle_hashes(words[starts[k] : starts[k + 1]], size)
 
 
-def _index_rows(size: int, percent: int, sets: int):
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of a fixed number of hash values, whether the set has an odd number of shingles with it.
+
+    Two sets' sketches differ in no more bits than the sets in shingles.
+    """
+    bits = 64 * PARITY_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _set_rows(size: int):
+    """The number of shingles, the key and the parity sketch of each row's set."""
     def run(batches):
-        index = _index(percent, sets)
         for whole in batches:
             for batch in slices(whole, "text"):
-                counts, keys, entries = [], [], []
+                counts, keys, sketches = [], [], []
                 for shingles in _shingle_sets(batch, "text", size):
                     counts.append(len(shingles))
                     keys.append(_set_key(shingles) if len(shingles) else None)
-                    entries.append(index.entries(shingles).view(np.int64))
-                offsets = np.concatenate(([0], np.cumsum([len(e) for e in entries]))).astype(np.int32)
+                    sketches.append(parity_sketch(shingles))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(entries)))],
-                    names=["doc_id", "n_shingles", "set_key", "entries"])
+                    [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.int64())]
+                    + [pa.array(column, pa.int64()) for column in np.array(sketches).T],
+                    names=["doc_id", "n_shingles", "set_key", *PARITY])
 
     return run
 
 
-def parity_sketch(shingles: np.ndarray) -> np.ndarray:
-    """For each of a fixed number of hash values, whether the set has an odd number of shingles with it.
+def _packed(entries: list[np.ndarray], keys: list[int], bits: int) -> pa.RecordBatch:
+    """One row for each of 2**bits ranges of entries: the upper halves of its entries, with their sets."""
+    owners = np.repeat(np.array(keys, dtype=np.int64), [len(e) for e in entries])
+    entries = np.concatenate(entries)
+    ranges = (entries & np.uint64((1 << bits) - 1)).astype(np.int64)
+    order = np.argsort(ranges, kind="stable")
+    numbers, starts = np.unique(ranges[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    halves = (entries[order] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(numbers), pa.ListArray.from_arrays(offsets, pa.array(halves)), pa.ListArray.from_arrays(offsets, pa.array(owners[order]))],
+        names=["range", "entries", "set_keys"])
 
-    Two sets' sketches differ in no more bits than the sets in shingles.
-    """
-    bits = 64 * PARITY_WORDS
-    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+def _entry_rows(size: int, percent: int, sets: int, bits: int):
+    """Index entries of all sets; a set is indexed once in each task, however many copies it has."""
+    def run(batches):
+        index, seen, entries, keys, held = _index(percent, sets), set(), [], [], 0
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                for shingles in _shingle_sets(batch, "text", size):
+                    key = _set_key(shingles) if len(shingles) else None
+                    if key is None or key in seen:
+                        continue
+                    seen.add(key)
+                    keys.append(key)
+                    entries.append(index.entries(shingles))
+                    held += len(entries[-1])
+                    if held >= ENTRIES_HELD:
+                        yield _packed(entries, keys, bits)
+                        entries, keys, held = [], [], 0
+        if held:
+            yield _packed(entries, keys, bits)
+
+    return run
 
 
 def _wanted_sets(size: int, bits: int, wanted):
-    """Shingles and parity sketches of the sets whose key passes the filter."""
+    """Shingles of the sets whose key passes the filter, once in each task."""
     def run(batches):
-        passes = wanted.value
+        passes, seen = wanted.value, set()
         for whole in batches:
             for batch in slices(whole, "text"):
-                keys, sets, sketches = [], [], []
+                keys, sets = [], []
                 for shingles in _shingle_sets(batch, "text", size):
-                    if len(shingles):
-                        key = _set_key(shingles)
-                        bit = key % (1 << bits)
-                        if passes[bit >> 3] >> (bit & 7) & 1:
-                            keys.append(key)
-                            sets.append(shingles.view(np.int64))
-                            sketches.append(parity_sketch(shingles))
+                    key = _set_key(shingles) if len(shingles) else None
+                    if key is None or key in seen:
+                        continue
+                    bit = key % (1 << bits)
+                    if passes[bit >> 3] >> (bit & 7) & 1:
+                        seen.add(key)
+                        keys.append(key)
+                        sets.append(shingles.view(np.int64))
                 if keys:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                                                     names=["set_key", "shingles", "parity"])
+                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["set_key", "shingles"])
 
     return run
 
@@ -192,14 +257,28 @@ def _filter_of(keys: DataFrame, bits: int) -> bytes:
 
 def _sets_of(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     """Shingles of the sets named by ``keys``, one row each, computed anew from the texts."""
-    wanted = docs.sparkSession.sparkContext.broadcast(_filter_of(keys, FILTER_BITS))
-    found = docs.select("text").mapInArrow(_wanted_sets(size, FILTER_BITS, wanted), "set_key long, shingles array<long>, parity array<long>")
+    bits = min(FILTER_BITS, max(16, (keys.count() * 16).bit_length()))
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter_of(keys, bits))
+    found = docs.select("text").mapInArrow(_wanted_sets(size, bits, wanted), "set_key long, shingles array<long>")
     return store_rows(found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _possible(x: str, y: str, percent: int):
+    """Whether the sizes and sketches of the sets aliased ``x`` and ``y`` allow them to be similar."""
+    differing = sum((F.bit_count(F.col(f"{x}.{p}").bitwiseXOR(F.col(f"{y}.{p}"))) for p in PARITY), F.lit(0))
+    apart = F.greatest(differing, F.abs(F.col(f"{x}.n_shingles") - F.col(f"{y}.n_shingles")))
+    return apart * (100 + percent) <= (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")) * (100 - percent)
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of set keys whose whole sets are similar."""
-    both = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
+    x, y = sketches.alias("x"), sketches.alias("y")
+    likely = store_rows(pairs.join(x, F.col("a") == F.col("x.set_key")).join(y, F.col("b") == F.col("y.set_key"))
+                        .filter(_possible("x", "y", percent)).select("a", "b"))
+    if likely.isEmpty():
+        return likely
+    sets = _sets_of(docs, likely.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), size)
+    both = (likely.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
             .withColumn("common", F.size(F.array_intersect("x", "y"))))
     union = F.size("x") + F.size("y") - F.col("common")
@@ -218,51 +297,50 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("set_key").alias("a"), F.col("pivot").alias("b")).distinct()
 
 
-def link_similar_sets(docs: DataFrame, index: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between set keys that connect exactly the sets which similarity connects.
+def shared_entries(docs: DataFrame, sets: int, size: int, percent: int) -> DataFrame:
+    """Index entries that several sets have: ``entry``, ``set_key`` and ``pivot``, the entry's least set.
 
-    ``index`` has ``set_key`` and ``entries``.  The least set of an index
-    entry is its pivot.  Each set is first compared with one pivot, which
-    settles groups of near copies by one comparison per member; then with
-    the pivots of all its entries that it isn't connected to yet.  The sets
-    still apart from an entry's pivot get a second one among themselves.
-    What is apart after that is compared with all others of the entry that
-    aren't connected to it and whose parity sketches don't rule similarity
-    out.
+    Entries are told apart by 32 bits and their range, so now and then two
+    count as one, which only adds candidates.
     """
-    rows = index.select("set_key", F.explode("entries").alias("entry"))
-    pivots = (rows.groupBy("entry").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("last"))
-              .filter("pivot != last").drop("last"))
-    shared = store_rows(rows.join(pivots, "entry").distinct())
-    sets = _sets_of(docs, shared.select("set_key").distinct(), size)
+    bits = max(10, (sets // 100_000).bit_length())
+    packed = docs.select("text").mapInArrow(_entry_rows(size, percent, sets, bits), "range long, entries array<int>, set_keys array<long>")
+    rows = (packed.repartition("range").select("range", F.explode(F.arrays_zip("entries", "set_keys")).alias("e"))
+            .select("range", F.col("e.entries").alias("half"), F.col("e.set_keys").alias("set_key")))
+    entry = Window.partitionBy("range", "half")
+    shared = (rows.withColumn("pivot", F.min("set_key").over(entry)).withColumn("last", F.max("set_key").over(entry))
+              .filter("pivot != last").dropDuplicates(["range", "half", "set_key"]))
+    return store_rows(shared.select((F.shiftleft("range", 32) + F.col("half")).alias("entry"), "set_key", "pivot"))
 
-    first = shared.filter("set_key != pivot").groupBy(F.col("set_key").alias("a")).agg(F.min("pivot").alias("b"))
-    links = _similar(first, sets, percent)
 
-    compared = _pairs(_apart(shared, connected_components(links))).join(first, ["a", "b"], "left_anti")
-    links = store_rows(links.unionByName(_similar(compared, sets, percent)))
+def link_similar_sets(docs: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between set keys that connect exactly the sets which similarity connects.
+
+    ``sketches`` has ``set_key``, ``n_shingles`` and the parity sketch of
+    each set.  The least set of an index entry is its pivot.  Each set is
+    first compared with one pivot, which settles groups of near copies by
+    one comparison per member; then with the pivots of all its entries that
+    it isn't connected to yet.  What is apart from a pivot after that is
+    compared with all others of the entry that aren't connected to it and
+    whose sizes and sketches don't rule similarity out.
+    """
+    shared = shared_entries(docs, sketches.count(), size, percent)
+    first = shared.filter("set_key != pivot").groupBy(F.col("set_key").alias("a")).agg(F.min("pivot").alias("b"))
+    links = _similar(first, docs, sketches, size, percent)
 
-    parts = connected_components(links)
-    apart = store_rows(_apart(shared, parts).select("entry", "set_key"))
-    pivots = apart.groupBy("entry").agg(F.min("set_key").alias("pivot"))
-    compared = _pairs(_apart(apart.join(pivots, "entry"), parts))
-    links = store_rows(links.unionByName(_similar(compared, sets, percent)))
+    compared = _pairs(_apart(shared, store_rows(connected_components(links))))
+    links = store_rows(links.unionByName(_similar(compared, docs, sketches, size, percent)))
 
     parts = store_rows(connected_components(links))
-    apart = _apart(shared, parts).select("entry", "set_key").withColumn("apart", F.lit(True))
-    words = [F.col("parity")[k].alias(f"parity{k}") for k in range(PARITY_WORDS)]
-    sketches = sets.select("set_key", F.size("shingles").alias("size"), *words)
-    apart = store_rows(apart)
-    others = store_rows(shared.filter("set_key != pivot").select("entry", "set_key").join(apart.select("entry").distinct(), "entry", "left_semi")
-                   .join(apart, ["entry", "set_key"], "left").join(sketches, "set_key")
-                   .join(parts.select(F.col("node").alias("set_key"), F.col("component").alias("own")), "set_key", "left")
-                   .withColumn("own", F.coalesce("own", "set_key")))
+    apart = store_rows(_apart(shared, parts).select("entry", "set_key", F.lit(True).alias("apart")))
+    others = (shared.filter("set_key != pivot").select("entry", "set_key").join(apart.select("entry").distinct(), "entry", "left_semi")
+              .join(apart, ["entry", "set_key"], "left").join(sketches, "set_key")
+              .join(parts.select(F.col("node").alias("set_key"), F.col("component").alias("own")), "set_key", "left")
+              .withColumn("own", F.coalesce("own", "set_key")))
     x, y = others.filter("apart").alias("x"), others.alias("y")
-    differing = sum((F.bit_count(F.col(f"x.parity{k}").bitwiseXOR(F.col(f"y.parity{k}"))) for k in range(PARITY_WORDS)), F.lit(0))
-    possible = differing * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
-    rest = (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.own") != F.col("y.own")) & possible)
+    rest = (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.own") != F.col("y.own")) & _possible("x", "y", percent))
             .select(F.greatest("x.set_key", "y.set_key").alias("a"), F.least("x.set_key", "y.set_key").alias("b")).distinct())
-    return links.unionByName(_similar(rest, sets, percent))
+    return links.unionByName(_similar(rest, docs, sketches, size, percent))
 
 
 def group_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -278,9 +356,11 @@ def group_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFram
     only if no other row is connected to it.
     """
     docs = docs.select("doc_id", "text")
-    sets = store_rows(docs.mapInArrow(_index_rows(size, percent, docs.count()),
-                                 f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_key long, entries array<long>"))
-    parts = connected_components(link_similar_sets(docs, sets, size, percent)).withColumnRenamed("node", "set_key")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    parities = ", ".join(f"{p} long" for p in PARITY)
+    sets = store_rows(docs.mapInArrow(_set_rows(size), f"doc_id {kind}, n_shingles long, set_key long, {parities}"))
+    sketches = store_rows(sets.filter("set_key is not null").select("set_key", "n_shingles", *PARITY).dropDuplicates(["set_key"]))
+    parts = connected_components(link_similar_sets(docs, sketches, size, percent)).withColumnRenamed("node", "set_key")
     classes = (sets.filter("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
                .join(parts, "set_key", "left").withColumn("component", F.coalesce("component", "set_key")))
     least = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
