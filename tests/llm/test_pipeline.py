@@ -28,3 +28,25 @@ def test_quality_is_judged_without_ids(spark, small_dir):
     assert kept.columns == docs.columns
     named, unnamed = (kept.where(f"doc_id is {x} null").count() for x in ("not", ""))
     assert 0 < named == unnamed < docs.count()
+
+
+def test_all_stages_in_turn(spark, small_dir, tmp_path, monkeypatch):
+    """Each document that a plain look at the stages' rules keeps is packed once; clashing columns and odd rows pass through."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    extra = spark.createDataFrame([(None, None), (10**9, ""), (10**9 + 1, CLEAN), (10**9 + 2, CLEAN)], TEXT)
+    docs = docs.unionByName(extra, allowMissingColumns=True).selectExpr("*", "1 as row", "'a' as doc", "2 as _row")
+    docs.repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in P.STAGES[:-1]:
+        after = stage(spark, kept, str(tmp_path))
+        assert after.columns == docs.columns
+        after = P.store_rows(after)
+        assert after.select("doc_id").exceptAll(kept.select("doc_id")).isEmpty()
+        kept = after
+    packed = P.run(spark, str(tmp_path))
+    whole = packed.groupBy("doc_id").agg({"length": "sum", "doc_tokens": "max"}).where("doc_id is not null")
+    assert whole.where("`sum(length)` != `max(doc_tokens)`").isEmpty()
+    assert sorted(r.doc_id for r in whole.collect()) == sorted(r.doc_id for r in kept.where("doc_id is not null").collect())
+    assert 0 < kept.count() < docs.count()
