@@ -6,13 +6,14 @@ benchmark passages, and credentials; what is left is tokenised and packed.
 returns the documents it keeps with all their columns, the last one the
 pieces of the packed sequences.
 
-Decisions are kept by row, not by id: each stage that drops documents numbers
-its rows first, so rows without a doc_id and different texts under one id are
-judged each by itself.
+Decisions are kept by row, not by id: each stage that drops documents names
+its rows by the file and place they are stored in, so rows without a doc_id and
+different texts under one id are judged each by itself.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,29 +26,38 @@ from blotter.session import store_rows
 from blotter.sources.tables import read_input
 
 
-#: Column that numbers the rows of a stage.
-ROW = "_row"
+def named(docs: DataFrame) -> DataFrame:
+    """Each document as ``doc``, with a name for its ``row`` that stays the same however the files are read.
 
-
-def numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a unique number for each row, stored so that it stays the same."""
-    return store_rows(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    Documents that don't come straight from files are stored first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        docs.select(place["row_index"])
+    except AnalysisException:
+        docs = store_rows(docs)
+        place = docs.metadataColumn("_metadata")
+    return docs.select(F.concat_ws(":", place["file_path"], place["row_index"]).alias("row"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
 
 
 def by_row(rows: DataFrame) -> DataFrame:
-    """Numbered documents as operators read them, with the row's number for an id."""
-    return rows.select(F.col(ROW).alias("doc_id"), "text")
+    """Named documents as operators read them, with the row's name for an id."""
+    return rows.select(F.col("row").alias("doc_id"), "doc.text")
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Numbered documents but the dropped ones, without the numbers; only numbers are stored and compared."""
-    return rows.join(store_rows(dropped.select(F.col("doc_id").alias(ROW))), ROW, "left_anti").drop(ROW)
+    """Named documents but the dropped ones, with their own columns; only names are stored and compared."""
+    return rows.join(store_rows(dropped.select(F.col("doc_id").alias("row"))), "row", "left_anti").select("doc.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    rows = numbered(docs)
-    labels = read_input(spark, data_dir, "labels").join(rows.select("doc_id", ROW), "doc_id").select(F.col(ROW).alias("doc_id"), "quality")
+    """Drop the documents that the quality classifier rejects.
+
+    Labels of the fifth of documents that is held out by id are not learnt from.
+    """
+    rows = named(docs)
+    labels = read_input(spark, data_dir, "labels").filter(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 != 0)
+    labels = labels.join(rows.select("doc.doc_id", "row"), "doc_id").select(F.col("row").alias("doc_id"), "quality")
     return without(rows, score_quality(by_row(rows), labels).filter("predicted = 0"))
 
 
@@ -57,17 +67,17 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Near copies share four fifths of their runs of five words, or more.  One
     without an id is kept only if its whole group has none.
     """
-    rows = numbered(docs)
-    groups = store_rows(group_similar(by_row(rows), size=5, percent=80).select(F.col("doc_id").alias(ROW), "component_id"))
-    several = groups.filter(F.col(ROW) != F.col("component_id")).select("component_id").distinct()
-    copies = store_rows(groups.join(several, "component_id", "left_semi").join(rows.select(ROW, "doc_id"), ROW))
-    first = copies.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))[ROW].alias(ROW))
-    return without(rows, copies.join(first, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
+    rows = named(docs)
+    groups = store_rows(group_similar(by_row(rows), size=5, percent=80).select(F.col("doc_id").alias("row"), "component_id"))
+    several = groups.filter(F.col("row") != F.col("component_id")).select("component_id").distinct()
+    copies = store_rows(groups.join(several, "component_id", "left_semi").join(rows.select("row", "doc.doc_id"), "row"))
+    first = copies.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("row"))
+    return without(rows, copies.join(first, "row", "left_anti").select(F.col("row").alias("doc_id")))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold passages of benchmark items."""
-    rows = numbered(docs)
+    rows = named(docs)
     return without(rows, find_contamination(by_row(rows), read_input(spark, data_dir, "benchmark")).filter("contaminated"))
 
 
