@@ -7,11 +7,13 @@ runs of like elements into repeated groups, and differing texts into slots.
 Aligning two wrappers works the same way, so each task infers wrappers from
 the pages it reads and only those, one for each task and host, meet.
 
-The finished wrapper says which slots hold a page's own text: those in the
-article, or, on a page without one, in all of it, but not those whose text all
-pages share; never those in menus, forms, notices, reader comments and the
-like.  A block of text is kept or left out as a whole, and text in an article
-takes more pages to count as shared.
+Every group of the finished wrapper counts how much text its slots hold.  The
+part whose slots vary most between pages is the main region: the article
+elements if they hold most of the varying text, else what is left when
+headers around it and repeated records after it, as reader comments are, are
+taken away.  A page's text is what it has in the slots of that region, without
+texts that all pages share.  Names of elements and classes only say which
+varying parts are menus, adverts, forms and the like.
 """
 
 from __future__ import annotations
@@ -41,16 +43,41 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 #: Elements that such a start doesn't reach out of.
 LISTS = ("ul", "ol", "dl", "table")
 MAIN = {"article", "main"}
-#: Elements that never hold a page's own text, by name and by word of their class or id.
-APART = set("aside button dialog footer form head menu nav select svg".split())
-APART_WORDS = re.compile(r"(?:^|[-_ .#])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|discussion|footer|menu|nav|navbar|"
-                         r"navigation|newsletter|notices?|popup|promo|related|replies|share|sidebar|social|sponsor\w*|subscribe)(?:$|[-_ .#])", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that group blocks of text.
+CONTAINERS = set("article body center dd div form html li main section table tbody td tr".split())
+#: Elements that never hold a page's own text, by name and by class or id.
+APART = set("aside button dialog footer head label legend menu nav select svg".split())
+#: A name counts if nothing but these words makes it up: share-buttons does, share-price doesn't.
+APART_WORDS = ("ads? advert advertisements? advertising banner breadcrumbs? comments? consent cookies? disclaimer footer menu nav navbar navigation newsletter "
+               "notices? popup promo related replies share sidebar social sponsor sponsored subscribe")
+PLACE_WORDS = ("area articles? bar block bottom box buttons? container content form group icons? inner items? left legal links? list main overlay page posts? "
+               "primary right secondary section site slot top widget wrap wrapper [0-9]+")
+
+
+def _names(words: str) -> re.Pattern:
+    """Names made up of these words, with words for places around them."""
+    word, place = "|".join(words.split()), "|".join(PLACE_WORDS.split())
+    return re.compile(rf"(?:(?:{place})[-_])*(?:{word})(?:[-_](?:{word}|{place}))*", re.I)
+
+
+APART_NAMES, HEADER_NAMES = _names(APART_WORDS), _names("header masthead")
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.S)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+
+
+def key_of(tag: str, attributes: str) -> str:
+    """An element's name and classes, numbers in them as 0; ids, which differ from page to page, only if they tell what it is."""
+    names = []
+    for kind, *values in NAMES.findall(attributes) if "=" in attributes else ():
+        for name in "".join(values).split():
+            if kind.lower() == "class" or APART_NAMES.fullmatch(name) or HEADER_NAMES.fullmatch(name):
+                names.append(re.sub("[0-9]+", "0", name))
+    return " ".join([tag, *names])
 
 
 class Element:
-    """An element of a page: its name with class and id, and its texts and elements in order."""
+    """An element of a page: its name, its key with classes, and its texts and elements in order."""
 
     __slots__ = ("tag", "key", "content")
 
@@ -95,8 +122,7 @@ def parse(page: str) -> Element:
             end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(token[3])) if "=" in token[3] else ""
-        element = Element(tag, f"{tag} {names}".strip())
+        element = Element(tag, key_of(tag, token[3]))
         stack[-1].content.append(element)
         if tag not in VOID:
             places[tag].append(len(stack))
@@ -107,17 +133,35 @@ def parse(page: str) -> Element:
     return root
 
 
-# A wrapper's group is [key, optional, repeated, slot, groups]; slot is None without text, True for texts that differ, or
-# [text, pages]: hashes of the only text so far and of different pages that have it, as many as it takes to tell.
+# A wrapper's group is [key, optional, repeated, slot, characters, groups]; slot is None without text, True for texts that differ, or
+# [texts, pages]: hashes of the texts that every page so far has there, and of different pages, as many as it takes to tell.
 
 #: Different pages that must share a text before it counts as the host's and not as theirs: on pages without an article, and in articles.
 SHARED_BY, SHARED_BY_ARTICLES = 2, 4
+#: A slot with more different texts than this counts as varying.
+TEXTS_HELD = 200
 
 
 def _hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=6).digest())
 
 
+def text_of(element: Element) -> str:
+    """An element's own text, without that of elements in it."""
+    return " ".join(x.strip() for x in element.content if isinstance(x, str) and not x.isspace() and x)
+
+
+def is_apart(key: str) -> bool:
+    """Whether an element's name, class or id says that it holds no text of an article."""
+    tag, *names = key.split(" ")
+    return tag in APART or tag not in HEADINGS and tag != "p" and any(APART_NAMES.fullmatch(x) for x in names)
+
+
+def is_header(key: str) -> bool:
+    tag, *names = key.split(" ")
+    return tag == "header" or tag not in HEADINGS and any(HEADER_NAMES.fullmatch(x) for x in names)
+
+
 def page_hash(page: Element) -> int:
     """Hash of a page's texts outside menus and the like, so that copies count as one page whatever surrounds them."""
     texts, left = [], [page]
@@ -125,7 +169,7 @@ def page_hash(page: Element) -> int:
         part = left.pop()
         if isinstance(part, str):
             texts += part.split()
-        elif not _apart(part):
+        elif not is_apart(part.key):
             left += reversed(part.content)
     return _hash(" ".join(texts))
 
@@ -159,12 +203,12 @@ def _fold(groups: list) -> Generator:
 
 
 def _group_of(element: Element, page: int) -> Generator:
-    texts = " ".join(x.strip() for x in element.content if isinstance(x, str) and not x.isspace() and x)
+    text = text_of(element)
     groups = []
     for part in element.content:
         if isinstance(part, Element):
             groups.append((yield _group_of(part, page)))
-    return [element.key, False, False, [_hash(texts), [page]] if texts else None, (yield _fold(groups)) if len(groups) > 1 else groups]
+    return [element.key, False, False, [[_hash(text)], [page]] if text else None, len(text), (yield _fold(groups)) if len(groups) > 1 else groups]
 
 
 def group_of(element: Element, page: int) -> list:
@@ -173,8 +217,12 @@ def group_of(element: Element, page: int) -> list:
 
 
 def _unite_slots(a: list | bool | None, b: list | bool | None) -> list | bool | None:
-    if isinstance(a, list) and isinstance(b, list) and a[0] == b[0]:
-        return a if a[1] == b[1] else [a[0], sorted({*a[1], *b[1]})[:SHARED_BY_ARTICLES]]
+    if isinstance(a, list) and isinstance(b, list):
+        if a[0] == b[0]:
+            return a if a[1] == b[1] else [a[0], sorted({*a[1], *b[1]})[:SHARED_BY_ARTICLES]]
+        texts = sorted({*a[0], *b[0]})
+        if a[1] == b[1] and len(texts) <= TEXTS_HELD:  # side by side on the same pages
+            return [texts, a[1]]
     return None if a is b is None else True
 
 
@@ -204,7 +252,7 @@ def _align(a: list, b: list) -> Generator:
 
 
 def _merge(a: list, b: list) -> Generator:
-    return [a[0], a[1] or b[1], a[2] or b[2], _unite_slots(a[3], b[3]), (yield _align(a[4], b[4])) if a[4] or b[4] else []]
+    return [a[0], a[1] or b[1], a[2] or b[2], _unite_slots(a[3], b[3]), a[4] + b[4], (yield _align(a[5], b[5])) if a[5] or b[5] else []]
 
 
 def merge(a: list, b: list) -> list:
@@ -231,62 +279,142 @@ def from_json(text: str) -> list:
     return done[0]
 
 
-def _apart(element: Element) -> bool:
-    return element.tag in APART or " " in element.key and bool(APART_WORDS.search(element.key.partition(" ")[2]))
-
-
-def _has_main(page: Element) -> bool:
-    left = [page]
-    while left:
-        parts = [x for x in left.pop().content if isinstance(x, Element) and not _apart(x)]
-        if any(x.tag in MAIN for x in parts):
-            return True
-        left += parts
-    return False
-
-
-def extract(page: Element, wrapper: list) -> str:
-    """The texts of a page in the wrapper's slots for own text, one block after the other."""
-    has_main = _has_main(page)
-    enough = SHARED_BY_ARTICLES if has_main else SHARED_BY
-    blocks: list[str] = []
+class Part:
+    """A group of a finished wrapper: whether pages' own texts can lie in it, and hashes of the texts that all pages share."""
+
+    __slots__ = ("key", "skipped", "region", "heading", "shared", "parts")
+
+    def __init__(self, key: str, skipped: bool, region: bool, heading: bool, shared: set[int]):
+        self.key, self.skipped, self.region, self.heading, self.shared, self.parts = key, skipped, region, heading, shared, []
+
+
+def settle(wrapper: list) -> Part:
+    """Find the main region of a finished wrapper, and decide which of its groups hold pages' own texts."""
+    flat, above, first = [wrapper], [0], []
+    for k, group in enumerate(flat):  # the list grows: groups come after the one that holds them
+        first.append(len(flat))
+        flat += group[5]
+        above += [k] * len(group[5])
+    tags = [group[0].partition(" ")[0] for group in flat]
+    skipped = [is_apart(group[0]) for group in flat]
+
+    def is_shared(k: int, in_article: bool) -> bool:
+        """Lists take more pages than single texts, and those in articles are the articles' own."""
+        if not isinstance(flat[k][3], list):
+            return False
+        texts, pages = flat[k][3]
+        return len(pages) >= (SHARED_BY if len(texts) == 1 and not in_article else SHARED_BY_ARTICLES) and (len(texts) == 1 or not in_article)
+
+    def inner(k: int) -> list[int]:
+        return [i for i in range(first[k], first[k] + len(flat[k][5])) if not skipped[i]]
+
+    own = [0 if is_shared(k, False) else group[4] for k, group in enumerate(flat)]
+    varying = own[:]
+    for k in range(len(flat) - 1, 0, -1):
+        if not skipped[k]:
+            varying[above[k]] += varying[k]
+    for k, tag in enumerate(tags):  # some sites put whole pages into a form
+        skipped[k] = skipped[k] or tag == "form" and 2 * varying[k] < varying[0]
+
+    hidden, inside, articles = skipped[:], [False] * len(flat), []
+    for k in range(1, len(flat)):
+        hidden[k] = hidden[k] or hidden[above[k]]
+        inside[k] = inside[above[k]]
+        if tags[k] in MAIN and not hidden[k] and not inside[k]:
+            inside[k] = True
+            articles.append(k)
+    if not articles or 2 * sum(varying[k] for k in articles) < varying[0]:
+        inside = [False] * len(flat)
+        _skip_surroundings(flat, tags, skipped, own, varying, inner)
+
+    parts: list[Part] = []
+    for k, group in enumerate(flat):
+        heading = inside[k] and (tags[k] in HEADINGS or parts[above[k]].heading)
+        parts.append(Part(group[0], skipped[k], inside[k], heading, set(group[3][0]) if is_shared(k, inside[k]) else set()))
+        if k:
+            parts[above[k]].parts.append(parts[k])
+    return parts[0]
+
+
+def _skip_surroundings(flat: list, tags: list, skipped: list, own: list, varying: list, inner) -> None:
+    """Go down to the container that holds most of the varying text; skip headers around it and repeated records after it."""
+
+    def has_records(k: int) -> bool:
+        for i in (k, *inner(k)):
+            fields = [x for x in inner(i) if varying[x]]
+            if flat[i][2] and tags[i] in CONTAINERS and len(fields) > 1 and any(tags[x] in BLOCKS for x in fields) and not any(tags[x] in HEADINGS for x in fields):
+                return True
+        return False
+
+    at = 0
+    while groups := inner(at):
+        best = max(groups, key=varying.__getitem__)
+        if flat[best][2] or tags[best] not in CONTAINERS or 2 * varying[best] <= varying[at] or 2 * own[best] > varying[best]:
+            break
+        for k in groups:
+            skipped[k] = k != best and (is_header(flat[k][0]) or k > best and has_records(k))
+        at = best
+    if tags[at] in ("html", "body"):
+        for k in groups:
+            skipped[k] = is_header(flat[k][0])
+
+
+def _has_shared_text(element: Element, part: Part) -> bool:
+    return bool(part.shared) and _hash(text_of(element)) in part.shared
+
+
+def extract(page: Element, wrapper: Part) -> str:
+    """The texts of a page in the wrapper's slots for own text, one block after the other.
+
+    On a page that has the main region, only texts in it count.  A heading
+    that all pages share stays if own text follows it.
+    """
+    blocks: dict[bool, list[str]] = {False: [], True: []}
+    headings: list[str] = []
     texts: list[str] = []
-    own = False
-
-    def end_block() -> None:
-        nonlocal own
-        if own and (text := " ".join("".join(texts).split())):
-            blocks.append(text)
+    own = heading = has_region = False
+
+    def end_block(region: bool) -> None:
+        nonlocal own, heading
+        if (own or heading) and (text := " ".join("".join(texts).split())):
+            headings.append(text)
+            if own:
+                blocks[region] += headings
+                headings.clear()
         texts.clear()
-        own = False
+        own = heading = False
 
-    def is_shared(group: list | None) -> bool:
-        return group is not None and isinstance(group[3], list) and len(group[3][1]) >= enough
-
-    # Of each open element: what is left of it, its groups, the last one found, whether its texts are shared, inside the article, and a block.
-    opened = [[iter(page.content), wrapper[4], 0, is_shared(wrapper), not has_main, True]]
+    # Of each open element: what is left of it, its part of the wrapper, the last part found in that, whether its texts are shared, and if it's a block.
+    opened = [[iter(page.content), wrapper, 0, _has_shared_text(page, wrapper), True]]
     while opened:
-        content, groups, at, shared, inside, block = opened[-1]
-        part = next(content, None)
-        if part is None:
+        content, part, at, shared, block = opened[-1]
+        item = next(content, None)
+        if item is None:
             opened.pop()
             if block:
-                end_block()
-        elif isinstance(part, str):
-            if inside:
-                texts.append(html.unescape(part))
-                own = own or not shared and not part.isspace()
-        elif not _apart(part):
-            order = [*range(at, len(groups)), *range(at)]  # a repeated group may start over
-            found = next((k for k in order if groups[k][0] == part.key), None)
-            group = None if found is None else groups[found]
-            opened[-1][2] = at if found is None else found
-            if part.tag in BLOCKS:
-                end_block()
-            elif part.tag == "br":
+                end_block(part.region)
+        elif isinstance(item, str):
+            texts.append(html.unescape(item))
+            if not item.isspace():
+                own, heading = own or not shared, heading or part.heading
+        else:
+            order = [*range(at, len(part.parts)), *range(at)]  # a repeated group may start over
+            found = next((k for k in order if part.parts[k].key == item.key), None)
+            if found is None:  # optional neighbours with one key can hide the right group; then only the name can tell
+                inner = Part(item.key, is_apart(item.key), part.region, part.heading, set())
+            else:
+                inner, opened[-1][2] = part.parts[found], found
+            if inner.skipped:
+                continue
+            if item.tag in BLOCKS:
+                end_block(part.region)
+            elif item.tag == "br":
                 texts.append(" ")
-            opened.append([iter(part.content), group[4] if group else [], 0, is_shared(group), inside or part.tag in MAIN, part.tag in BLOCKS])
-    return "\n\n".join(blocks)
+            if inner.region and not has_region:
+                has_region = True
+                headings.clear()
+            opened.append([iter(item.content), inner, 0, _has_shared_text(item, inner), item.tag in BLOCKS])
+    return "\n\n".join(blocks[has_region])
 
 
 #: Hosts whose wrappers a task holds at once.
@@ -322,7 +450,7 @@ def _unite(wrappers: pa.Table) -> pa.Table:
 
 
 def _apply(batches):
-    wrappers: dict[str, list] = {}
+    wrappers: dict[str, Part] = {}
     for whole in batches:
         for batch in slices(whole, "html"):
             texts = []
@@ -330,7 +458,7 @@ def _apply(batches):
                 if wrapper not in wrappers:
                     if len(wrappers) > HOSTS_HELD:
                         wrappers.clear()
-                    wrappers[wrapper] = from_json(wrapper)
+                    wrappers[wrapper] = settle(from_json(wrapper))
                 texts.append(extract(parse(page.as_py() or ""), wrappers[wrapper]))
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                                              names=["page_id", "url", "text", "n_chars"])

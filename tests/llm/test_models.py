@@ -122,6 +122,42 @@ def test_deeply_nested_pages(spark):
     assert page_texts(spark, rows) == {0: "Deep 0", 1: "Deep 1", 2: "Deep 2", 3: "deep"}
 
 
+def test_neutral_pages_give_their_article(spark):
+    page = ('<div class="q"><div class="a1"><span>Home</span> <span>All</span></div><div class="b"><div>Title {0}</div><div>First text {0}, long enough.</div>'
+            '<div>Second text {0}, longer than that.</div></div><div class="k"><div class="r"><b>Ann {0}</b><div>Reply {0}</div></div>'
+            '<div class="r"><b>Bob {0}</b><div>No {0}</div></div></div><div class="z">One firm</div></div>')
+    rows = [(k, "http://neutral.pages/", page.format(k)) for k in range(5)]
+    texts = {k: f"Title {k}\n\nFirst text {k}, long enough.\n\nSecond text {k}, longer than that." for k in range(5)}
+    assert page_texts(spark, rows) == texts
+    empty = wrappers.settle(wrappers.group_of(wrappers.parse(""), 0))
+    assert "One firm" in wrappers.extract(wrappers.parse(rows[0][2]), empty)  # only the wrapper tells
+
+
+def test_names_inside_articles_do_not_mislead(spark):
+    page = ('<article><h2>Method</h2><p>Way {0}</p><section id="discussion"><p>Found {0}</p></section><h2 id="related-work">Older work</h2><p>Paper {0}</p>'
+            '<p class="share-price">Price {0}</p><div class="share-buttons">Send {0}</div><h2>Share this</h2></article>')
+    rows = [(k, "http://many.articles/", page.format(k)) for k in range(6)]
+    text = "Method\n\nWay {0}\n\nFound {0}\n\nOlder work\n\nPaper {0}\n\nPrice {0}"
+    assert page_texts(spark, rows) == {k: text.format(k) for k in range(6)}
+
+
+def test_forms_and_headers_around_articles(spark):
+    whole = '<form id="page{0}"><header>Site {0}</header><article><p>Text {0}, and more of it.</p><form><label>Name</label> Ask {0}</form></article><button>Go</button></form>'
+    bare = '<header>Site</header><div class="header">Day {0}</div><h1>Title {0}</h1><p>Text {0}</p>'
+    rows = [(k, "http://in.forms/", whole.format(k)) for k in range(3)] + [(3 + k, "http://no.article/", bare.format(k)) for k in range(2)]
+    assert page_texts(spark, rows) == ({k: f"Text {k}, and more of it." for k in range(3)} | {3 + k: f"Title {k}\n\nText {k}" for k in range(2)})
+
+
+def test_wrappers_stay_small_when_ids_differ(spark):
+    page = "".join(f'<div id="n{{0}}x{k}" class="post-{{0}}{k}"><p>Text {{0}} {k}</p></div>' for k in range(20))
+    united = None
+    for n in range(40):
+        parsed = wrappers.parse(page.format(n))
+        group = wrappers.group_of(parsed, wrappers.page_hash(parsed))
+        united = wrappers.merge(united, group) if united else group
+    assert len(wrappers.to_json(united)) < 500
+
+
 def test_quotation_threads(spark):
     rows = [(1, 0, "a", "First line.\nSecond line."), (1, 1, "b", "> first   line.\n\nAnswer one"), (1, 2, "a", "On Monday b wrote:\n> > First line.\n> Answer one\nAnswer two"),
             (1, 3, "b", "New topic"), (2, 0, "a", None), (None, 0, "a", "> x"), (1, 3, "b", "New topic")]
