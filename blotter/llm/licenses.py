@@ -3,7 +3,8 @@
 Each sentence that speaks of licensing is normalised and looked up among
 known licence sentences, which gives a sequence of sentence identifiers.
 Ordered rules then read the sequence from its start: the first rule whose
-identifiers come next names the licence and uses them up.
+identifiers come next names the licence and uses them up.  Machine-readable
+licence tags count as sentences of their own.  A reference after "not" isn't one.
 """
 
 from __future__ import annotations
@@ -17,11 +18,52 @@ from blotter.llm.words import slices
 from blotter.sources.tables import read_input
 
 #: A sentence is looked at only if it has one of these.
-SIGNS = re.compile(r"licen[sc]|copyright|permission|warrant|redistribut|public domain|rights reserved|as[ -]is\W{1,3}basis", re.I)
-#: Semicolons don't end a sentence: licence notices have them within one.
-SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n\s*\n")
+SIGNS = re.compile(r"licen[sc]|copyright|permission|warrant|redistribut|public domain|rights reserved|\bcc0\b|as[ -]is\W{1,3}basis", re.I)
+#: Semicolons don't end a sentence, nor does the point of "v. 2.0": licence notices have them within one.
+SENTENCE_END = re.compile(r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n\s*\n")
+#: A tag that names licences by their short identifiers, joined by AND, OR and WITH.
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)")
+#: What stands before a reference that a text denies.
+DENIAL = re.compile(r"\b(?:not(?! only)|never|no longer|isn t|aren t)(?: \w+){0,2} ?$")
 COMMENT_MARKS = re.compile(r"^[ \t]*(?://+|/?\*+/?|#+|;+|--+|<!--|%+)[ \t]?", re.M)
 
+#: Licences that texts mostly refer to by name, and their normalised names.
+NAMED = [
+    ("AFL-3.0", r"academic free licen[sc]e{v}3\.0"),
+    ("AGPL-3.0", r"(?:gnu )?(?:affero general public licen[sc]e|agpl){v}3"),
+    ("Apache-1.1", r"apache (?:software )?licen[sc]e{v}1\.1"),
+    ("Artistic-2.0", r"artistic licen[sc]e{v}2\.0"),
+    ("BSL-1.0", r"boost software licen[sc]e"),
+    ("BlueOak-1.0.0", r"blue oak model licen[sc]e"),
+    ("CC-BY-NC-ND-4.0", r"(?:cc|creative commons) (?:by nc nd|attribution noncommercial noderivatives) 4\.0"),
+    ("CC-BY-NC-SA-4.0", r"(?:cc|creative commons) (?:by nc sa|attribution noncommercial sharealike) 4\.0"),
+    ("CC-BY-ND-4.0", r"(?:cc|creative commons) (?:by nd|attribution noderivatives) 4\.0"),
+    ("CC0-1.0", r"(?:cc0|creative commons zero)\b"),
+    ("CDDL-1.0", r"(?:common development and distribution licen[sc]e|cddl){v}1\.0"),
+    ("CECILL-2.1", r"cecill(?: free software licen[sc]e)?(?: agreement)?{v}2\.1"),
+    ("ECL-2.0", r"educational community licen[sc]e{v}2\.0"),
+    ("EPL-1.0", r"eclipse public licen[sc]e{v}1\.0"),
+    ("EPL-2.0", r"eclipse public licen[sc]e{v}2\.0"),
+    ("EUPL-1.2", r"(?:european union public licen[sc]e|eupl){v}1\.2"),
+    ("Elastic-2.0", r"elastic licen[sc]e{v}2\.0"),
+    ("GFDL-1.3", r"gnu free documentation licen[sc]e{v}1\.3"),
+    ("MPL-1.1", r"mozilla public licen[sc]e{v}1\.1"),
+    ("MS-PL", r"microsoft public licen[sc]e"),
+    ("MS-RL", r"microsoft reciprocal licen[sc]e"),
+    ("MulanPSL-2.0", r"mulan psl ?v2"),
+    ("NCSA", r"university of illinois/ncsa open source licen[sc]e"),
+    ("ODbL-1.0", r"open (?:data commons open )?database licen[sc]e"),
+    ("OFL-1.1", r"sil open font licen[sc]e{v}1\.1"),
+    ("OSL-3.0", r"open software licen[sc]e{v}3\.0"),
+    ("PSF-2.0", r"(?:python software foundation|psf) licen[sc]e"),
+    ("PostgreSQL", r"postgresql licen[sc]e"),
+    ("UPL-1.0", r"universal permissive licen[sc]e"),
+    ("Unlicense", r"unlicen[sc]e\b"),
+    ("Zlib", r"zlib(?: libpng)? licen[sc]e"),
+]
+VERSION = r",? (?:\w+ )?(?:version |v\. ?|v ?)?"
+UNDER = r"\b(?:under|subject to) (?:the |an? )?(?:terms (?:and conditions )?of (?:the |an? )?)?"
+
 #: Known licence sentences: identifier, and what the normalised sentence contains.
 SENTENCES = [
     ("apache-2-reference", r"\blicensed under (?:the )?apache licen[sc]e,? (?:version )?2(?:\.0)?"),
@@ -48,6 +90,14 @@ SENTENCES = [
     ("cc-by-4-reference", r"\blicensed under (?:a )?(?:cc|creative commons) (?:by|attribution) 4\.0"),
     ("public-domain", r"\b(?:is|placed|dedicated|released) (?:in|into|to) the public domain"),
     ("rights-reserved", r"\ball rights reserved"),
+    ("0bsd-grant", r"\bpermission to use,? copy,? modify,? and/?\s?(?:or )?distribute this software for any purpose with or without fee is hereby granted\.?$"),
+    ("isc-warranty", r"\bthe software is provided as is and the author disclaims all warranties"),
+    ("agpl-grant-3", r"\bgnu affero general public licen[sc]e as published by the free software foundation.* version 3"),
+    ("boost-grant", r"\bpermission is hereby granted,? free of charge,? to any person or organi[sz]ation obtaining a copy"),
+    ("unlicense-dedication", r"\bthis is free and unencumbered software"),
+    ("zlib-warranty", r"\bthis software is provided as is,? without any express or implied warranty"),
+    ("zlib-grant", r"\bpermission is granted to anyone to use this software for any purpose"),
+    *((f"{licence.lower()}-reference", UNDER + name.replace("{v}", VERSION)) for licence, name in NAMED),
 ]
 
 #: Licence rules in order: the licence, and the sentence identifiers that say it, one after the other.
@@ -57,6 +107,10 @@ RULES = [
     ("MIT", ["mit-grant", "mit-notice", "mit-warranty"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("MIT", ["mit-reference"]),
+    ("MIT-0", ["mit-grant", "mit-warranty"]),
+    ("0BSD", ["0bsd-grant", "isc-grant", "isc-warranty"]),
+    ("0BSD", ["0bsd-grant", "isc-grant"]),
+    ("ISC", ["isc-grant", "isc-warranty"]),
     ("ISC", ["isc-grant", "mit-warranty"]),
     ("ISC", ["isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-endorsement", "bsd-warranty"]),
@@ -73,6 +127,14 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-4-reference"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4-reference"]),
     ("CC-BY-4.0", ["cc-by-4-reference"]),
+    ("AGPL-3.0", ["agpl-grant-3", "gpl-warranty"]),
+    ("AGPL-3.0", ["agpl-grant-3"]),
+    ("BSL-1.0", ["boost-grant", "mit-warranty"]),
+    ("BSL-1.0", ["boost-grant"]),
+    ("Zlib", ["zlib-warranty", "zlib-grant"]),
+    ("Unlicense", ["unlicense-dedication", "public-domain", "mit-warranty"]),
+    ("Unlicense", ["unlicense-dedication", "public-domain"]),
+    *((licence, [f"{licence.lower()}-reference"]) for licence, _ in NAMED),
     ("public domain", ["public-domain"]),
     ("all rights reserved", ["rights-reserved"]),
 ]
@@ -82,7 +144,7 @@ _PATTERNS = [(name, re.compile(pattern)) for name, pattern in SENTENCES]
 
 def normalise(sentence: str) -> str:
     """Lower case, with comment marks, quotes, hyphens and white space as single spaces."""
-    return " ".join(re.sub(r"[^\w.,/+]+", " ", COMMENT_MARKS.sub("", sentence).lower()).split())
+    return re.sub(r" (?=[.,])", "", " ".join(re.sub(r"[^\w.,/+]+", " ", COMMENT_MARKS.sub("", sentence).lower()).split()))
 
 
 def sentence_ids(text: str) -> tuple[list[str], int]:
@@ -90,10 +152,12 @@ def sentence_ids(text: str) -> tuple[list[str], int]:
     known, unknown = [], 0
     for sentence in SENTENCE_END.split(text) if SIGNS.search(text) else ():
         if SIGNS.search(sentence):
-            plain = normalise(sentence)
-            found = [(m.start(), name) for name, pattern in _PATTERNS if (m := pattern.search(plain))]
-            known += [name for _, name in sorted(found)]
-            unknown += not found
+            tags = [f"tag {x}" for tag in TAG.findall(sentence) for x in re.findall(r"[\w.+-]+", re.sub(r"\bWITH\s+\S+", "", tag)) if x not in ("AND", "OR")]
+            plain = normalise(TAG.sub("", sentence))
+            found = [(m.start(), name) for name, pattern in _PATTERNS
+                     if (m := next((m for m in pattern.finditer(plain) if not (name.endswith("-reference") and DENIAL.search(plain[max(0, m.start() - 80) : m.start()]))), None))]
+            known += tags + [name for _, name in sorted(found)]
+            unknown += not found and not tags
     return known, unknown
 
 
@@ -101,6 +165,10 @@ def match_rules(ids: list[str]) -> tuple[list[str], list[str]]:
     """Licences that the rules read from a sequence of identifiers, and the identifiers that no rule used."""
     licences, left, at = [], [], 0
     while at < len(ids):
+        if ids[at].startswith("tag "):
+            licences.append(ids[at].removeprefix("tag "))
+            at += 1
+            continue
         for licence, needed in RULES:
             if ids[at : at + len(needed)] == needed:
                 licences.append(licence)
