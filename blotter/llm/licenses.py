@@ -64,7 +64,7 @@ NAMED = [
 VERSION = r",? (?:\w+ )?(?:version |v\. ?|v ?)?"
 UNDER = r"\b(?:under|subject to) (?:the |an? )?(?:terms (?:and conditions )?of (?:the |an? )?)?"
 
-#: Known licence sentences: identifier, and what the normalised sentence contains.
+#: Known licence sentences: identifier, and what the normalised sentence contains.  Gaps are short, which keeps very long sentences fast.
 SENTENCES = [
     ("apache-2-reference", r"\blicensed under (?:the )?apache licen[sc]e,? (?:version )?2(?:\.0)?"),
     ("apache-2-condition", r"\byou may not use this file except in compliance with the licen[sc]e"),
@@ -76,12 +76,12 @@ SENTENCES = [
     ("isc-grant", r"\bpermission to use,? copy,? modify,? and/?\s?(?:or )?distribute this software for any purpose"),
     ("bsd-reference", r"\b(?:released|licensed|distributed) under (?:the |a )?(?:terms of the )?(?:[23] clause )?bsd"),
     ("bsd-grant", r"\bredistribution and use in source and binary forms"),
-    ("bsd-endorsement", r"\bneither the name of .* may be used to endorse"),
-    ("bsd-warranty", r"\bthis software is provided by the .* as is"),
+    ("bsd-endorsement", r"\bneither the name of .{0,200} may be used to endorse"),
+    ("bsd-warranty", r"\bthis software is provided by the .{0,200} as is"),
     ("gpl-3-reference", r"\blicensed under the gnu general public licen[sc]e,? (?:version |v)3"),
     ("gpl-2-reference", r"\blicensed under the gnu general public licen[sc]e,? (?:version |v)2"),
-    ("gpl-grant-3", r"\bgnu general public licen[sc]e as published by the free software foundation.* version 3"),
-    ("gpl-grant-2", r"\bgnu general public licen[sc]e as published by the free software foundation.* version 2"),
+    ("gpl-grant-3", r"\bgnu general public licen[sc]e as published by the free software foundation.{0,200} version 3"),
+    ("gpl-grant-2", r"\bgnu general public licen[sc]e as published by the free software foundation.{0,200} version 2"),
     ("gpl-warranty", r"\bwithout any warranty,? without even the implied warranty"),
     ("lgpl-reference", r"\bgnu lesser general public licen[sc]e"),
     ("mpl-2-reference", r"\bsubject to the terms of the mozilla public licen[sc]e,? (?:v\. |version )?2\.0"),
@@ -92,7 +92,7 @@ SENTENCES = [
     ("rights-reserved", r"\ball rights reserved"),
     ("0bsd-grant", r"\bpermission to use,? copy,? modify,? and/?\s?(?:or )?distribute this software for any purpose with or without fee is hereby granted\.?$"),
     ("isc-warranty", r"\bthe software is provided as is and the author disclaims all warranties"),
-    ("agpl-grant-3", r"\bgnu affero general public licen[sc]e as published by the free software foundation.* version 3"),
+    ("agpl-grant-3", r"\bgnu affero general public licen[sc]e as published by the free software foundation.{0,200} version 3"),
     ("boost-grant", r"\bpermission is hereby granted,? free of charge,? to any person or organi[sz]ation obtaining a copy"),
     ("unlicense-dedication", r"\bthis is free and unencumbered software"),
     ("zlib-warranty", r"\bthis software is provided as is,? without any express or implied warranty"),
