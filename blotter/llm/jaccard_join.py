@@ -16,7 +16,8 @@ Sets are named by a 64-bit hash of their content, so exact copies are one
 set from the start and large groups of copies cost one row each.  Index
 entries are many and few are shared, so they cross the network once, packed
 by ranges of hashes, and only shared ones are stored.  Small sketches rule
-out most candidates; whole sets are computed anew for what remains.
+out most candidates.  They say little about long texts, whose shingles are
+counted by ranges next; only pairs with similar counts meet as whole sets.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ PAIR_COST = 0.02
 PARITY_WORDS = 8
 #: Their column names.
 PARITY = [f"parity{k}" for k in range(PARITY_WORDS)]
+#: Ranges of hashes in which the shingles of a candidate are counted.
+COUNTED_RANGES = 1024
 #: Index entries that a task collects before it packs them.
 ENTRIES_HELD = 1 << 21
 #: Most bits (as a power of two) of the filter that picks the sets to verify; more only save time.
@@ -166,6 +169,16 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def range_counts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of a fixed number of ranges, 255 standing for more.
+
+    Two sets' counts differ by no more in all than the sets in shingles, and
+    unrelated sets' by more than similar ones may, up to some 25 shingles a range.
+    """
+    ranges = (shingles >> np.uint64(64 - COUNTED_RANGES.bit_length() + 1)).astype(np.int64)
+    return np.minimum(np.bincount(ranges, minlength=COUNTED_RANGES), 255).astype(np.uint8).tobytes()
+
+
 def _set_rows(size: int):
     """The number of shingles, the key and the parity sketch of each row's set."""
     def run(batches):
@@ -221,8 +234,8 @@ def _entry_rows(size: int, percent: int, sets: int, bits: int):
     return run
 
 
-def _wanted_sets(size: int, bits: int, wanted):
-    """Shingles of the sets whose key passes the filter, once in each task."""
+def _wanted_sets(size: int, bits: int, wanted, counted: bool):
+    """Shingles, or their counts by range, of the sets whose key passes the filter, once in each task."""
     def run(batches):
         passes, seen = wanted.value, set()
         for whole in batches:
@@ -236,9 +249,10 @@ def _wanted_sets(size: int, bits: int, wanted):
                     if passes[bit >> 3] >> (bit & 7) & 1:
                         seen.add(key)
                         keys.append(key)
-                        sets.append(shingles.view(np.int64))
+                        sets.append(range_counts(shingles) if counted else shingles.view(np.int64))
                 if keys:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["set_key", "shingles"])
+                    kind = pa.binary() if counted else pa.list_(pa.int64())
+                    yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, kind)], names=["set_key", "content"])
 
     return run
 
@@ -255,12 +269,15 @@ def _filter_of(keys: DataFrame, bits: int) -> bytes:
     return bytes(out)
 
 
-def _sets_of(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
-    """Shingles of the sets named by ``keys``, one row each, computed anew from the texts."""
+def _with_sets(pairs: DataFrame, docs: DataFrame, size: int, counted: bool = False) -> DataFrame:
+    """The pairs (a, b) with their sets' shingles, or counts by range, as ``x`` and ``y``, computed anew from the texts."""
+    keys = store_rows(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
     bits = min(FILTER_BITS, max(16, (keys.count() * 16).bit_length()))
     wanted = docs.sparkSession.sparkContext.broadcast(_filter_of(keys, bits))
-    found = docs.select("text").mapInArrow(_wanted_sets(size, bits, wanted), "set_key long, shingles array<long>")
-    return store_rows(found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]))
+    found = docs.select("text").mapInArrow(_wanted_sets(size, bits, wanted, counted), f"set_key long, content {'binary' if counted else 'array<long>'}")
+    sets = store_rows(found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]))
+    return (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("content").alias("x")), "a")
+            .join(sets.select(F.col("set_key").alias("b"), F.col("content").alias("y")), "b"))
 
 
 def _possible(x: str, y: str, percent: int):
@@ -270,17 +287,29 @@ def _possible(x: str, y: str, percent: int):
     return apart * (100 + percent) <= (F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")) * (100 - percent)
 
 
+def _counted_alike(percent: int):
+    """Those pairs whose range counts ``x`` and ``y`` allow them to be similar, given their joint number of shingles."""
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in "xy")
+                apart = (np.maximum(x, y) - np.minimum(x, y)).sum(axis=1, dtype=np.int64)
+                alike = apart * (100 + percent) <= batch.column("both").to_numpy() * (100 - percent)
+                yield batch.select(["a", "b"]).filter(pa.array(alike))
+
+    return run
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of set keys whose whole sets are similar."""
     x, y = sketches.alias("x"), sketches.alias("y")
     likely = store_rows(pairs.join(x, F.col("a") == F.col("x.set_key")).join(y, F.col("b") == F.col("y.set_key"))
-                        .filter(_possible("x", "y", percent)).select("a", "b"))
+                        .filter(_possible("x", "y", percent)).select("a", "b", (F.col("x.n_shingles") + F.col("y.n_shingles")).alias("both")))
     if likely.isEmpty():
-        return likely
-    sets = _sets_of(docs, likely.select(F.explode(F.array("a", "b")).alias("set_key")).distinct(), size)
-    both = (likely.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
-            .withColumn("common", F.size(F.array_intersect("x", "y"))))
+        return likely.select("a", "b")
+    counted = _with_sets(likely, docs, size, counted=True).select("a", "b", "both", "x", "y")
+    likely = store_rows(counted.mapInArrow(_counted_alike(percent), "a long, b long"))
+    both = _with_sets(likely, docs, size).withColumn("common", F.size(F.array_intersect("x", "y")))
     union = F.size("x") + F.size("y") - F.col("common")
     return store_rows(both.filter(F.col("common") * 100 >= union * percent).select("a", "b"))
 
@@ -301,7 +330,8 @@ def shared_entries(docs: DataFrame, sets: int, size: int, percent: int) -> DataF
     """Index entries that several sets have: ``entry``, ``set_key`` and ``pivot``, the entry's least set.
 
     Entries are told apart by 32 bits and their range, so now and then two
-    count as one, which only adds candidates.
+    count as one, which only adds candidates.  Near copies share most of their
+    entries; those that the very same sets have are one entry from here on.
     """
     bits = max(10, (sets // 100_000).bit_length())
     packed = docs.select("text").mapInArrow(_entry_rows(size, percent, sets, bits), "range long, entries array<int>, set_keys array<long>")
@@ -310,7 +340,8 @@ def shared_entries(docs: DataFrame, sets: int, size: int, percent: int) -> DataF
     entry = Window.partitionBy("range", "half")
     shared = (rows.withColumn("pivot", F.min("set_key").over(entry)).withColumn("last", F.max("set_key").over(entry))
               .filter("pivot != last").dropDuplicates(["range", "half", "set_key"]))
-    return store_rows(shared.select((F.shiftleft("range", 32) + F.col("half")).alias("entry"), "set_key", "pivot"))
+    owners = F.bit_xor(F.xxhash64("set_key")).over(entry)
+    return store_rows(shared.select(owners.alias("entry"), "set_key", "pivot").dropDuplicates(["entry", "set_key"]))
 
 
 def link_similar_sets(docs: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
