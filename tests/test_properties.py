@@ -9,6 +9,7 @@ from blotter.operators import cleaning as C
 from blotter.operators import counts as K
 from blotter.operators import outcomes as O
 from blotter.sources.tables import incident_reports
+from tests.edge_rows import edge_raw
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +138,10 @@ def test_hot_key_deduplicates_exactly(spark, raw):
     assert rows(got) == sorted((tuple(r) for r in best.values()), key=repr)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_only_reports_that_share_a_key_are_compared(spark):
+    raw = C.require_columns(edge_raw(spark))
+    alone, shared = C.split_shared(raw, ["id", "casenumber"])
+    assert sorted(r["id"] for r in alone.collect()) == [8, 9, 10, 11, 12]
+    assert sorted(r["id"] for r in shared.collect()) == [1, 1, 2, 3]
