@@ -21,10 +21,11 @@ def nearest_rows(spots: DataFrame, known: DataFrame, neighbours: int) -> DataFra
     ``spots`` has ``x`` and ``y``, each pair once; ``known`` has ``id``,
     ``x``, ``y`` and ``area``.  At equal distance the lower id is nearer.
 
-    Each round lays a grid over the city and compares a spot with the known
-    rows of its own and the eight cells around it.  Its neighbours are final if
-    enough of them are no farther than a cell is wide.  The others, fewer each
-    time, go on with wider cells, until a cell holds the whole city.  Of known
+    Each round looks for rows no farther than a limit.  A grid with cells three
+    times as wide lies over the city; a spot is in one cell, and a known row
+    enters each cell that it can reach, so a spot meets all its candidates in
+    one place.  Spots with enough of them are done.  The others, fewer each
+    time, go on with a wider limit, until it spans the whole city.  Of known
     rows at one spot only the first few ids can matter, so no cell holds more
     rows than it has spots for.
     """
@@ -38,24 +39,26 @@ def nearest_rows(spots: DataFrame, known: DataFrame, neighbours: int) -> DataFra
         return spots.join(known.select("area"), F.lit(False)).select("x", "y", F.lit(1).alias("rank"), "area", F.lit(0.0).alias("squared"))
     width, height = extent[1] - extent[0], extent[3] - extent[2]
     size = max(1.0, math.sqrt((width + 1) * (height + 1) * neighbours / rows))
-    nearer = Window.partitionBy("x", "y").orderBy(F.asc_nulls_last("squared"), "id")
-    final, pending = None, spots.select("x", "y")
+    spot = Window.partitionBy("cell_x", "cell_y", "x", "y")
+    final, pending = None, store_rows(spots.select("x", "y"))
     while True:
-        cells = {c: F.floor(F.col(f"known_{c}") / size).alias(f"cell_{c}") for c in "xy"}
-        around = pending
+        whole = size >= max(width, height)
+        side, reach = 3 * size, size * (1 + 1e-9)
+        entered = known
         for c in "xy":
-            around = around.withColumn(f"cell_{c}", F.explode(F.array(*[F.floor(F.col(c) / size) + step for step in (-1, 0, 1)])))
+            first, last = (F.floor((F.col(f"known_{c}") + step) / side) for step in (-reach, reach))
+            entered = entered.withColumn(f"cell_{c}", F.explode(F.sequence(first, last)))
         dx, dy = F.col("x") - F.col("known_x"), F.col("y") - F.col("known_y")
-        ranked = (around.join(known.select("*", *cells.values()), ["cell_x", "cell_y"], "left")
-                  .withColumn("squared", dx * dx + dy * dy).withColumn("rank", F.row_number().over(nearer))
-                  .where(F.col("rank") <= neighbours))
-        whole = size >= max(width, height)
-        enough = F.count(F.when(F.col("squared") <= size * size, 1)).over(Window.partitionBy("x", "y")) >= neighbours
-        ranked = store_rows(ranked.select("x", "y", "rank", "area", "squared", (F.lit(whole) | enough).alias("final")))
-        found = ranked.where("final AND area IS NOT NULL").drop("final")
+        near = (pending.withColumns({f"cell_{c}": F.floor(F.col(c) / side) for c in "xy"}).join(entered, ["cell_x", "cell_y"])
+                .withColumn("squared", dx * dx + dy * dy).where(F.lit(whole) | (F.col("squared") <= size * size)))
+        ranked = near.withColumn("rank", F.row_number().over(spot.orderBy("squared", "id"))).where(F.col("rank") <= neighbours)
+        found = store_rows(ranked.withColumn("found", F.count("*").over(spot)).where(F.lit(whole) | (F.col("found") == neighbours))
+                           .select("x", "y", "rank", "area", "squared"))
         final = found if final is None else final.unionByName(found)
-        pending = ranked.where("NOT final").select("x", "y").distinct()
-        if whole or pending.isEmpty():
+        if whole:
+            return final
+        pending = store_rows(pending.join(found.where("rank = 1").select("x", "y"), ["x", "y"], "left_anti"))
+        if pending.isEmpty():
             return final
         size *= 3
 

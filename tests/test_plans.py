@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter import jobs
+from blotter.operators import areas as AR
 from blotter.operators import forecast as FC
 from blotter.plans import master as PM
 from blotter.sources.store import IncidentStore
@@ -64,3 +65,22 @@ def test_severity_rules_use_no_regular_expressions(spark, small_dir):
     p = plan(jobs.classify_severity(spark, small_dir))
     assert "Contains(" in p or "contains(" in p
     assert p.count("RLIKE") <= 1
+
+
+def test_candidates_for_an_area_are_ranked_where_they_meet(spark, monkeypatch):
+    ranked = []
+
+    def stored(df):
+        if "rank" in df.columns:
+            ranked.append(plan(df))
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(AR, "store_rows", stored)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        known = spark.range(400).selectExpr("id", "double(id % 20) * 100 AS x", "double(id div 20) * 100 AS y", "int(id % 7) AS area")
+        spots = spark.range(50).selectExpr("double(id) * 31 AS x", "double(id) * 17 AS y")
+        assert AR.nearest_rows(spots, known, 5).count() == 250
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ranked and not any("Exchange hashpartitioning(x" in p for p in ranked)
