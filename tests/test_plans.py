@@ -67,6 +67,10 @@ def test_severity_rules_use_no_regular_expressions(spark, small_dir):
     assert p.count("RLIKE") <= 1
 
 
+def test_near_repeats_add_up_pairs_without_sorting_them(spark, small_dir):
+    assert "SortAggregate" not in plan(jobs.near_repeat_incidents(spark, small_dir))
+
+
 def test_candidates_for_an_area_are_ranked_where_they_meet(spark, monkeypatch):
     ranked = []
 
