@@ -13,6 +13,7 @@ from blotter.operators.cleaning import (
     REQUIRED_COLUMNS,
     keep_lowest,
     require_columns,
+    split_shared,
     with_update_time,
 )
 from blotter.schema import FEED_COLUMNS, MASTER_COLUMNS, VERSIONED_COLUMNS
@@ -69,6 +70,18 @@ def one_per_casenumber(versions: DataFrame) -> DataFrame:
     return keep_lowest(versions, "casenumber", order)
 
 
+def merged_versions(versions: DataFrame) -> DataFrame:
+    """The newest version per id, then one row per case number, of stored versions.
+
+    Takes versions as :func:`latest_versions` does; returns the versioned
+    master columns.  Only versions that share an id or a case number with
+    another are compared.
+    """
+    alone, shared = split_shared(versions, ["id", "casenumber"])
+    chosen = one_per_casenumber(latest_versions(shared).select(*VERSIONED_COLUMNS))
+    return alone.select(*VERSIONED_COLUMNS).unionByName(chosen)
+
+
 def candidate_versions(master_versions: DataFrame, feed: DataFrame) -> DataFrame:
     """Master rows and cleaned feed rows together, as :func:`latest_versions` takes them."""
     stored = master_versions.select(*VERSIONED_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("received_at"),
@@ -93,16 +106,20 @@ def incident_version_history(versions: DataFrame) -> DataFrame:
     if unreadable), ``valid_to`` (the next version's, null for the newest)
     and ``is_current``.  Of versions of one id with the same update time only
     the one that a merge would choose stays.  Case numbers may repeat.
+    Incidents with one version need no comparison.
     """
+    alone, versions = split_shared(versions, ["id"])
+    only = alone.select(*MASTER_COLUMNS, F.col("updatedon").alias("valid_from"),
+                        F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(True).alias("is_current"))
     same_moment = Window.partitionBy("id", "updatedon").orderBy(*_newest_version()[1:])
     chosen = versions.withColumn("version_rank", F.row_number().over(same_moment))
     later = Window.partitionBy("id").orderBy(F.asc_nulls_first("updatedon"))
-    return chosen.where("version_rank = 1").select(
+    return only.unionByName(chosen.where("version_rank = 1").select(
         *MASTER_COLUMNS,
         F.col("updatedon").alias("valid_from"),
         F.lead("updatedon").over(later).alias("valid_to"),
         F.lead(F.lit(True)).over(later).isNull().alias("is_current"),
-    )
+    ))
 
 
 def restated_arrest_changes(before: DataFrame, after: DataFrame) -> DataFrame:

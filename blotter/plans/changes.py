@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.base import BASE_SQL, analysis_base
-from blotter.operators.merge import UPSERT_INCIDENT_UPDATES_SQL, VERSION_COLUMNS, latest_versions, one_per_casenumber
+from blotter.operators.merge import UPSERT_INCIDENT_UPDATES_SQL, VERSION_COLUMNS, latest_versions, merged_versions, one_per_casenumber
 from blotter.plans.versions import VERSIONS_TABLE, stored_loads
 from blotter.schema import MAJOR_TYPES, VERSIONED_COLUMNS
 from blotter.session import cut_lineage
@@ -62,8 +62,10 @@ def count_all(base: DataFrame, weight: Column | None = None) -> DataFrame:
 
 def _merged(versions: DataFrame, cases: DataFrame | None = None) -> DataFrame:
     """The master rows that versions give, or only those with one of the case numbers."""
+    if cases is None:
+        return merged_versions(versions.select(*VERSION_COLUMNS))
     latest = latest_versions(versions.select(*VERSION_COLUMNS)).select(*VERSIONED_COLUMNS)
-    return one_per_casenumber(latest if cases is None else latest.join(cases, "casenumber", "left_semi"))
+    return one_per_casenumber(latest.join(cases, "casenumber", "left_semi"))
 
 
 def _signed_changes(store: IncidentStore, counted: DataFrame) -> DataFrame:

@@ -18,11 +18,9 @@ from blotter.operators.merge import (
     VERSION_COLUMNS,
     clean_feed,
     incident_version_history,
-    latest_versions,
-    one_per_casenumber,
+    merged_versions,
     rejected_feed,
 )
-from blotter.schema import VERSIONED_COLUMNS
 from blotter.session import cut_lineage
 from blotter.sources.store import MASTER_TABLE, IncidentStore
 
@@ -65,8 +63,7 @@ def add_feed(store: IncidentStore, feed: DataFrame, load: str | None = None) ->
 
 def current_incidents(store: IncidentStore) -> DataFrame:
     """The master with ``updatedon``: the latest version per id, then one row per case number."""
-    versions = store.history.read(VERSIONS_TABLE, VERSION_COLUMNS)
-    return one_per_casenumber(latest_versions(versions).select(*VERSIONED_COLUMNS))
+    return merged_versions(store.history.read(VERSIONS_TABLE, VERSION_COLUMNS))
 
 
 def store_version_history(store: IncidentStore) -> DataFrame:

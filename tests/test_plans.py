@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from blotter import jobs
 from blotter.operators import areas as AR
 from blotter.operators import forecast as FC
+from blotter.operators import merge as MG
 from blotter.plans import master as PM
+from blotter.plans.versions import VERSIONS_TABLE
 from blotter.sources.store import IncidentStore
 from blotter.sources.tables import incident_reports
 
@@ -67,6 +69,15 @@ def test_severity_rules_use_no_regular_expressions(spark, small_dir):
     assert p.count("RLIKE") <= 1
 
 
+@pytest.mark.parametrize("name", ["clean_incidents", "upsert_incident_updates", "incident_version_history"])
+def test_incidents_without_repeats_are_not_shuffled(spark, small_dir, name, monkeypatch):
+    monkeypatch.setattr(jobs, "store_version_history", lambda store: MG.incident_version_history(
+        store.history.read(VERSIONS_TABLE, MG.VERSION_COLUMNS)))
+    p = plan(getattr(jobs, name)(spark, small_dir))
+    alone = p[p.index("Union"):p.index("Window [")]
+    assert "Exchange hashpartitioning(id#" not in alone and "BroadcastHashJoin" in alone
+
+
 def test_near_repeats_add_up_pairs_without_sorting_them(spark, small_dir):
     assert "SortAggregate" not in plan(jobs.near_repeat_incidents(spark, small_dir))
 
