@@ -16,17 +16,21 @@ from blotter.session import store_rows
 _CELL = ["year", "cell_x", "cell_y"]
 
 
+def _entering(others: DataFrame) -> DataFrame:
+    """One row for each cell that a row in (other_cell_x, other_cell_y) can reach."""
+    reach = [(a, b) for a in range(-2, 3) for b in range(-2, 3) if abs(a * b) < 4]
+    step = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in reach]))
+    return others.withColumn("step", step).withColumns({
+        "cell_x": F.col("other_cell_x") + F.col("step.a"), "cell_y": F.col("other_cell_y") + F.col("step.b")}).drop("step")
+
+
 def _near(spots: DataFrame, others: DataFrame, distance: float) -> DataFrame:
     """Pairs of a spot and another within ``distance``, with both sides' columns; the others' are named other_*.
 
     Cells are so small that all of one lie within the distance of each other.
     Each of the others enters the cells that it can reach.
     """
-    reach = [(a, b) for a in range(-2, 3) for b in range(-2, 3) if abs(a * b) < 4]
-    others = others.select("year", *[F.col(c).alias(f"other_{c}") for c in others.columns if c != "year"])
-    step = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in reach]))
-    others = others.withColumn("step", step).withColumns({
-        "cell_x": F.col("other_cell_x") + F.col("step.a"), "cell_y": F.col("other_cell_y") + F.col("step.b")}).drop("step")
+    others = _entering(others.select("year", *[F.col(c).alias(f"other_{c}") for c in others.columns if c != "year"]))
     dx, dy = F.col("x") - F.col("other_x"), F.col("y") - F.col("other_y")
     return spots.join(others, _CELL).withColumn("apart", dx * dx + dy * dy).where(F.col("apart") <= distance * distance)
 
@@ -45,8 +49,9 @@ def density_clusters(incidents: DataFrame, distance: float = 1000, min_incidents
 
     Incidents at one spot are counted first and then travel as one row.  A cell
     that holds enough incidents by itself has only cores, whose neighbours
-    needn't be counted, and the cores of one cell are one node when clusters
-    are put together, so links are few.
+    needn't be counted; one with too few in all cells within reach has none.
+    Only for the others are spots compared.  The cores of one cell are one node
+    when clusters are put together, so links are few.
     """
     rows = incidents.where(F.col("crimetype").isin(list(types))).select("id", "year", "x", "y")
     size = distance / math.sqrt(2) * (1 - 1e-9)
@@ -54,10 +59,12 @@ def density_clusters(incidents: DataFrame, distance: float = 1000, min_incidents
     spots = store_rows(rows.groupBy("year", "x", "y").agg(F.count("*").alias("n"), F.min("id").alias("id")).withColumns(cells))
     least: Column = F.lit(min_incidents) if min_incidents else F.greatest(F.ceil(F.sum("n") / 500), F.lit(5))
     limits = spots.groupBy("year").agg(least.alias("least"))
-    full = spots.groupBy(*_CELL).agg(F.sum("n").alias("in_cell")).join(limits, "year")
-    spots = store_rows(spots.join(full, _CELL))
+    full = store_rows(spots.groupBy(*_CELL).agg(F.sum("n").alias("in_cell")))
+    in_reach = _entering(full.withColumnsRenamed({"cell_x": "other_cell_x", "cell_y": "other_cell_y"})).groupBy(*_CELL).agg(
+        F.sum("in_cell").alias("in_reach"))
+    spots = store_rows(spots.join(full.join(in_reach, _CELL).join(limits, "year"), _CELL))
 
-    sparse = spots.where("in_cell < least")
+    sparse = spots.where("in_cell < least AND in_reach >= least")
     counted = _near(sparse, spots.select("year", "x", "y", "n", "cell_x", "cell_y"), distance).groupBy("year", "x", "y").agg(
         F.sum("other_n").alias("around"))
     core = F.coalesce(F.col("around"), F.col("in_cell")) >= F.col("least")

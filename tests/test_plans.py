@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter import jobs
 from blotter.operators import areas as AR
+from blotter.operators import density as DN
 from blotter.operators import forecast as FC
 from blotter.operators import merge as MG
 from blotter.plans import master as PM
@@ -99,3 +100,11 @@ def test_candidates_for_an_area_are_ranked_where_they_meet(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert ranked and not any("Exchange hashpartitioning(x" in p for p in ranked)
+
+
+def test_scattered_incidents_are_not_compared_for_hotspots(spark, monkeypatch):
+    compared, near = [], DN._near
+    monkeypatch.setattr(DN, "_near", lambda spots, *rest: compared.append(spots.count()) or near(spots, *rest))
+    rows = spark.range(20).selectExpr("id", "2018 AS year", "'theft' AS crimetype", "double(id) * 5000 AS x", "0D AS y")
+    assert DN.density_clusters(rows).where("core").isEmpty()
+    assert compared[0] == 0
