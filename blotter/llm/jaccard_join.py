@@ -49,6 +49,8 @@ COUNTED_RANGES = 1024
 ENTRIES_HELD = 1 << 21
 #: Most bits (as a power of two) of the filter that picks the sets to verify; more only save time.
 FILTER_BITS = 26
+#: Of a set's shared entries, how many of the least tell where it has met another set before; more only save time.
+ENTRIES_KNOWN = 8
 
 
 def bands(percent: int):
@@ -326,6 +328,35 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("set_key").alias("a"), F.col("pivot").alias("b")).distinct()
 
 
+def _neighbours(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs of sets that follow each other in an entry, in an order of its own, and aren't connected yet."""
+    rows = (shared.join(parts.select(F.col("node").alias("set_key"), F.col("component").alias("own")), "set_key", "left")
+            .withColumn("own", F.coalesce("own", "set_key")))
+    order = Window.partitionBy("entry").orderBy(F.xxhash64("entry", "set_key"), "set_key")
+    rows = rows.select("set_key", "own", F.lag("set_key").over(order).alias("other"), F.lag("own").over(order).alias("others"))
+    return rows.filter("own != others").select(F.greatest("set_key", "other").alias("a"), F.least("set_key", "other").alias("b")).distinct()
+
+
+def pairs_left(shared: DataFrame, parts: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share an entry, may be similar, aren't connected and weren't compared as set and pivot.
+
+    Near copies share many entries.  A pair counts only in the least entry
+    that both sets have among their first few, so it rarely appears twice.
+    """
+    apart = store_rows(_apart(shared, parts).select("entry", "set_key", F.lit(True).alias("apart")))
+    known = shared.groupBy("set_key").agg(F.slice(F.sort_array(F.collect_list("entry")), 1, ENTRIES_KNOWN).alias("known"))
+    others = (shared.filter("set_key != pivot").select("entry", "set_key").join(apart.select("entry").distinct(), "entry", "left_semi")
+              .join(apart, ["entry", "set_key"], "left").join(sketches, "set_key").join(known, "set_key")
+              .join(parts.select(F.col("node").alias("set_key"), F.col("component").alias("own")), "set_key", "left")
+              .withColumn("own", F.coalesce("own", "set_key")))
+    x, y = others.filter("apart").alias("x"), others.alias("y")
+    met = F.array_min(F.array_intersect("x.known", "y.known"))
+    return (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.own") != F.col("y.own")) & _possible("x", "y", percent)
+                   & (F.col("y.apart").isNull() | (F.col("x.set_key") < F.col("y.set_key")))
+                   & (F.coalesce(met, "x.entry") >= F.col("x.entry")))
+            .select(F.greatest("x.set_key", "y.set_key").alias("a"), F.least("x.set_key", "y.set_key").alias("b")))
+
+
 def shared_entries(docs: DataFrame, sets: int, size: int, percent: int) -> DataFrame:
     """Index entries that several sets have: ``entry``, ``set_key`` and ``pivot``, the entry's least set.
 
@@ -351,26 +382,21 @@ def link_similar_sets(docs: DataFrame, sketches: DataFrame, size: int, percent:
     each set.  The least set of an index entry is its pivot.  Each set is
     first compared with one pivot, which settles groups of near copies by
     one comparison per member; then with the pivots of all its entries that
-    it isn't connected to yet.  What is apart from a pivot after that is
-    compared with all others of the entry that aren't connected to it and
-    whose sizes and sketches don't rule similarity out.
+    it isn't connected to yet, and with one neighbour in each, which joins
+    most near copies that have no similar pivot.  What is apart from a pivot
+    after that is compared with all others of the entry that aren't connected
+    to it and whose sizes and sketches don't rule similarity out.
     """
     shared = shared_entries(docs, sketches.count(), size, percent)
     first = shared.filter("set_key != pivot").groupBy(F.col("set_key").alias("a")).agg(F.min("pivot").alias("b"))
     links = _similar(first, docs, sketches, size, percent)
 
-    compared = _pairs(_apart(shared, store_rows(connected_components(links))))
+    parts = store_rows(connected_components(links))
+    compared = _pairs(_apart(shared, parts)).union(_neighbours(shared, parts)).distinct()
     links = store_rows(links.unionByName(_similar(compared, docs, sketches, size, percent)))
 
     parts = store_rows(connected_components(links))
-    apart = store_rows(_apart(shared, parts).select("entry", "set_key", F.lit(True).alias("apart")))
-    others = (shared.filter("set_key != pivot").select("entry", "set_key").join(apart.select("entry").distinct(), "entry", "left_semi")
-              .join(apart, ["entry", "set_key"], "left").join(sketches, "set_key")
-              .join(parts.select(F.col("node").alias("set_key"), F.col("component").alias("own")), "set_key", "left")
-              .withColumn("own", F.coalesce("own", "set_key")))
-    x, y = others.filter("apart").alias("x"), others.alias("y")
-    rest = (x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.own") != F.col("y.own")) & _possible("x", "y", percent))
-            .select(F.greatest("x.set_key", "y.set_key").alias("a"), F.least("x.set_key", "y.set_key").alias("b")).distinct())
+    rest = pairs_left(shared, parts, sketches, percent).distinct()
     return links.unionByName(_similar(rest, docs, sketches, size, percent))
 
 
