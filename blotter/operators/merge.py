@@ -70,16 +70,21 @@ def one_per_casenumber(versions: DataFrame) -> DataFrame:
     return keep_lowest(versions, "casenumber", order)
 
 
-def merged_versions(versions: DataFrame) -> DataFrame:
+def merged_versions(versions: DataFrame, gather: str | None = None) -> DataFrame:
     """The newest version per id, then one row per case number, of stored versions.
 
     Takes versions as :func:`latest_versions` does; returns the versioned
     master columns.  Only versions that share an id or a case number with
-    another are compared.
+    another are compared.  ``gather`` names a column by which the master's
+    versions are stored together; the other rows are then brought together by
+    it too, and those stay where they are.
     """
     alone, shared = split_shared(versions, ["id", "casenumber"])
     chosen = one_per_casenumber(latest_versions(shared).select(*VERSIONED_COLUMNS))
-    return alone.select(*VERSIONED_COLUMNS).unionByName(chosen)
+    if gather is None:
+        return alone.select(*VERSIONED_COLUMNS).unionByName(chosen)
+    moved = alone.where("from_feed = 1").select(*VERSIONED_COLUMNS).unionByName(chosen)
+    return alone.where("from_feed = 0").select(*VERSIONED_COLUMNS).unionByName(moved.hint("rebalance", gather))
 
 
 def candidate_versions(master_versions: DataFrame, feed: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def build_master(
     elif truncate_first and store.exists(MASTER_TABLE):
         store.truncate(MASTER_TABLE)
     start_versions(store, clean_versions(raw))
-    store.write(MASTER_TABLE, store.history.read(VERSIONS_TABLE, MASTER_COLUMNS), partition_by=["year"])
+    store.write(MASTER_TABLE, store.history.read(VERSIONS_TABLE, MASTER_COLUMNS), partition_by=["year"], gathered=True)
     if keep_rejects:
         store_rejects(store, raw)
     return store.read(MASTER_TABLE, MASTER_COLUMNS)
@@ -65,7 +65,7 @@ def publish_master(store: IncidentStore) -> None:
     The new rows are complete before old ones go, year by year.  The master
     itself is never read for it, so after a stop it only takes another run.
     """
-    store.replace_partitions(MASTER_TABLE, current_incidents(store).select(*MASTER_COLUMNS), "year")
+    store.replace_partitions(MASTER_TABLE, current_incidents(store, by_year=True).select(*MASTER_COLUMNS), "year", gathered=True)
 
 
 def merge_updates(store: IncidentStore, feed: DataFrame, refresh: bool = False, load: str | None = None) -> DataFrame:

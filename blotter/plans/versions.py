@@ -40,8 +40,12 @@ def new_load(kind: str) -> str:
 
 
 def start_versions(store: IncidentStore, cleaned: DataFrame) -> None:
-    """Begin anew with the cleaned rows of an export, dropping all earlier loads."""
-    rows = cleaned.withColumns({"received_at": F.lit(None).cast("timestamp_ntz"), "from_feed": F.lit(0),
+    """Begin anew with the cleaned rows of an export, dropping all earlier loads.
+
+    Each year's rows are stored together, so that the master can be written
+    from them without another shuffle.
+    """
+    rows = cleaned.hint("rebalance", "year").withColumns({"received_at": F.lit(None).cast("timestamp_ntz"), "from_feed": F.lit(0),
                                 "load": F.lit(new_load("export"))})
     store.history.write(VERSIONS_TABLE, rows, partition_by=["load"])
 
@@ -61,9 +65,12 @@ def add_feed(store: IncidentStore, feed: DataFrame, load: str | None = None) ->
                         partition_by=["load"], only_partitions_written=True)
 
 
-def current_incidents(store: IncidentStore) -> DataFrame:
-    """The master with ``updatedon``: the latest version per id, then one row per case number."""
-    return merged_versions(store.history.read(VERSIONS_TABLE, VERSION_COLUMNS))
+def current_incidents(store: IncidentStore, by_year: bool = False) -> DataFrame:
+    """The master with ``updatedon``: the latest version per id, then one row per case number.
+
+    With ``by_year``, each year's rows are in few tasks, ready to be written.
+    """
+    return merged_versions(store.history.read(VERSIONS_TABLE, VERSION_COLUMNS), "year" if by_year else None)
 
 
 def store_version_history(store: IncidentStore) -> DataFrame:

@@ -13,7 +13,7 @@ from blotter.operators import merge as MG
 from blotter.plans import master as PM
 from blotter.plans.versions import VERSIONS_TABLE
 from blotter.sources.store import IncidentStore
-from blotter.sources.tables import incident_reports
+from blotter.sources.tables import incident_reports, incident_updates
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -79,6 +79,16 @@ def test_incidents_without_repeats_are_not_shuffled(spark, small_dir, name, monk
     assert "Exchange hashpartitioning(id#" not in alone and "BroadcastHashJoin" in alone
 
 
+def test_merging_shuffles_only_the_incidents_it_compares(spark, small_dir, monkeypatch):
+    store, written = IncidentStore.default(spark, f"p_{uuid.uuid4().hex[:8]}"), []
+    PM.build_master(store, incident_reports(spark, small_dir))
+    hint = type(spark.range(1)).hint
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda df, *args: written.append(plan(df)) or hint(df, *args))
+    PM.merge_updates(store, incident_updates(spark, small_dir))
+    # What is brought together by year comes from the feed or was compared; the export's other rows are left where they are.
+    assert written and all("from_feed" in p and "= 1)" in p for p in written)
+
+
 def test_near_repeats_add_up_pairs_without_sorting_them(spark, small_dir):
     assert "SortAggregate" not in plan(jobs.near_repeat_incidents(spark, small_dir))
 

@@ -115,3 +115,6 @@ def test_few_files_per_year(spark, medium_dir):
     PM.build_master(store, incident_reports(spark, medium_dir).repartition(40))
     files = store.read("master").select("year", "_metadata.file_name").distinct().groupBy("year").count()
     assert files.agg(F.max("count")).first()[0] <= 2
+    PM.merge_updates(store, incident_updates(spark, medium_dir).repartition(40))
+    files = store.read("master").select("year", "_metadata.file_name").distinct().groupBy("year").count()
+    assert files.agg(F.max("count")).first()[0] <= 4
