@@ -145,3 +145,16 @@ def test_only_reports_that_share_a_key_are_compared(spark):
     alone, shared = C.split_shared(raw, ["id", "casenumber"])
     assert sorted(r["id"] for r in alone.collect()) == [8, 9, 10, 11, 12]
     assert sorted(r["id"] for r in shared.collect()) == [1, 1, 2, 3]
+
+
+def test_millions_of_repeated_ids_leave_the_others_out(spark):
+    ids = spark.range(4_000_000).union(spark.range(3_000_000))
+    alone, shared = C.split_shared(ids, ["id"])
+    assert shared.where("id < 3000000").count() == 6_000_000
+    assert 990_000 < alone.count() <= 1_000_000
+
+
+def test_rows_with_some_keys(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "id long, text string")
+    keys = spark.createDataFrame([(1,), (3,), (None,)], "id long")
+    assert sorted(r.text for r in C.rows_with(rows, "id", keys).collect()) == ["a", "b"]
