@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.base import BASE_SQL, analysis_base
+from blotter.operators.cleaning import rows_with
 from blotter.operators.merge import UPSERT_INCIDENT_UPDATES_SQL, VERSION_COLUMNS, latest_versions, merged_versions, one_per_casenumber
 from blotter.plans.versions import VERSIONS_TABLE, stored_loads
 from blotter.schema import MAJOR_TYPES, VERSIONED_COLUMNS
@@ -77,9 +78,10 @@ def _signed_changes(store: IncidentStore, counted: DataFrame) -> DataFrame:
     """
     versions = store.history.read(VERSIONS_TABLE)
     added = versions.join(counted, "load", "left_anti").select("id").distinct()
-    cases = cut_lineage(versions.join(added, "id", "left_semi").select("casenumber").distinct())
-    ids = versions.join(cases, "casenumber", "left_semi").select("id").distinct()
-    touched = cut_lineage(versions.join(ids, "id", "left_semi"))
+    keys = versions.select("id", "casenumber")
+    cases = cut_lineage(rows_with(keys, "id", added).select("casenumber").distinct())
+    ids = cut_lineage(rows_with(keys, "casenumber", cases).select("id").distinct())
+    touched = cut_lineage(rows_with(versions, "id", ids))
     before = _merged(touched.join(counted, "load", "left_semi"), cases).withColumn("sign", F.lit(-1))
     after = _merged(touched, cases).withColumn("sign", F.lit(1))
     return count_all(analysis_base(before.unionByName(after)), F.col("sign")).where("count != 0")

@@ -10,6 +10,7 @@ from blotter.operators import areas as AR
 from blotter.operators import density as DN
 from blotter.operators import forecast as FC
 from blotter.operators import merge as MG
+from blotter.plans import changes as PC
 from blotter.plans import master as PM
 from blotter.plans.versions import VERSIONS_TABLE
 from blotter.sources.store import IncidentStore
@@ -89,6 +90,14 @@ def test_merging_shuffles_only_the_incidents_it_compares(spark, small_dir, monke
     assert written and all("from_feed" in p and "= 1)" in p for p in written)
 
 
+def test_summary_changes_read_few_versions(spark, small_dir, monkeypatch):
+    stored, cut = [], PC.cut_lineage
+    monkeypatch.setattr(PC, "cut_lineage", lambda df: stored.append((df.columns, plan(df))) or cut(df))
+    jobs.summary_changes(spark, small_dir)
+    touched = [p for columns, p in stored if "updatedon" in columns]
+    assert touched and all("BroadcastHashJoin [word_id" in p for p in touched)
+
+
 def test_near_repeats_add_up_pairs_without_sorting_them(spark, small_dir):
     assert "SortAggregate" not in plan(jobs.near_repeat_incidents(spark, small_dir))
 
