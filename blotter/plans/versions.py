@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.cleaning import rows_with
 from blotter.operators.merge import (
     VERSION_COLUMNS,
     clean_feed,
@@ -97,8 +98,8 @@ def years_to_refresh(store: IncidentStore) -> list[int | None]:
     added = versions
     if store.history.exists(SUMMARISED_TABLE):
         added = versions.join(store.history.read(SUMMARISED_TABLE), "load", "left_anti")
-    cases = versions.join(added.select("id").distinct(), "id", "left_semi").select("casenumber").distinct()
-    years = versions.join(cases, "casenumber", "left_semi").select("year").distinct()
+    cases = cut_lineage(rows_with(versions.select("id", "casenumber"), "id", added.select("id").distinct()).select("casenumber").distinct())
+    years = rows_with(versions.select("casenumber", "year"), "casenumber", cases).select("year").distinct()
     return sorted((r["year"] for r in years.collect()), key=lambda y: (y is None, y or 0))
 
 
