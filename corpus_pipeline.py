@@ -45,9 +45,21 @@ def by_row(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("row").alias("doc_id"), "doc.text")
 
 
+def placed(rows: DataFrame) -> DataFrame:
+    """Named rows with their ``file``, the ``stretch`` of 64 places in it that they lie in, and their ``bit`` there."""
+    rows = rows.withColumns({"file": F.regexp_replace("row", ":[0-9]+$", ""), "place": F.substring_index("row", ":", -1).cast("long")})
+    return rows.withColumns({"stretch": F.expr("place div 64"), "bit": F.expr("shiftleft(1L, int(place % 64))")})
+
+
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Named documents but the dropped ones, with their own columns; only names are stored and compared."""
-    return rows.join(store_rows(dropped.select(F.col("doc_id").alias("row"))), "row", "left_anti").select("doc.*")
+    """Named documents but the dropped ones, with their own columns.
+
+    Which ones are dropped takes a bit for each place in a file, so every task
+    can have all of them and no text is shuffled, however many there are.
+    """
+    marks = placed(dropped.select(F.col("doc_id").alias("row"))).groupBy("file", "stretch").agg(F.bit_or("bit").alias("bits"))
+    return (placed(rows).join(F.broadcast(store_rows(marks)), ["file", "stretch"], "left")
+            .where("coalesce(bits, 0) & bit = 0").select("doc.*"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -50,3 +50,15 @@ def test_all_stages_in_turn(spark, small_dir, tmp_path, monkeypatch):
     assert whole.where("`sum(length)` != `max(doc_tokens)`").isEmpty()
     assert sorted(r.doc_id for r in whole.collect()) == sorted(r.doc_id for r in kept.where("doc_id is not null").collect())
     assert 0 < kept.count() < docs.count()
+
+
+def test_texts_stay_in_place_when_many_are_dropped(spark, tmp_path):
+    spark.range(1000).selectExpr("id as doc_id", "'made up' as text").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = P.named(spark.read.parquet(f"{tmp_path}/documents.parquet"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = P.without(rows, P.by_row(rows.where("doc.doc_id % 3 = 0")))
+        assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == [k for k in range(1000) if k % 3]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
