fill_missing_areas: rank fewer candidates around each spot

Symptom: Ranking the known incidents around each spot spills when tasks have little memory.
Evidence: The first search limit assumed an even spread over the whole city, so spots in crowded places sorted far more candidates than the five they need. Over 150,000 reports a task held up to 134 MB, 28.3 MB were shuffled and 6.65 million rows read.
Fix: The first limit now follows how crowded the places of known incidents are, and grid cells are wider in proportion, so known rows enter fewer of them. The spots are stored before their extent is taken, not worked out twice.
Effect: at 1 GB of input CPU 1476 -> 1245 s, shuffle 5.04 -> 4.25 GB, spill 0.82 -> 0.00 GB, read 12.19 -> 11.06 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 1212 -> 608 MB; at 6 GB of input CPU 6858 -> 5483 s, shuffle 30.16 -> 25.56 GB, spill 23.52 -> 0.70 GB, read 75.38 -> 68.11 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1346 -> 1116 MB; with hot keys, at 1 GB of input CPU 1560 -> 1337 s, shuffle 5.04 -> 4.25 GB, spill 0.82 -> 0.00 GB, read 12.19 -> 11.06 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 1212 -> 608 MB.

@@ -21,29 +21,37 @@ def nearest_rows(spots: DataFrame, known: DataFrame, neighbours: int) -> DataFra
     ``spots`` has ``x`` and ``y``, each pair once; ``known`` has ``id``,
     ``x``, ``y`` and ``area``.  At equal distance the lower id is nearer.
 
-    Each round looks for rows no farther than a limit.  A grid with cells three
+    Each round looks for rows no farther than a limit.  A grid with cells six
     times as wide lies over the city; a spot is in one cell, and a known row
     enters each cell that it can reach, so a spot meets all its candidates in
     one place.  Spots with enough of them are done.  The others, fewer each
     time, go on with a wider limit, until it spans the whole city.  Of known
     rows at one spot only the first few ids can matter, so no cell holds more
     rows than it has spots for.
+
+    The first limit is as wide as needed where it's less crowded than around
+    four in five known rows.  An even spread over the city would give a far
+    wider one, and most spots would be ranked with many more rows than they need.
     """
     at_spot = Window.partitionBy("x", "y").orderBy("id")
     known = store_rows(known.withColumn("n", F.row_number().over(at_spot)).where(F.col("n") <= neighbours)
                        .select("id", "area", F.col("x").alias("known_x"), F.col("y").alias("known_y")))
-    extent = known.select(F.col("known_x").alias("x"), F.col("known_y").alias("y")).unionByName(spots.select("x", "y")).agg(
-        F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
-    rows = known.count()
+    final, pending = None, store_rows(spots.select("x", "y"))
+    extent = known.select(F.col("known_x").alias("x"), F.col("known_y").alias("y"), F.lit(1).alias("known")).unionByName(
+        pending.withColumn("known", F.lit(0))).agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.sum("known")).first()
+    rows = extent[4]
     if not rows:
         return spots.join(known.select("area"), F.lit(False)).select("x", "y", F.lit(1).alias("rank"), "area", F.lit(0.0).alias("squared"))
     width, height = extent[1] - extent[0], extent[3] - extent[2]
     size = max(1.0, math.sqrt((width + 1) * (height + 1) * neighbours / rows))
+    # A square this wide would hold nine times as many rows as are looked for, were they spread evenly.
+    square = [F.floor(F.col(f"known_{c}") / (3 * size)) for c in "xy"]
+    crowd = known.groupBy(*square).agg(F.count("*").alias("n")).agg(F.expr("percentile(n, 0.2, n)")).first()[0]
+    size = max(1.0, size * math.sqrt(min(1.0, 9 * neighbours / crowd)))
     spot = Window.partitionBy("cell_x", "cell_y", "x", "y")
-    final, pending = None, store_rows(spots.select("x", "y"))
     while True:
         whole = size >= max(width, height)
-        side, reach = 3 * size, size * (1 + 1e-9)
+        side, reach = 6 * size, size * (1 + 1e-9)
         entered = known
         for c in "xy":
             first, last = (F.floor((F.col(f"known_{c}") + step) / side) for step in (-reach, reach))

@@ -1,5 +1,6 @@
 """Physical plans have the shape the design relies on."""
 
+import re
 import uuid
 
 import pytest
@@ -121,6 +122,29 @@ def test_candidates_for_an_area_are_ranked_where_they_meet(spark, monkeypatch):
     assert ranked and not any("Exchange hashpartitioning(x" in p for p in ranked)
 
 
+def test_crowded_spots_are_compared_with_few_rows(spark, monkeypatch):
+    limits = []
+
+    def stored(df):
+        if "rank" in df.columns:
+            limits.append([float(n) ** 0.5 for n in re.findall(r"<= (\d+\.\d+(?:E\d+)?)\)", plan(df))])
+        return df.localCheckpoint()
+
+    monkeypatch.setattr(AR, "store_rows", stored)
+    # Made up: a row every 100 feet, six more at one place, and one far from all others.
+    known = [(k, k % 50 * 100.0, k // 50 * 100.0, k % 7) for k in range(2500)]
+    known += [(3000 + k, 220.0, 220.0, 7) for k in range(6)] + [(4000, 30_000.0, 30_000.0, 8)]
+    spots = [(x * 431.0, x * 389.0) for x in range(11)] + [(220.0, 220.0), (29_000.0, 30_000.0)]
+    found = AR.nearest_rows(spark.createDataFrame(spots, "x double, y double"),
+                            spark.createDataFrame(known, "id long, x double, y double, area int"), 5)
+    want = []
+    for x, y in spots:
+        nearest = sorted(((x - kx) ** 2 + (y - ky) ** 2, i, area) for i, kx, ky, area in known)[:5]
+        want += [(x, y, rank, area, squared) for rank, (squared, _, area) in enumerate(nearest, 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    assert 0 < max(limits[0]) < 600 and len(limits) > 1
+
+
 def test_scattered_incidents_are_not_compared_for_hotspots(spark, monkeypatch):
     compared, near = [], DN._near
     monkeypatch.setattr(DN, "_near", lambda spots, *rest: compared.append(spots.count()) or near(spots, *rest))
