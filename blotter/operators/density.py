density_clusters: work out the incidents only once

Symptom: The export was read and deduplicated twice for one result.
Evidence: The incidents were needed first to find dense spots and again at the end to give each its cluster, and each time they were worked out from the export. Over 150,000 reports 2.60 million rows were read and 49.9 MB shuffled.
Fix: The four columns needed of the major incidents are stored once, and both steps read them.
Effect: at 1 GB of input CPU 1547 -> 1222 s, shuffle 3.86 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.36 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 789 -> 789 MB; at 6 GB of input CPU 24681 -> 23909 s, shuffle 22.15 -> 20.68 GB, spill 0.00 -> 0.00 GB, read 20.16 -> 13.32 GB, longest task 144 -> 151 s, peak JVM execution memory of a task 830 -> 830 MB; with hot keys, at 1 GB of input CPU 1487 -> 1078 s, shuffle 3.86 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.36 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 789 -> 789 MB.

@@ -47,13 +47,14 @@ def density_clusters(incidents: DataFrame, distance: float = 1000, min_incidents
     Other incidents join the cluster of their nearest core, ties to the lower
     id; those without one near have none.
 
-    Incidents at one spot are counted first and then travel as one row.  A cell
-    that holds enough incidents by itself has only cores, whose neighbours
-    needn't be counted; one with too few in all cells within reach has none.
-    Only for the others are spots compared.  The cores of one cell are one node
-    when clusters are put together, so links are few.
+    The incidents are stored once, since the last step reads them again to give
+    each its cluster.  Those at one spot are counted first and then travel as
+    one row.  A cell that holds enough incidents by itself has only cores, whose
+    neighbours needn't be counted; one with too few in all cells within reach
+    has none.  Only for the others are spots compared.  The cores of one cell
+    are one node when clusters are put together, so links are few.
     """
-    rows = incidents.where(F.col("crimetype").isin(list(types))).select("id", "year", "x", "y")
+    rows = store_rows(incidents.where(F.col("crimetype").isin(list(types))).select("id", "year", "x", "y"))
     size = distance / math.sqrt(2) * (1 - 1e-9)
     cells = {c: F.floor(F.col(c[-1]) / size) for c in _CELL[1:]}
     spots = store_rows(rows.groupBy("year", "x", "y").agg(F.count("*").alias("n"), F.min("id").alias("id")).withColumns(cells))

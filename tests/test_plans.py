@@ -151,3 +151,12 @@ def test_scattered_incidents_are_not_compared_for_hotspots(spark, monkeypatch):
     rows = spark.range(20).selectExpr("id", "2018 AS year", "'theft' AS crimetype", "double(id) * 5000 AS x", "0D AS y")
     assert DN.density_clusters(rows).where("core").isEmpty()
     assert compared[0] == 0
+
+
+def test_hotspots_read_their_incidents_once(spark):
+    # Made up: five incidents at one spot, two of them with the same id, one apart, and one without a type.
+    rows = spark.range(8).selectExpr("if(id = 4, 3, id) AS id", "2018 AS year", "if(id = 7, NULL, 'theft') AS crimetype",
+                                     "if(id = 6, 9000D, 0D) AS x", "0D AS y").where("id != 5")
+    found = DN.density_clusters(rows)
+    assert "Range" not in plan(found)
+    assert sorted(map(tuple, found.collect())) == [(i, 2018, 0, True) for i in (0, 1, 2, 3, 3)] + [(6, 2018, None, False)]
