refresh_summaries_after_merge: count the published master, not merge again

Symptom: The first refresh after a merge compared all stored versions a second time.
Evidence: The count tables were filled from the versions although the master had just been published from the same ones. The search for years to refresh also read the ids of all loads to find those of the new ones. Over 150,000 reports 5.71 million rows were read and 40.2 MB shuffled.
Fix: A refresh that follows a merge counts the rows of the published master, and the search reads the ids of new loads only.
Effect: at 1 GB of input CPU 1269 -> 1033 s, shuffle 4.04 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 5.59 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 513 -> 513 MB; at 6 GB of input CPU 5342 -> 3915 s, shuffle 24.73 -> 20.89 GB, spill 0.00 -> 0.00 GB, read 41.55 -> 33.36 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1257 -> 1034 s, shuffle 4.03 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 6.96 -> 5.59 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 546 -> 546 MB.

@@ -87,13 +87,14 @@ def _signed_changes(store: IncidentStore, counted: DataFrame) -> DataFrame:
     return count_all(analysis_base(before.unionByName(after)), F.col("sign")).where("count != 0")
 
 
-def update_counts(store: IncidentStore) -> DataFrame:
+def update_counts(store: IncidentStore, master: DataFrame | None = None) -> DataFrame:
     """Bring the nine count tables up to date with all stored loads.
 
     Returns every count that moved: the key columns, ``before`` and
     ``after``, 0 for a row that a table didn't or doesn't have.  The first
-    time, and after the master was built anew, all incidents are counted.
-    Running it again changes nothing.
+    time, and after the master was built anew, all incidents are counted: those
+    of ``master``, if it is known to hold what all stored loads give, or else
+    they are merged from the versions.  Running it again changes nothing.
     """
     loads = stored_loads(store).coalesce(1)
     history = store.history
@@ -104,7 +105,7 @@ def update_counts(store: IncidentStore) -> DataFrame:
         old = history.read(COUNTS_TABLE).where(F.col("slot") == slot).drop("slot")
         changes = _signed_changes(store, history.read(COUNTED_TABLE).select("load"))
     else:
-        changes = count_all(analysis_base(_merged(history.read(VERSIONS_TABLE))))
+        changes = count_all(analysis_base(_merged(history.read(VERSIONS_TABLE)) if master is None else master))
         old = changes.limit(0)
     both = old.withColumn("after", F.lit(0)).unionByName(changes.withColumnsRenamed({"count": "after"}).withColumn("count", F.lit(0).cast("long")))
     counts = cut_lineage(both.groupBy(*KEYS).agg(F.sum("count").alias("before"), F.sum(F.col("count") + F.col("after")).alias("after")))

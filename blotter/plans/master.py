@@ -79,5 +79,5 @@ def merge_updates(store: IncidentStore, feed: DataFrame, refresh: bool = False,
     add_feed(store, feed, load)
     publish_master(store)
     if refresh:
-        refresh_summaries(store)
+        refresh_summaries(store, just_published=True)
     return current_incidents(store)

@@ -63,21 +63,23 @@ def build_summaries(store: IncidentStore, names: Iterable[str] | None = None, on
     return store.row_counts(chosen)
 
 
-def refresh_summaries(store: IncidentStore) -> DataFrame:
+def refresh_summaries(store: IncidentStore, just_published: bool = False) -> DataFrame:
     """Bring every summary up to date with what was merged since the last time.
 
     The count tables add and subtract what the merged loads changed.  Extracts
     partitioned by year rewrite only the years that can have changed, reading
     only those years of the master; the others are rebuilt whole.  The merged
     loads are marked as done at the end, so a run after a stop covers them
-    again.  Returns (table_name, rows).
+    again.  ``just_published`` says that the master holds all stored loads, so
+    that a first count needn't merge them again.  Returns (table_name, rows).
     """
     loads = stored_loads(store)
-    years = years_to_refresh(store)
-    base = B.analysis_base(store.read(MASTER_TABLE, MASTER_COLUMNS))
+    years = years_to_refresh(store, loads)
+    master = store.read(MASTER_TABLE, MASTER_COLUMNS)
+    base = B.analysis_base(master)
     known = [y for y in years if y is not None]
     changed = F.col("year").isin(known) | (F.col("year").isNull() if None in years else F.lit(False))
-    update_counts(store)
+    update_counts(store, master if just_published else None)
     for name, spec in SUMMARIES.items():
         if name in COUNT_TABLES:
             continue

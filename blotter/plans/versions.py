@@ -86,18 +86,19 @@ def stored_loads(store: IncidentStore) -> DataFrame:
     return cut_lineage(store.history.read(VERSIONS_TABLE).select("load").distinct())
 
 
-def years_to_refresh(store: IncidentStore) -> list[int | None]:
+def years_to_refresh(store: IncidentStore, loads: DataFrame) -> list[int | None]:
     """Years whose master rows may have changed since the summaries were last brought up to date.
 
     An added version can change the rows of its own id, and of other ids that
     meet it in a case number.  So these are the years of all versions with a
     case number that any version of an added id has.  They follow from stored
-    loads alone, so a stop between merge and refresh loses none.
+    loads alone, so a stop between merge and refresh loses none.  Of ``loads``,
+    all that are stored, only the added ones are read for their ids.
     """
     versions = store.history.read(VERSIONS_TABLE)
-    added = versions
     if store.history.exists(SUMMARISED_TABLE):
-        added = versions.join(store.history.read(SUMMARISED_TABLE), "load", "left_anti")
+        loads = loads.join(store.history.read(SUMMARISED_TABLE), "load", "left_anti")
+    added = versions.where(F.col("load").isin([r["load"] for r in loads.collect()]))
     cases = cut_lineage(rows_with(versions.select("id", "casenumber"), "id", added.select("id").distinct()).select("casenumber").distinct())
     years = rows_with(versions.select("casenumber", "year"), "casenumber", cases).select("year").distinct()
     return sorted((r["year"] for r in years.collect()), key=lambda y: (y is None, y or 0))

@@ -3,7 +3,7 @@
 import pytest
 
 from blotter.plans import changes
-from blotter.plans.master import build_master
+from blotter.plans.master import build_master, merge_updates
 from blotter.plans.versions import add_feed, current_incidents
 from blotter.operators.base import analysis_base
 from blotter.sources.store import IncidentStore
@@ -55,3 +55,12 @@ def test_merges_in_parts_equal_a_recount(spark, odd_dir, tmp_path, monkeypatch):
     build_master(store, raw)
     changes.update_counts(store)
     assert stored(store) == recounted(store)
+
+
+def test_first_refresh_counts_the_published_master(spark, odd_dir, tmp_path, monkeypatch):
+    store = IncidentStore(spark, str(tmp_path / "tables"), "counted_once_merged")
+    build_master(store, incident_reports(spark, odd_dir))
+    with monkeypatch.context() as patch:
+        patch.setattr(changes, "_merged", lambda *_: pytest.fail("versions were merged again"))
+        merge_updates(store, incident_updates(spark, odd_dir), refresh=True)
+    assert stored(store) == recounted(store)
